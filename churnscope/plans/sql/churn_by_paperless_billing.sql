@@ -1,0 +1,8 @@
+SELECT
+    CAST(paperless_billing AS VARCHAR) AS level,
+    COUNT(*) AS customers,
+    COUNT(*) FILTER (WHERE churn = 'Yes') AS churned,
+    ROUND(100.0::DOUBLE * COUNT(*) FILTER (WHERE churn = 'Yes') / COUNT(*), 1) AS churn_rate_pct
+FROM clean_subscribers
+GROUP BY 1
+ORDER BY churn_rate_pct DESC NULLS LAST, level ASC NULLS LAST
