@@ -1,0 +1,146 @@
+"""Append-only tables with a commit ledger, for jobs that must run exactly once.
+
+Parquet folders have no transactions, so jobs that load batch by batch or
+keep a current-state table use two small patterns:
+
+* :class:`BatchTable` - rows are written under a fresh ``run=<id>`` folder,
+  partitioned by ``batch_id``; only after the write succeeded does the
+  ledger record ``(batch_id, run, rows)``. Readers see committed
+  (batch, run) pairs only, so a job that stops between the write and the
+  ledger append leaves nothing visible, and its rerun loads the batch
+  again under a new run.
+* :class:`SnapshotTable` - each version of a whole table is written under
+  a fresh folder and the ledger records ``(version, run)``; readers take
+  the newest committed version.
+
+Nothing is ever overwritten or deleted, which also makes the tables safe
+to read while a job is writing.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+class BatchTable:
+    """Rows keyed by load batch, each batch committed exactly once."""
+
+    LEDGER_SCHEMA = T.StructType(
+        [
+            T.StructField("batch_id", T.LongType()),
+            T.StructField("run", T.StringType()),
+            T.StructField("rows", T.LongType()),
+            T.StructField("committed_at", T.TimestampType()),
+        ]
+    )
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.data_path = f"{self.root}/data"
+        self.ledger_path = f"{self.root}/_ledger"
+
+    def ledger(self) -> DataFrame:
+        if not path_exists(self.spark, self.ledger_path):
+            return self.spark.createDataFrame([], self.LEDGER_SCHEMA)
+        return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(self.ledger_path)
+
+    def committed(self) -> DataFrame:
+        """One committed run per batch (the first one, should a batch repeat)."""
+        return self.ledger().groupBy("batch_id").agg(F.min("run").alias("run"), F.min_by("rows", "run").alias("rows"))
+
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """The rows whose batch is not committed yet."""
+        return rows.join(self.committed().select("batch_id"), "batch_id", "left_anti")
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` (any batches) and commit them; returns the new ledger rows."""
+        run = uuid.uuid4().hex
+        run_path = f"{self.data_path}/run={run}"
+        rows.select(*self.schema.fieldNames()).write.partitionBy("batch_id").parquet(run_path)
+        written = (
+            self.spark.read.schema(self.schema)
+            .option("basePath", run_path)
+            .parquet(run_path)
+            .groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
+        entries = written.select(
+            F.col("batch_id").cast("bigint"),
+            F.lit(run).alias("run"),
+            F.col("rows").cast("bigint"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        entries.write.mode("append").parquet(self.ledger_path)
+        return self.ledger().filter(F.col("run") == F.lit(run))
+
+    def read(self) -> DataFrame:
+        """All committed rows."""
+        schema = T.StructType([*self.schema.fields, T.StructField("run", T.StringType())])
+        if not path_exists(self.spark, self.data_path):
+            return self.spark.createDataFrame([], self.schema)
+        data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
+        return data.join(self.committed().select("batch_id", "run"), ["batch_id", "run"], "left_semi").select(
+            *self.schema.fieldNames()
+        )
+
+
+class SnapshotTable:
+    """Whole-table versions; the ledger names the committed ones."""
+
+    LEDGER_SCHEMA = T.StructType(
+        [
+            T.StructField("version", T.LongType()),
+            T.StructField("run", T.StringType()),
+            T.StructField("committed_at", T.TimestampType()),
+        ]
+    )
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.ledger_path = f"{self.root}/_ledger"
+
+    def ledger(self) -> DataFrame:
+        if not path_exists(self.spark, self.ledger_path):
+            return self.spark.createDataFrame([], self.LEDGER_SCHEMA)
+        return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(self.ledger_path)
+
+    def _latest(self):
+        row = self.ledger().orderBy(F.col("version").desc(), F.col("run")).select("version", "run").first()
+        return (row["version"], row["run"]) if row else (0, None)
+
+    def current_version(self) -> int:
+        return self._latest()[0]
+
+    def _path(self, version: int, run: str) -> str:
+        return f"{self.root}/v={version:010d}/run={run}"
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        version, run = self._latest()
+        if run is None:
+            return None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self._path(version, run))
+
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: next) and record it in the ledger."""
+        version = self.current_version() + 1 if version is None else version
+        run = uuid.uuid4().hex
+        df.write.parquet(self._path(version, run))
+        entry = self.spark.createDataFrame([(version, run)], "version bigint, run string").withColumn(
+            "committed_at", F.current_timestamp()
+        )
+        entry.write.mode("append").parquet(self.ledger_path)
+        return version
