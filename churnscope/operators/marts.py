@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.labels import currency_label, segment_label
 from churnscope.functions.numeric import percent, ratio, round_half_away
 from churnscope.operators.facts import SEGMENT_DIMS, rollup
-from churnscope.sources.subscribers import is_active, is_churned
+from churnscope.sources.subscribers import is_churned
 
 DEFAULT_MIN_SEGMENT_SIZE = 50
 DEFAULT_REPORT_ROWS = 15
@@ -491,8 +491,3 @@ def electronic_check_within_contract(facts: DataFrame) -> DataFrame:
         round_half_away(rate_o, 1).alias("other_churn_rate_pct"),
         round_half_away(rate_e - rate_o, 1).alias("gap_pct_points"),
     ).orderBy(F.col("contract").asc_nulls_last())
-
-
-def active_flags(clean: DataFrame) -> DataFrame:
-    """Clean rows with boolean churned / active flags (helper for ad-hoc marts)."""
-    return clean.withColumn("is_churned", is_churned()).withColumn("is_active", is_active())

@@ -41,15 +41,14 @@ class DataQualityError(RuntimeError):
     """Raised in fail-on-failure mode when a check does not pass."""
 
 
-def _check_counts() -> list[Column]:
-    """Aggregate columns of the seven checks' actual values (one pass)."""
+def additive_check_counts() -> list[Column]:
+    """Aggregates of every check except duplicates: sums that merge across batches."""
     churn = F.col("churn")
     charge = F.col("monthly_charges")
     tenure = F.col("tenure")
     senior = F.col("senior_citizen")
     return [
         F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct(F.col("customer_id"))).alias("duplicate_ids"),
         F.count_if(churn.isNotNull() & ~churn.isin(CHURNED_VALUE, ACTIVE_VALUE)).alias("bad_churn"),
         F.count_if(charge.isNull() | (charge < 0)).alias("bad_charge"),
         F.count_if(tenure.isNull() | (tenure < 0)).alias("bad_tenure"),
@@ -58,6 +57,15 @@ def _check_counts() -> list[Column]:
     ]
 
 
+def _check_counts() -> list[Column]:
+    """Aggregate columns of the seven checks' actual values (one pass).
+
+    Null ids count as duplicates: rows minus distinct non-null ids.
+    """
+    duplicates = F.count(F.lit(1)) - F.count_distinct(F.col("customer_id"))
+    return [*additive_check_counts(), duplicates.alias("duplicate_ids")]
+
+
 _ACTUAL_COLUMNS = ["rows", "duplicate_ids", "bad_churn", "bad_charge", "bad_tenure", "bad_senior", "bad_total"]
 
 
@@ -90,7 +98,11 @@ def quality_report(clean: DataFrame, batches: DataFrame) -> DataFrame:
     declared (missing declarations skipped). Failures are reported, never
     raised; see :func:`raise_on_failure`.
     """
-    wide = clean.agg(*_check_counts())
+    return report_from_counts(clean.agg(*_check_counts()), batches)
+
+
+def report_from_counts(wide: DataFrame, batches: DataFrame) -> DataFrame:
+    """The seven report rows from one row of check counts."""
     declared = batches.agg(F.sum("declared_rows").alias("declared_rows"))
     wide = attach_one_row(wide, declared)
     report = _to_report_rows(wide, [], F.col("declared_rows"))
@@ -124,16 +136,6 @@ def quality_report_by_batch(clean: DataFrame, batches: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- quarantine
 
-QUARANTINE_CODES_NUMERIC = [
-    "null_customer_id",
-    "bad_churn",
-    "bad_monthly_charges",
-    "bad_tenure",
-    "bad_senior_citizen",
-    "bad_total_charges",
-]
-
-
 def catalog_levels(levels: DataFrame, column: str) -> DataFrame:
     """Allowed levels of one clean column from the level catalog."""
     return (

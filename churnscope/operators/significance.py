@@ -85,25 +85,8 @@ def chi2_report_columns(
     ]
 
 
-def one_vs_rest_tests(clean: DataFrame, tests: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Chi-square tests of (comparison label, group predicate) pairs in one pass.
-
-    One aggregate counts every group and the totals; the one wide row is
-    then turned into one row per test, in the given order.
-    """
-    churned, active = is_churned(), is_active()
-    aggs = [
-        F.count(F.lit(1)).alias("n_all"),
-        F.count_if(churned).alias("c_all"),
-        F.count_if(active).alias("r_all"),
-    ]
-    for i, (_, pred) in enumerate(tests):
-        aggs += [
-            F.count_if(pred).alias(f"n_{i}"),
-            F.count_if(pred & churned).alias(f"c_{i}"),
-            F.count_if(pred & active).alias(f"r_{i}"),
-        ]
-    wide = clean.agg(*aggs)
+def _tests_from_wide(wide: DataFrame, tests: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Turn one wide row of group and total counts into one report row per test."""
     rows = F.array(
         *[
             F.struct(
@@ -133,6 +116,44 @@ def one_vs_rest_tests(clean: DataFrame, tests: Sequence[tuple[str, Column]]) ->
     ).orderBy("test_order").drop("test_order")
 
 
+def one_vs_rest_tests(clean: DataFrame, tests: Sequence[tuple[str, Column]]) -> DataFrame:
+    """Chi-square tests of (comparison label, group predicate) pairs in one pass.
+
+    One aggregate over the rows counts every group and the totals; the one
+    wide row is then turned into one row per test, in the given order.
+    """
+    churned, active = is_churned(), is_active()
+    aggs = [
+        F.count(F.lit(1)).alias("n_all"),
+        F.count_if(churned).alias("c_all"),
+        F.count_if(active).alias("r_all"),
+    ]
+    for i, (_, pred) in enumerate(tests):
+        aggs += [
+            F.count_if(pred).alias(f"n_{i}"),
+            F.count_if(pred & churned).alias(f"c_{i}"),
+            F.count_if(pred & active).alias(f"r_{i}"),
+        ]
+    return _tests_from_wide(clean.agg(*aggs), tests)
+
+
+def one_vs_rest_tests_from_facts(facts: DataFrame, tests: Sequence[tuple[str, Column]]) -> DataFrame:
+    """As :func:`one_vs_rest_tests` for predicates on segment columns, from the facts."""
+
+    def total(measure: str, pred: Column | None = None) -> Column:
+        value = F.col(measure) if pred is None else F.when(pred, F.col(measure)).otherwise(F.lit(0))
+        return F.coalesce(F.sum(value), F.lit(0))
+
+    aggs = [total("customers").alias("n_all"), total("churned").alias("c_all"), total("active").alias("r_all")]
+    for i, (_, pred) in enumerate(tests):
+        aggs += [
+            total("customers", pred).alias(f"n_{i}"),
+            total("churned", pred).alias(f"c_{i}"),
+            total("active", pred).alias(f"r_{i}"),
+        ]
+    return _tests_from_wide(facts.agg(*aggs), tests)
+
+
 def equals_test(column: str, value: str, label: str) -> tuple[str, Column]:
     """A test whose group is the rows where ``column`` equals ``value`` exactly."""
     return label, F.col(column) == F.lit(value)
@@ -153,6 +174,13 @@ def significance_checks(clean: DataFrame) -> DataFrame:
     return one_vs_rest_tests(clean, [equals_test(*ELECTRONIC_CHECK_TEST), equals_test(*FIBER_OPTIC_TEST)])
 
 
+def significance_checks_from_facts(facts: DataFrame) -> DataFrame:
+    """The published pair computed from the segment facts (no rescan of rows)."""
+    return one_vs_rest_tests_from_facts(
+        facts, [equals_test(*ELECTRONIC_CHECK_TEST), equals_test(*FIBER_OPTIC_TEST)]
+    )
+
+
 def _totals_row(facts: DataFrame) -> DataFrame:
     return rollup(facts).select(
         F.coalesce(F.col("customers"), F.lit(0)).alias("n_all"),

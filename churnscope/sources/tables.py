@@ -31,6 +31,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def extract_stream_source(tables_dir: str) -> str:
+    """Glob of every extract file landed in ``tables_dir`` (``subscriber_extract*.parquet``).
+
+    A file stream source watches a folder or a glob; new extract files that
+    land next to the first one are picked up in arrival order.
+    """
+    return f"{tables_dir.rstrip('/')}/{EXTRACT_TABLE}*.parquet"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
