@@ -215,15 +215,31 @@ def duplicate_customer_ids(clean: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-id estimate (HyperLogLog++).
-APPROX_DISTINCT_RSD = 0.005
+# Distinct-id estimate: ids are hashed into disjoint buckets, each bucket
+# gets its own HyperLogLog++ sketch, and the bucket estimates are summed.
+# Independent bucket errors shrink the relative error of the sum by about
+# sqrt(buckets): 2 % per bucket over 64 buckets gives about 0.25 %.
+APPROX_DISTINCT_BUCKETS = 64
+APPROX_DISTINCT_RSD = 0.02
 
 
-def approx_distinct_customers(raw: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -> DataFrame:
-    """Exact row count and a HyperLogLog estimate of distinct non-null ids."""
-    return raw.agg(
+def approx_distinct_customers(
+    raw: DataFrame, buckets: int = APPROX_DISTINCT_BUCKETS, rsd: float = APPROX_DISTINCT_RSD
+) -> DataFrame:
+    """Exact row count and an estimate of distinct non-null customer ids.
+
+    Small sketches merge in parallel, one reducer per bucket, instead of
+    one large sketch merged in a single task.
+    """
+    ids = F.col("customerID")
+    bucket = F.pmod(F.xxhash64(ids), F.lit(buckets))
+    per_bucket = raw.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customerID", rsd).cast("bigint").alias("approx_distinct_ids"),
+        F.approx_count_distinct(ids, rsd).alias("ids"),
+    )
+    return per_bucket.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("ids"), F.lit(0)).cast("bigint").alias("approx_distinct_ids"),
     )
 
 
