@@ -26,7 +26,10 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The statement for job ``name`` with the clean-rows definition inlined."""
-    body = _read(name).strip().rstrip(";")
+    body_lines = _read(name).strip().rstrip(";").splitlines()
+    while body_lines and body_lines[0].lstrip().startswith("--"):
+        body_lines.pop(0)
+    body = "\n".join(body_lines)
     lines = [ln for ln in _read(CLEAN_ROWS).splitlines() if not ln.lstrip().startswith("--")]
     clean = "\n".join("    " + ln for ln in lines if ln.strip())
     head = f"{CLEAN_ROWS} AS (\n{clean}\n)"
