@@ -3,7 +3,7 @@
 The newest record of a customer is the one with the latest ``extracted_at``
 (capture time), then the latest ``loaded_at``, then the largest
 ``batch_id``; remaining ties (identical copies, usually) are broken by the
-other values so the choice is deterministic. Picking it is a ``max`` over
+other state values so the choice is deterministic. Picking it is a ``max`` over
 a struct led by those keys: an associative, commutative and idempotent
 merge. Hence
 
@@ -41,8 +41,12 @@ STATE_COLUMNS = [
 
 
 def latest_per_customer(rows: DataFrame) -> DataFrame:
-    """One row per non-null customer_id: its newest record, all columns kept."""
-    others = [c for c in rows.columns if c not in ("customer_id", *RECENCY_KEYS)]
+    """One row per non-null customer_id: its newest record, state columns only.
+
+    Only the state columns are read and carried, so the scan is pruned to
+    them and the aggregated struct stays narrow.
+    """
+    others = [c for c in STATE_COLUMNS if c not in ("customer_id", *RECENCY_KEYS)]
     record = F.struct(*[F.col(c) for c in RECENCY_KEYS + others])
     latest = (
         rows.filter(F.col("customer_id").isNotNull())
@@ -50,11 +54,11 @@ def latest_per_customer(rows: DataFrame) -> DataFrame:
         .agg(F.max(record).alias("record"))
         .select("customer_id", "record.*")
     )
-    return latest.select(*rows.columns)
+    return latest.select(*STATE_COLUMNS)
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The current-state rows after applying ``incoming`` rows."""
     if current is None:
         return latest_per_customer(incoming)
-    return latest_per_customer(current.unionByName(incoming.select(*current.columns)))
+    return latest_per_customer(current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))

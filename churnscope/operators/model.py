@@ -111,6 +111,19 @@ def model_level_exclusions(clean: DataFrame, levels: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """At least one partition per core before an iterative fit persists ``df``.
+
+    Small inputs read as a few large row groups would otherwise run every
+    optimiser pass on a few cores; inputs that already have enough
+    partitions are left as they are (no extra shuffle at scale).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def assemble(design: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """Design rows with a ``features`` vector and a double ``label``."""
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="features", handleInvalid="error")
@@ -122,7 +135,7 @@ def assemble(design: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataF
 
 def fit_logit(design: DataFrame):
     """Unpenalised maximum-likelihood logit (IRLS); fails when not converged."""
-    data = assemble(design).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread_for_iterations(assemble(design).select("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         glr = GeneralizedLinearRegression(
             family="binomial",
@@ -205,7 +218,7 @@ def fit_classifier(train: DataFrame, l2: float = 1.0) -> LogisticRegressionModel
     Spark averages the loss over rows, so the penalty is ``l2 / n``; the
     features are used as given (no standardisation of the penalty).
     """
-    data = assemble(train).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    data = spread_for_iterations(assemble(train).select("features", "label")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = data.count()
         if n == 0:

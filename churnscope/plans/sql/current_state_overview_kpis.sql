@@ -1,5 +1,5 @@
 -- Newest record per customer: latest capture, then load time, then batch;
--- remaining ties go to the larger values, column by column.
+-- remaining ties go to the larger state values, column by column.
 WITH latest AS (
     SELECT *
     FROM clean_subscribers
@@ -7,26 +7,14 @@ WITH latest AS (
     QUALIFY ROW_NUMBER() OVER (
         PARTITION BY customer_id
         ORDER BY extracted_at DESC, loaded_at DESC, batch_id DESC,
-            gender DESC NULLS LAST,
-            senior_citizen DESC NULLS LAST,
-            has_partner DESC NULLS LAST,
-            has_dependents DESC NULLS LAST,
             tenure DESC NULLS LAST,
-            phone_service DESC NULLS LAST,
-            multiple_lines DESC NULLS LAST,
-            internet_service DESC NULLS LAST,
-            online_security DESC NULLS LAST,
-            online_backup DESC NULLS LAST,
-            device_protection DESC NULLS LAST,
-            tech_support DESC NULLS LAST,
-            streaming_tv DESC NULLS LAST,
-            streaming_movies DESC NULLS LAST,
             contract DESC NULLS LAST,
-            paperless_billing DESC NULLS LAST,
+            internet_service DESC NULLS LAST,
             payment_method DESC NULLS LAST,
             monthly_charges DESC NULLS LAST,
             total_charges DESC NULLS LAST,
-            churn DESC NULLS LAST
+            churn DESC NULLS LAST,
+            senior_citizen DESC NULLS LAST
     ) = 1
 )
 SELECT
