@@ -21,7 +21,7 @@ from churnscope.sources.subscribers import (
     CLEAN_COLUMNS,
     SEGMENT_DIMS,
 )
-from churnscope.sources.tables import BROADCAST_ROW_LIMIT, attach_one_row
+from churnscope.sources.tables import attach_one_row, is_small
 
 PASS, FAIL, UNKNOWN = "PASS", "FAIL", "UNKNOWN"
 
@@ -151,7 +151,7 @@ def with_level_flags(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -
     The catalog is a small lookup (checked once against the broadcast
     limit), joined by broadcast so the rows are never shuffled.
     """
-    small = levels.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+    small = is_small(levels)
     out = df
     for c in columns:
         lv = catalog_levels(levels, c).withColumn(f"{c}__known", F.lit(True))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.numeric import round_half_away
 from churnscope.operators.facts import SEGMENT_DIMS
 from churnscope.operators.marts import DEFAULT_MIN_SEGMENT_SIZE, risk_candidates
-from churnscope.sources.tables import attach_one_row, checked_broadcast
+from churnscope.sources.tables import attach_one_row, is_small
 
 # Campaign assumptions of the standard report: dollars per targeted
 # customer, effectiveness grid in percent, and a one-year horizon.
@@ -32,15 +32,6 @@ DEFAULT_COST_PER_CUSTOMER = 50.0
 DEFAULT_EFFECTIVENESS_PCT: tuple[int, ...] = (15, 25, 35)
 DEFAULT_HORIZON_MONTHS = 12
 
-TOP_SEGMENT_COLUMNS = [
-    *SEGMENT_DIMS,
-    "active_customers",
-    "active_mrr",
-    "churn_rate",
-    "avg_monthly_bill",
-]
-
-
 def _campaign_targets(candidates: DataFrame) -> DataFrame:
     return candidates.select(
         *SEGMENT_DIMS,
@@ -156,23 +147,41 @@ def _scenario_columns(scenario_cols: list[str]) -> list[Column]:
 
 def scenario_grid_roi(top: DataFrame, scenarios: DataFrame) -> DataFrame:
     """ROI of the top segment under every row of a scenario table."""
-    grid = attach_one_row(scenarios, top)
+    # The top segment has one row, or none when no segment qualifies.
+    grid = attach_one_row(scenarios, top).filter(F.col("active_customers").isNotNull())
     return grid.select(*_scenario_columns(["scenario_id", "scenario_name"])).orderBy("scenario_id")
 
 
+def _explode_lookup(df: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every row of ``df`` next to every row of the small ``lookup``."""
+    packed = lookup.agg(F.collect_list(F.struct(*lookup.columns)).alias("rows"))
+    return df.select("*", F.explode(packed.select("rows").scalar()).alias("_lookup")).select(
+        *df.columns, "_lookup.*"
+    )
+
+
 def retention_roi_all_segments(
     facts: DataFrame, scenarios: DataFrame, min_size: int = DEFAULT_MIN_SEGMENT_SIZE
 ) -> DataFrame:
     """ROI of every qualifying segment under every scenario.
 
-    The scenario table is a small lookup: it is broadcast after a size
-    check and paired with each segment in the same task, so the segment
-    frame is never shuffled for the pairing.
+    The output is every (segment, scenario) pair, so one side is carried as
+    a lookup: after a size check it is gathered into one array (a scalar
+    subquery computed once) and exploded next to each row of the other
+    side. No join is planned and neither frame is shuffled for the pairing.
+    The scenario table is the usual lookup; segments (bounded by the number
+    of level combinations) take its place when the scenario table is large.
     """
     targets = _campaign_targets(risk_candidates(facts, min_size))
-    key = "__pair_key"
-    lookup = checked_broadcast(scenarios.withColumn(key, F.lit(0)))
-    grid = targets.withColumn(key, F.lit(0)).join(lookup, key).drop(key)
+    if is_small(scenarios):
+        grid = _explode_lookup(targets, scenarios)
+    elif is_small(targets):
+        grid = _explode_lookup(scenarios, targets)
+    else:
+        raise ValueError(
+            "retention_roi_all_segments: both the scenario table and the segment list "
+            "exceed the lookup size limit; filter one of them first"
+        )
     return grid.select(
         *_scenario_columns([*SEGMENT_DIMS, "scenario_id", "active_customers"])
     ).orderBy(*[F.col(d).asc_nulls_last() for d in SEGMENT_DIMS], "scenario_id")

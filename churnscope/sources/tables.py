@@ -14,7 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope.sources.subscribers import read_extract
 
@@ -81,26 +80,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast after checking it holds at most ``max_rows``.
-
-    Over the limit the frame is returned unmarked and the planner picks a
-    shuffle join instead. The check reads at most ``max_rows + 1`` rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row global aggregate to every row of ``df``.
+    """Add the columns of a one-row frame (a global aggregate) to every row of ``df``.
 
-    ``one_row`` must be a global aggregate (exactly one row), so the join
-    is a broadcast of a single row, never a product of two large sides.
+    Each column becomes a scalar subquery; Spark merges subqueries over the
+    same plan into one, computes it once and inlines the values, so no join
+    (and no product) is planned. With no row every added column is null.
     """
-    key = "__one_row_key"
-    return (
-        df.withColumn(key, F.lit(0))
-        .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key)
-        .drop(key)
-    )
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

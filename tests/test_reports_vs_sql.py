@@ -5,14 +5,23 @@ from __future__ import annotations
 import pytest
 
 from churnscope.plans import model_jobs, quality_jobs, reports, state_jobs
+from churnscope.streaming import jobs as streaming_jobs
 from churnscope.plans.reference_sql import reference_sql, reference_sql_names
 from compare import assert_rows_equal
 from conftest import tables_dir
 
 JOB_MODULES = (reports, quality_jobs, model_jobs, state_jobs)
 
+# SQL that states the result of a job with another name.
+STATED_BY = {
+    "loaded_rows_per_batch": state_jobs.incremental_batch_load,
+    "segment_counts": streaming_jobs.stream_segment_counts,
+}
+
 
 def job(name):
+    if name in STATED_BY:
+        return STATED_BY[name]
     for module in JOB_MODULES:
         if hasattr(module, name):
             return getattr(module, name)
