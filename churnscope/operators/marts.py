@@ -15,9 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.labels import currency_label, segment_label
+from churnscope.functions.labels import (
+    DEFAULT_TENURE_EDGES,
+    currency_label,
+    segment_label,
+    tenure_bucket_labels,
+)
 from churnscope.functions.numeric import percent, ratio, round_half_away
-from churnscope.operators.facts import SEGMENT_DIMS, rollup
+from churnscope.operators.facts import FACT_KEYS, SEGMENT_DIMS, rollup
 from churnscope.sources.subscribers import is_churned
 
 DEFAULT_MIN_SEGMENT_SIZE = 50
@@ -266,6 +271,47 @@ def segment_churn_ranking(
     )
 
 
+def segment_tenure_churn(
+    facts: DataFrame,
+    min_size: int = DEFAULT_MIN_SEGMENT_SIZE,
+    edges: Sequence[int] = DEFAULT_TENURE_EDGES,
+) -> DataFrame:
+    """Churn per tenure bucket inside every segment of at least ``min_size`` rows.
+
+    The facts already have exactly this grain, so the segment totals are a
+    window over the segment keys of that small frame: no second scan and
+    no join. ``rate_gap_pp`` is the bucket's churn rate minus its segment's,
+    in percentage points, showing whether a risky segment is risky only
+    for new customers.
+    """
+    segment = Window.partitionBy(*SEGMENT_DIMS)
+    labels = F.array(*[F.lit(label) for label in tenure_bucket_labels(edges)])
+    bucket_rate = percent(F.col("churned"), F.col("customers"))
+    segment_rate = percent(F.col("segment_churned"), F.col("segment_customers"))
+    return (
+        facts.select(
+            *FACT_KEYS,
+            "customers",
+            "churned",
+            F.sum("customers").over(segment).alias("segment_customers"),
+            F.sum("churned").over(segment).alias("segment_churned"),
+        )
+        .filter(F.col("segment_customers") >= F.lit(min_size))
+        .select(
+            *SEGMENT_DIMS,
+            "tenure_bucket",
+            (F.array_position(labels, F.col("tenure_bucket")) - F.lit(1)).cast("int").alias("bucket_order"),
+            F.col("customers").cast("bigint").alias("customers"),
+            F.col("churned").cast("bigint").alias("churned"),
+            round_half_away(bucket_rate, 1).alias("churn_rate_pct"),
+            F.col("segment_customers").cast("bigint").alias("segment_customers"),
+            round_half_away(segment_rate, 1).alias("segment_churn_rate_pct"),
+            round_half_away(bucket_rate - segment_rate, 1).alias("rate_gap_pp"),
+        )
+        .orderBy(*_asc_dims(), F.col("bucket_order"))
+    )
+
+
 # ---------------------------------------------------------- revenue at risk
 
 REVENUE_AT_RISK_COLUMNS = [

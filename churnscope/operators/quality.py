@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import parse_number_text
+from churnscope.operators.current_state import latest_per_customer
 from churnscope.sources.subscribers import (
     ACTIVE_VALUE,
     CATEGORICAL_COLUMNS,
@@ -114,6 +115,21 @@ def report_from_counts(wide: DataFrame, batches: DataFrame) -> DataFrame:
     return report.orderBy("check_order").drop("check_order")
 
 
+def current_state_quality_report(clean: DataFrame) -> DataFrame:
+    """The seven checks over the newest record per customer instead of every row.
+
+    Shows which bad values are still current after later extracts superseded
+    the rows that carried them. The row-count check expects one record per
+    distinct non-null customer id of the landed rows, and the duplicate check
+    confirms that the state holds every id once.
+    """
+    wide = latest_per_customer(clean).agg(*_check_counts())
+    expected = clean.agg(F.count_distinct(F.col("customer_id")).alias("expected_rows"))
+    wide = attach_one_row(wide, expected)
+    report = _to_report_rows(wide, [], F.col("expected_rows"))
+    return report.orderBy("check_order").drop("check_order")
+
+
 def raise_on_failure(report: DataFrame) -> DataFrame:
     """Fail the run when any check of a (seven-row) report did not pass."""
     failed = [r["check_name"] for r in report.filter(F.col("result") != F.lit(PASS)).select("check_name").collect()]

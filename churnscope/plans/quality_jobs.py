@@ -37,6 +37,11 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(rows, read_table(spark, tables_dir, BATCHES_TABLE))
 
 
+def current_state_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven data-quality checks over the newest record per customer."""
+    return quality.current_state_quality_report(clean(read_subscriber_extract(spark, tables_dir)))
+
+
 def quality_report_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = clean(read_subscriber_extract(spark, tables_dir))
     return quality.quality_report_by_batch(rows, read_table(spark, tables_dir, BATCHES_TABLE))

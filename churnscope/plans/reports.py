@@ -160,6 +160,11 @@ def rank_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.rank_divergence(segment_facts(spark, tables_dir))
 
 
+def segment_tenure_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn per tenure bucket within every segment of at least 50 customers."""
+    return marts.segment_tenure_churn(segment_facts(spark, tables_dir))
+
+
 def segment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The grouping-sets cube every mart can be derived from."""
     return facts_ops.segment_cube(segment_facts(spark, tables_dir))

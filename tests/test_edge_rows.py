@@ -161,3 +161,44 @@ def test_chi2_on_published_counts(spark):
     assert row["chi2_statistic"] == 642.0
     assert row["group_churn_rate_pct"] == 45.3 and row["comparison_group_churn_rate_pct"] == 17.1
     assert row["result"] == "Significant (p < 0.05)"
+
+
+def test_segment_tenure_churn_cells_and_gap(spark):
+    # 60 Fiber rows: 20 new (tenure 2, 15 churned), 40 long-standing (tenure 30,
+    # 5 churned, one with null tenure so it lands in the open bucket);
+    # 10 DSL rows stay below the size threshold.
+    rows = (
+        segment_rows(20, "new", 15, tenure=2)
+        + segment_rows(39, "old", 5, tenure=30)
+        + [{"customerID": "old-null", "tenure": None, "TotalCharges": None}]
+        + segment_rows(10, "dsl", 9, InternetService="DSL", tenure=-1)
+    )
+    facts = facts_ops.segment_facts(clean(extract_rows(spark, *rows)))
+    got = [tuple(r) for r in marts.segment_tenure_churn(facts).collect()]
+    assert got == [
+        ("Month-to-month", "Fiber optic", "Electronic check", "0-3 months", 0, 20, 15, 75.0, 60, 33.3, 41.7),
+        ("Month-to-month", "Fiber optic", "Electronic check", "25+ months", 3, 40, 5, 12.5, 60, 33.3, -20.8),
+    ]
+
+
+def test_current_state_checks_only_newest_records(spark):
+    import datetime as dt
+
+    early = dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        # a bad tenure that a later capture of the same customer replaces
+        {"customerID": "a", "tenure": -5, "extracted_at": early},
+        {"customerID": "a", "tenure": 4},
+        # a bad charge that stays current
+        {"customerID": "b", "MonthlyCharges": -1.0},
+        # a double load and a row without an id
+        {"customerID": "c"},
+        {"customerID": "c"},
+        {"customerID": None},
+    ]
+    report = quality.current_state_quality_report(clean(extract_rows(spark, *rows)))
+    got = {r["check_name"]: (r["expected"], r["actual"], r["result"]) for r in report.collect()}
+    assert got["row_count_matches_expected"] == (3, 3, "PASS")
+    assert got["no_duplicate_customer_id"] == (0, 0, "PASS")
+    assert got["tenure_non_negative_and_not_null"] == (0, 0, "PASS")
+    assert got["monthly_charges_non_negative_and_not_null"] == (0, 1, "FAIL")
