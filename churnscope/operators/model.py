@@ -263,23 +263,30 @@ def holdout_metrics(scores: DataFrame) -> DataFrame:
 
     ROC-AUC is computed without binning by Spark ML's distributed sort of
     the scores (ties counted half), so it equals the pairwise probability.
+    The scores are persisted for the two passes (counts, then the sort), and
+    the result is built from the one aggregate row, so scoring runs once.
     """
     pos = F.col("churn") == 1
     pred = F.col("predicted") == 1
-    counts = scores.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("predicted") == F.col("churn")).alias("correct"),
-        F.count_if(pred & pos).alias("tp"),
-        F.count_if(pred).alias("pp"),
-        F.count_if(pos).alias("ap"),
-    )
-    n, ap = counts.select("n", "ap").first()
-    auc = None
-    if n and 0 < ap < n:
-        evaluator = BinaryClassificationEvaluator(
-            rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
+    scored = scores.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = scored.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("predicted") == F.col("churn")).alias("correct"),
+            F.count_if(pred & pos).alias("tp"),
+            F.count_if(pred).alias("pp"),
+            F.count_if(pos).alias("ap"),
         )
-        auc = float(evaluator.evaluate(scores.withColumn("label", F.col("churn").cast("double"))))
+        row = counts.first()
+        auc = None
+        if row["n"] and 0 < row["ap"] < row["n"]:
+            evaluator = BinaryClassificationEvaluator(
+                rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
+            )
+            auc = float(evaluator.evaluate(scored.withColumn("label", F.col("churn").cast("double"))))
+    finally:
+        scored.unpersist()
+    counts = scores.sparkSession.createDataFrame([tuple(row)], counts.schema)
     return counts.select(
         F.col("n").cast("bigint").alias("test_rows"),
         F.try_divide(F.col("correct").cast("double"), F.col("n")).alias("accuracy"),
