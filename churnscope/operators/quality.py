@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.functions.numeric import parse_number_text
+from churnscope.functions.numeric import parse_number_text, percent, round_half_away
 from churnscope.operators.current_state import latest_per_customer
 from churnscope.sources.subscribers import (
     ACTIVE_VALUE,
@@ -313,6 +313,73 @@ def batch_manifest_reconciliation(raw: DataFrame, batches: DataFrame) -> DataFra
     ).orderBy("batch_id")
 
 
+# Rows captured more than this many days before they landed count as late.
+LATE_AFTER_DAYS = 7
+
+_MICROS_PER_DAY = 86_400 * 1_000_000
+
+
+def late_record_audit(
+    clean: DataFrame, batches: DataFrame, late_after_days: int = LATE_AFTER_DAYS
+) -> DataFrame:
+    """Per landed batch: late rows, and late rows already behind a newer capture.
+
+    A row is late when it landed more than ``late_after_days`` after it was
+    captured. It is behind a newer capture when an earlier batch (batches in
+    order of their first landed row, then id) already held a later capture of
+    the same customer: a load-order upsert would let such a row overwrite
+    newer data, and the newest-capture merge of the current state ignores it.
+
+    Rows collapse to one per (customer, batch) before the per-customer window,
+    so a customer found in many rows still has only one row per batch there.
+    The late rows then meet those per-(customer, batch) values in an
+    equi-join on (customer_id, batch_id).
+    """
+    lag = F.unix_micros(F.col("loaded_at")) - F.unix_micros(F.col("extracted_at"))
+    is_late = lag > F.lit(late_after_days * _MICROS_PER_DAY)
+    starts = clean.groupBy("batch_id").agg(F.min("loaded_at").alias("batch_start"))
+    per_batch = (
+        clean.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "batch_id")
+        .agg(F.max("extracted_at").alias("batch_newest"))
+        .join(starts, "batch_id")
+    )
+    earlier = (
+        Window.partitionBy("customer_id")
+        .orderBy("batch_start", "batch_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    prior = per_batch.select(
+        "customer_id", "batch_id", F.max("batch_newest").over(earlier).alias("earlier_newest")
+    )
+    behind = (
+        clean.filter(is_late & F.col("customer_id").isNotNull())
+        .join(prior, ["customer_id", "batch_id"])
+        .groupBy("batch_id")
+        .agg(F.count_if(F.col("earlier_newest") > F.col("extracted_at")).alias("late_rows_behind_newer"))
+    )
+    counts = clean.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(is_late).alias("late_rows"),
+        F.max(lag).alias("max_lag_micros"),
+    )
+    manifest = batches.select("batch_id", "file_name")
+    return (
+        counts.join(behind, "batch_id", "left")
+        .join(manifest, "batch_id", "left")
+        .select(
+            "batch_id",
+            "file_name",
+            F.col("rows").cast("bigint").alias("rows"),
+            F.col("late_rows").cast("bigint").alias("late_rows"),
+            round_half_away(percent(F.col("late_rows"), F.col("rows")), 1).alias("late_pct"),
+            F.coalesce(F.col("late_rows_behind_newer"), F.lit(0)).cast("bigint").alias("late_rows_behind_newer"),
+            round_half_away(F.col("max_lag_micros") / F.lit(float(_MICROS_PER_DAY)), 2).alias("max_lag_days"),
+        )
+        .orderBy("batch_id")
+    )
+
+
 def safe_cast_audit(raw: DataFrame, column: str = "TotalCharges") -> DataFrame:
     """How every distinct raw text of ``column`` parses, with its row count."""
     return (

@@ -65,6 +65,12 @@ def batch_manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
     return quality.batch_manifest_reconciliation(raw, read_table(spark, tables_dir, BATCHES_TABLE))
 
 
+def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: rows captured over a week before landing, and those behind a newer capture."""
+    rows = clean(read_subscriber_extract(spark, tables_dir))
+    return quality.late_record_audit(rows, read_table(spark, tables_dir, BATCHES_TABLE))
+
+
 def split_accepted_and_quarantined(spark: SparkSession, rows: DataFrame, levels: DataFrame, out_dir: str) -> dict:
     """Write accepted rows to the clean table and rejected rows, with reasons, to quarantine.
 

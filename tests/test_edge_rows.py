@@ -202,3 +202,28 @@ def test_current_state_checks_only_newest_records(spark):
     assert got["no_duplicate_customer_id"] == (0, 0, "PASS")
     assert got["tenure_non_negative_and_not_null"] == (0, 0, "PASS")
     assert got["monthly_charges_non_negative_and_not_null"] == (0, 1, "FAIL")
+
+
+def test_late_rows_behind_a_newer_capture(spark):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    first_load = dt.datetime(2026, 3, 1, 9, tzinfo=utc)
+    second_load = dt.datetime(2026, 3, 20, 9, tzinfo=utc)
+    rows = [
+        # batch 1: customer a captured on 28 Feb
+        {"customerID": "a", "batch_id": 1, "extracted_at": dt.datetime(2026, 2, 28, tzinfo=utc), "loaded_at": first_load},
+        # batch 2: an older capture of a lands late, behind the newer one already loaded
+        {"customerID": "a", "batch_id": 2, "extracted_at": dt.datetime(2026, 2, 1, tzinfo=utc), "loaded_at": second_load},
+        # batch 2: a late capture of a customer not seen before, and a timely row
+        {"customerID": "b", "batch_id": 2, "extracted_at": dt.datetime(2026, 3, 2, tzinfo=utc), "loaded_at": second_load},
+        {"customerID": "c", "batch_id": 2, "extracted_at": dt.datetime(2026, 3, 20, tzinfo=utc), "loaded_at": second_load},
+        # a late row without an id is late but cannot be matched
+        {"customerID": None, "batch_id": 2, "extracted_at": dt.datetime(2026, 1, 1, tzinfo=utc), "loaded_at": second_load},
+    ]
+    batches = spark.createDataFrame([(1, "one.csv"), (2, "two.csv")], "batch_id bigint, file_name string")
+    got = [tuple(r) for r in quality.late_record_audit(clean(extract_rows(spark, *rows)), batches).collect()]
+    assert got == [
+        (1, "one.csv", 1, 0, 0.0, 0, 1.38),
+        (2, "two.csv", 4, 3, 75.0, 1, 78.38),
+    ]
