@@ -153,3 +153,37 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     assert sorted(rows_of(quality.invalid_category_values(rows.repartition(partitions), levels))) == sorted(
         rows_of(quality.invalid_category_values(rows, levels))
     )
+
+
+def test_segment_tenure_cells_sum_to_segment_rates(spark, folder):
+    cells = reports.segment_tenure_churn(spark, folder)
+    summed = {
+        (r["contract"], r["internet_service"], r["payment_method"]): (r["customers"], r["churned"], r["segment_customers"])
+        for r in cells.groupBy("contract", "internet_service", "payment_method")
+        .agg(F.sum("customers").alias("customers"), F.sum("churned").alias("churned"), F.max("segment_customers").alias("segment_customers"))
+        .collect()
+    }
+    rates = {
+        (r["contract"], r["internet_service"], r["payment_method"]): (r["customers"], r["churned"], r["customers"])
+        for r in reports.segment_churn_rates_all(spark, folder).collect()
+    }
+    assert summed == rates
+
+
+def test_late_audit_rows_equal_arrived_rows(spark, folder):
+    audit = {r["batch_id"]: r["rows"] for r in quality_jobs.late_record_audit(spark, folder).collect()}
+    arrived = {
+        r["batch_id"]: r["actual_rows"]
+        for r in quality_jobs.batch_manifest_reconciliation(spark, folder).collect()
+        if r["actual_rows"] > 0
+    }
+    assert audit == arrived
+
+
+def test_current_state_checks_count_the_current_customers(spark, folder):
+    from churnscope.plans import state_jobs
+
+    report = {r["check_name"]: r for r in quality_jobs.current_state_quality_report(spark, folder).collect()}
+    kpis = state_jobs.current_state_overview_kpis(spark, folder).collect()[0]
+    assert report["row_count_matches_expected"]["actual"] == kpis["total_customers"]
+    assert report["no_duplicate_customer_id"]["actual"] == 0
