@@ -484,6 +484,37 @@ def realized_ltv_by_contract(facts: DataFrame) -> DataFrame:
     )
 
 
+# Protective add-on services, and the answers that mean the customer has one
+# or has no internet service at all.
+PROTECTION_ADDONS: tuple[str, ...] = ("online_security", "online_backup", "device_protection", "tech_support")
+HAS_ADDON = "Yes"
+NO_INTERNET = "No"
+
+
+def churn_by_protection_addons(clean: DataFrame, addons: Sequence[str] = PROTECTION_ADDONS) -> DataFrame:
+    """Churn of internet customers by how many protective add-ons they have.
+
+    Only rows with a known internet service other than ``No`` count; an
+    add-on counts when its stored answer is exactly ``Yes``. The key has at
+    most ``len(addons) + 1`` values, so the aggregate is combined map-side
+    and the shuffle carries a handful of rows per task.
+    """
+    count = sum(F.when(F.col(a) == F.lit(HAS_ADDON), F.lit(1)).otherwise(F.lit(0)) for a in addons)
+    internet = F.col("internet_service")
+    return (
+        clean.filter(internet.isNotNull() & (internet != F.lit(NO_INTERNET)))
+        .groupBy(count.cast("int").alias("addons"))
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(is_churned()).alias("churned"))
+        .select(
+            "addons",
+            F.col("customers").cast("bigint").alias("customers"),
+            F.col("churned").cast("bigint").alias("churned"),
+            _rate_pct("churned", "customers").alias("churn_rate_pct"),
+        )
+        .orderBy("addons")
+    )
+
+
 def realized_ltv_by_column(clean: DataFrame, column: str) -> DataFrame:
     """Realised lifetime value proxy of churned customers per value of any column."""
     ltv = F.col("tenure") * F.col("monthly_charges")

@@ -100,6 +100,11 @@ def churn_by_senior_citizen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.churn_by_column(clean_rows(spark, tables_dir), "senior_citizen")
 
 
+def churn_by_protection_addons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn of internet customers by number of protective add-on services (0-4)."""
+    return marts.churn_by_protection_addons(clean_rows(spark, tables_dir))
+
+
 def drivers_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three single-factor drivers from one grouping-sets pass."""
     return marts.drivers_one_pass(segment_facts(spark, tables_dir))

@@ -227,3 +227,16 @@ def test_late_rows_behind_a_newer_capture(spark):
         (1, "one.csv", 1, 0, 0.0, 0, 1.38),
         (2, "two.csv", 4, 3, 75.0, 1, 78.38),
     ]
+
+
+def test_protection_addons_count_only_exact_yes_among_internet_customers(spark):
+    rows = [
+        {"customerID": "a", "OnlineSecurity": "Yes", "TechSupport": "Yes", "Churn": "Yes"},
+        {"customerID": "b", "OnlineSecurity": "Yes", "TechSupport": "yes"},
+        {"customerID": "c"},
+        # no internet, and unknown internet: left out
+        {"customerID": "d", "InternetService": "No", "OnlineSecurity": "No internet service"},
+        {"customerID": "e", "InternetService": None, "OnlineSecurity": "Yes"},
+    ]
+    got = [tuple(r) for r in marts.churn_by_protection_addons(clean(extract_rows(spark, *rows))).collect()]
+    assert got == [(0, 1, 0, 0.0), (1, 1, 0, 0.0), (2, 1, 1, 100.0)]
