@@ -15,7 +15,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.ranks import bucket_of, seeded_fraction, with_rank
+from churnscope.llm.ranks import seeded_fraction, with_rank
 from churnscope.llm.storage import stored
 from churnscope.llm.words import count_words
 from churnscope.sources.tables import read_table
@@ -65,9 +65,7 @@ def mix_sources(df: DataFrame, share: float = 1.5, most: float = 2.0, seed: int
     )
     sizes = rows.groupBy("_source", "source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, share, most).drop("source")
-    ranked = with_rank(
-        rows.withColumn("_bucket", bucket_of("_tie", rows.count())), ["_source"], ["size", "_bucket"], ["_tie", "doc_id"]
-    )
+    ranked = with_rank(rows, ["_source"], ["size", "_tie", "doc_id"])
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.lit(random.Random(seed).random())
     copies = F.floor(expected * (F.col("rank") + 1) + offset) - F.floor(expected * F.col("rank") + offset)
@@ -81,3 +79,15 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(sized).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def mixed_documents(documents: DataFrame, **options: float) -> DataFrame:
+    """Every row of ``documents`` (``doc_id``, ``text``, ``source``, others) as often as the mix takes it.
+
+    Rows equal in these three columns are all taken as often as the first of them.
+    """
+    key = F.xxhash64("doc_id", "text", "source")
+    sized = documents.select(key.alias("doc_id"), "source", count_words(F.col("text")).alias("size"))
+    copies = mix_sources(sized, **options).groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
+    taken = documents.withColumn("_key", key).join(copies.where("_copies > 0"), "_key")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*documents.columns)

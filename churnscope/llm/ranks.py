@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group is cut into buckets of about this many rows, each sorted by one task.
-ROWS_PER_BUCKET = 5_000
+from churnscope.llm.storage import stored
 
 
 def seeded_fraction(seed: int, *cols: str) -> Column:
@@ -16,30 +13,25 @@ def seeded_fraction(seed: int, *cols: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(2**52)) / F.lit(float(2**52))
 
 
-def bucket_of(fraction: str, rows: int) -> Column:
-    """Bucket number of a fraction in [0, 1), in the same order, for a table of ``rows`` rows."""
-    return F.floor(F.col(fraction) * F.lit(max(1, math.ceil(rows / ROWS_PER_BUCKET))))
-
+def with_rank(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
+    """Add ``rank`` (from 0, by ``order``) within ``group`` and the group's ``group_rows``.
 
-def with_rank(df: DataFrame, group: list[str], bucket: list[str], order: list[str]) -> DataFrame:
-    """Add ``rank`` (from 0, by ``bucket`` then ``order``) within ``group`` and its ``group_rows``.
-
-    Rows are sorted only inside a bucket; a bucket's offset is the sum of the
-    counts before it. Key columns must not be null. Rows equal in all ``order``
-    columns take any order among themselves.
+    The whole table is sorted by ranges, so a large group spreads over many
+    tasks. A row's rank is its place in its part of the sorted table plus the
+    rows of its group in earlier parts. ``group`` columns must not be null.
+    Rows equal in all ``order`` columns take any order among themselves.
     """
-    keys = [*group, *bucket]
-    in_group = Window.partitionBy(*group)
-    before = in_group.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = df.groupBy(*keys).agg(F.count("*").alias("_rows")).select(
-        *keys,
-        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(in_group).alias("group_rows"),
-    )
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return (
-        df.withColumn("_place", place)
-        .join(offsets, keys)
-        .withColumn("rank", F.col("_offset") + F.col("_place") - 1)
-        .drop("_offset", "_place")
+    # The id counts up within a part and begins with the part's number.
+    placed = stored(df.orderBy(*group, *order).withColumn("_at", F.monotonically_increasing_id()), "sorted-rows")
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    parts = placed.groupBy(*group, "_part").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    of_group = Window.partitionBy(*group)
+    before = of_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *group,
+        "_part",
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_offset"),
+        F.sum("_rows").over(of_group).alias("group_rows"),
     )
+    ranked = placed.join(offsets, [*group, "_part"]).withColumn("rank", F.col("_at") + F.col("_offset"))
+    return ranked.drop("_at", "_part", "_offset")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.ranks import bucket_of, seeded_fraction, with_rank
+from churnscope.llm.ranks import seeded_fraction, with_rank
 from churnscope.llm.storage import stored
 from churnscope.sources.tables import read_table
 
@@ -31,17 +31,10 @@ def assign_shards(df: DataFrame, stratum: str, identity: list[str], shards: int,
         "shard-rows",
     )
     total = rows.count()
-    within = with_rank(
-        rows.withColumn("_bucket", bucket_of("_shuffle", total)), ["_stratum"], ["_bucket"], ["_shuffle", *identity]
-    )
-    fractions = stored(
-        within.select(
-            *own, "_stratum", "_shuffle", ((F.col("rank") + 0.5) / F.col("group_rows")).alias("_fraction")
-        ),
-        "shard-fractions",
-    )
-    order = ["_fraction", "_shuffle", "_stratum", *identity]
-    ranked = with_rank(fractions.withColumn("_bucket", bucket_of("_fraction", total)), [], ["_bucket"], order)
+    within = with_rank(rows, ["_stratum"], ["_shuffle", *identity])
+    fraction = ((F.col("rank") + 0.5) / F.col("group_rows")).alias("_fraction")
+    fractions = stored(within.select(*own, "_stratum", "_shuffle", fraction), "shard-fractions")
+    ranked = with_rank(fractions, [], ["_fraction", "_shuffle", "_stratum", *identity])
     first = F.expr(f"(_shard * {total} + {shards - 1}) div {shards}")
     return ranked.withColumn("_shard", F.expr(f"rank * {shards} div {max(total, 1)}")).select(
         *own, F.col("_shard").cast("int").alias("shard"), (F.col("rank") - first).alias("slot")
