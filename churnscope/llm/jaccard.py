@@ -17,7 +17,9 @@ Shingles and sets are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,18 @@ FIRST_RANGE = 0.4
 # Share of a text's shingles that its keys are chosen from, beyond those that two similar texts may differ in.
 SPARE = 0.15
 LEADER_ROUNDS = 2
+# A set's parity: for each of so many groups of 64 shingle values, which ones it holds an odd number of.
+PARITY_WORDS = 8
+
+
+def _parity(hashes: np.ndarray) -> np.ndarray:
+    """Where two sets' parities differ, at least one shingle is in one set only."""
+    odd = np.bincount(hashes & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def shingle_sets(documents: DataFrame, size: int, part: str) -> DataFrame:
-    """(``doc_id``, ``n_shingles``, ``set_key``, ``shingles``) of rows with ``doc_id`` and ``text``.
+    """(``doc_id``, ``n_shingles``, ``set_key``, ``shingles``, ``parity``) of rows with ``doc_id`` and ``text``.
 
     ``part`` says which shingles to return: none, first (those in FIRST_RANGE)
     or all. Equal sets have equal keys; an empty set has none.
@@ -50,21 +60,28 @@ def shingle_sets(documents: DataFrame, size: int, part: str) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, keys, kept = [], [], []
+            numbers, keys, kept, parities = [], [], [], []
             for text in batch.column("text"):
                 hashes = shingle_hashes(text.as_py(), size)
                 numbers.append(len(hashes))
                 keys.append(xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None)
                 kept.append(hashes[: np.searchsorted(hashes, below, side="right")])
+                parities.append(_parity(hashes) if part == "all" else None)
             ends = np.cumsum([0, *map(len, kept)], dtype=np.int32)
             shingles = pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, dtype=np.int64), *kept]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(numbers, pa.int64()), pa.array(keys, pa.int64()), shingles],
-                ["doc_id", "n_shingles", "set_key", "shingles"],
+                [
+                    batch.column("doc_id"),
+                    pa.array(numbers, pa.int64()),
+                    pa.array(keys, pa.int64()),
+                    shingles,
+                    pa.array(parities, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "set_key", "shingles", "parity"],
             )
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sets, "doc_id long, n_shingles long, set_key long, shingles array<long>"
+        sets, "doc_id long, n_shingles long, set_key long, shingles array<long>, parity array<long>"
     )
 
 
@@ -104,34 +121,48 @@ def possible_partners(documents: DataFrame, sized: DataFrame, size: int) -> Data
 
 
 def search_keys(sets: DataFrame) -> DataFrame:
-    """(``key``, ``node``, ``n``, ``place``): the rarest of each set's lowest shingles.
+    """(``key``, ``node``, ``n``, ``parity``, ``place``, ``common``): the rarest of each set's lowest shingles.
 
-    ``place`` is the position among the lowest in order of rarity.
+    ``place`` is the position among the lowest in order of rarity, and
+    ``common`` the number of the set's shingles that other sets hold too.
     """
-    first = sets.select(
-        "node", "n", F.explode(F.slice("shingles", F.lit(1), _lowest(F.col("n")).cast("int"))).alias("key")
+    n = F.col("n")
+    found = sets.select("node", F.explode("shingles").alias("key")).groupBy("key").agg(
+        F.count("*").alias("found"), F.min("node").alias("node")
     )
-    shared = first.groupBy("key").agg(F.count("*").alias("found")).where("found > 1")
+    lowest = sets.select("node", "n", F.explode(F.slice("shingles", F.lit(1), _lowest(n).cast("int"))).alias("key"))
     ranked = (
-        first.join(shared, "key")
+        lowest.join(found.where("found > 1").drop("node"), "key")
         .groupBy("node", "n")
         .agg(F.sort_array(F.collect_list(F.struct("found", "key"))).alias("keys"))
     )
-    alone = _lowest(F.col("n")) - F.size("keys")
-    places = ranked.select("node", "n", alone.alias("alone"), F.posexplode("keys"))
-    place = F.col("alone") + F.col("pos")
-    return places.where(place <= _lowest(F.col("n")) - _shared_at_least(F.col("n"))).select(
-        "col.key", "node", "n", place.alias("place")
+    alone = found.where("found = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    common = n - F.coalesce("alone", F.lit(0))
+    known = ranked.join(alone, "node", "left").withColumn("common", common).where(n - common <= _may_differ(n))
+    places = known.select("node", "n", "common", (_lowest(n) - F.size("keys")).alias("first"), F.posexplode("keys"))
+    place = F.col("first") + F.col("pos")
+    keys = places.where(place <= _lowest(n) - _shared_at_least(n)).select(
+        "col.key", "node", "n", place.alias("place"), "common"
     )
+    return keys.join(sets.select("node", "parity"), "node")
 
 
 def _can_be_similar(a: str, b: str) -> Column:
-    """Whether sets of these sizes can be similar if the key is the first shingle they share."""
+    """Whether two sets can be similar if the key is the rarest shingle they share."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     overlap = F.ceil((n_a + n_b) * SIMILARITY / (100 + SIMILARITY))
     needed = F.least(_lowest(n_a) - n_a, _lowest(n_b) - n_b) + overlap
     left = F.least(_lowest(n_a) - F.col(f"{a}.place"), _lowest(n_b) - F.col(f"{b}.place"))
-    return (overlap <= F.least(n_a, n_b)) & (left >= needed)
+    return (overlap <= F.least(F.col(f"{a}.common"), F.col(f"{b}.common"))) & (left >= needed)
+
+
+def _differ_little(a: str, b: str) -> Column:
+    """Whether the parities leave room for two similar sets."""
+    differences = [
+        F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_WORDS)
+    ]
+    most = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - SIMILARITY) / (100 + SIMILARITY)
+    return reduce(operator.add, differences) <= F.floor(most)
 
 
 def _pairs(rows: DataFrame) -> DataFrame:
@@ -140,16 +171,20 @@ def _pairs(rows: DataFrame) -> DataFrame:
 
 
 def leader_pairs(keys: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each set with the leader under its key, unless they are in one group already."""
-    leaders = keys.groupBy("key").agg(
-        F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("order"), "node", "n", "place", "root")).alias("leader")
-    )
+    """Pairs of each set with the leader under its key, unless they are in one group already.
+
+    The first leaders are the sets with the least of their own: copies differ
+    less from their source than from each other.
+    """
+    order = F.xxhash64(F.lit(turn), "node") if turn else (F.col("n") - F.col("common")) / F.col("n")
+    leader = F.min(F.struct(order.alias("order"), "node", "n", "place", "common", "root"))
+    leaders = keys.groupBy("key").agg(leader.alias("leader"))
     joined = keys.alias("a").join(leaders.select("key", "leader.*").alias("b"), "key")
     return _pairs(joined.where((F.col("a.root") != F.col("b.root")) & _can_be_similar("a", "b")))
 
 
 def remaining_pairs(keys: DataFrame) -> DataFrame:
-    """All pairs under a key whose sets are in different groups.
+    """All pairs under a key that can be similar and are in different groups.
 
     One side is never from the key's largest group, so that group is not paired with itself.
     """
@@ -161,12 +196,13 @@ def remaining_pairs(keys: DataFrame) -> DataFrame:
         .where("groups > 1")
         .select("key", F.col("most.root").alias("largest"))
     )
-    others = keys.join(largest, "key").where("root != largest").drop("largest")
-    joined = others.alias("a").join(
-        keys.alias("b"),
-        (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root")) & _can_be_similar("a", "b"),
+    mixed = keys.join(largest, "key")
+    other_group = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    return _pairs(
+        mixed.where("root != largest")
+        .alias("a")
+        .join(mixed.alias("b"), other_group & _can_be_similar("a", "b") & _differ_little("a", "b"))
     )
-    return _pairs(joined)
 
 
 def similar_pairs(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -195,7 +231,7 @@ def _in_fragment(k: int) -> Callable[[Column], Column]:
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """(``node``, ``root``) of the sets (``node``, ``n``, ``shingles``) that are linked with others."""
+    """(``node``, ``root``) of the sets (``node``, ``n``, ``shingles``, ``parity``) that are linked with others."""
     keys = stored(search_keys(sets), "shingle-keys")
     # The two highest bits of a hash name its fragment.
     parts = [F.filter("shingles", _in_fragment(k)) for k in range(FRAGMENTS)]
@@ -218,11 +254,11 @@ def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE) -> DataFram
     id are told apart by their texts; null ids count as largest.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    sized = stored(shingle_sets(documents, size, "none").drop("shingles"), "shingle-sizes")
+    sized = stored(shingle_sets(documents, size, "none").drop("shingles", "parity"), "shingle-sizes")
     candidates = shingle_sets(possible_partners(documents, sized, size), size, "all")
     sets = stored(
         candidates.where("set_key is not null")
-        .select(F.col("set_key").alias("node"), F.col("n_shingles").alias("n"), "shingles")
+        .select(F.col("set_key").alias("node"), F.col("n_shingles").alias("n"), "shingles", "parity")
         .dropDuplicates(["node"]),
         "shingle-sets",
     )
