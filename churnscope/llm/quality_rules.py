@@ -43,7 +43,6 @@ def with_text_statistics(df: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     words, windows, tagged = F.col("_words"), F.col("_windows"), F.col("_tagged")
-    at = [F.get(words, F.col("_i") + k) for k in range(WINDOW)]
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = df.withColumns({"_words": F.array_remove(F.split(whole, SPACES), ""), "_lines": lines})
     hashes = F.transform(
@@ -179,11 +178,13 @@ def learn_rules(counted: DataFrame, labels: DataFrame, most_texts: int = LABELLE
     share = most_texts / max(1, labels.count())
     chosen = labels.where(seeded_fraction(2, "doc_id") < share)
     rows = stored(
-        counted.join(chosen, "doc_id").select("bad", seeded_fraction(3, "doc_id").alias("draw"), *[v.alias(k) for k, v in measures().items()]).coalesce(1),
+        counted.join(F.broadcast(chosen), "doc_id")
+        .select("bad", seeded_fraction(3, "doc_id").alias("draw"), *[v.alias(k) for k, v in measures().items()])
+        .coalesce(4),
         "labelled-statistics",
     )
     growing, aside = rows.where(F.col("draw") >= SET_ASIDE), rows.where(F.col("draw") < SET_ASIDE)
-    steps = [k / (CUTS + 1) for k in range(1, CUTS + 1)]
+    steps = [k / CUTS for k in range(CUTS)]
     # Most texts repeat nothing: the shares' cuts come from the bad texts.
     found = growing.where("bad").agg(*[F.percentile_approx(name, steps).alias(name) for name in measures()]).first()
     cuts = {name: sorted(set(found[name])) for name in measures() if found[name]}

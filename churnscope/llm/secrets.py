@@ -116,7 +116,7 @@ def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
     found: set[tuple[int, int, int]] = set()
     unopened = 0
     worklist: list[tuple[str | bytes, Locate]] = [(text, lambda start, end: (start, end))]
-    seen = {hash(text)}
+    seen = {(str, hash(text))}  # text and its bytes have the same hash
     while worklist:
         layer, locate = worklist.pop()
         below: list[tuple[str | bytes, Locate]] = []
@@ -145,7 +145,7 @@ def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
                     whole = locate(*m.span())
                     below.append((data, lambda start, end, whole=whole: whole))
         for item in below:
-            if (key := hash(item[0])) not in seen:
+            if (key := (type(item[0]), hash(item[0]))) not in seen:
                 seen.add(key)
                 worklist.append(item)
     return found, unopened

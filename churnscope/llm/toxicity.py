@@ -69,9 +69,9 @@ class Lexicon:
 
 
 def measures(folded: str, automaton: ahocorasick.Automaton) -> tuple[float, ...]:
-    """1, the log of the summed weights, and the log of the number of words."""
+    """1, the log of the summed weights, and the log of their sum per 100 words."""
     total = sum(weight for _, (_, weight) in automaton.iter_long(folded)) if len(automaton) else 0.0
-    return 1.0, math.log1p(total), math.log1p(folded.count(" ") - 1)
+    return 1.0, math.log1p(total), math.log1p(100 * total / folded.count(" "))
 
 
 def with_toxicity(df: DataFrame, lexicon: Lexicon, text: str = "text", out: str = "toxicity") -> DataFrame:
@@ -116,7 +116,7 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     w = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * w)
+        w = w + np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.01 * np.eye(len(w)), x.T @ (y - p) - 0.01 * w)
     return tuple(w.tolist())
 
 
@@ -174,9 +174,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_label: int = LABE
         automaton = lexicon.automaton()
         for batch in batches:
             rows = [(*measures(fold(t), automaton), toxic) for t, toxic in zip(batch.text, batch.toxic)]
-            yield pd.DataFrame(rows, columns=["one", "weight", "words", "toxic"])
+            yield pd.DataFrame(rows, columns=["one", "weight", "density", "toxic"])
 
-    sample = texts.mapInPandas(measured, "one double, weight double, words double, toxic double").toPandas()
+    sample = texts.mapInPandas(measured, "one double, weight double, density double, toxic double").toPandas()
     scale = list(_fit(sample.iloc[:, :3].to_numpy(), sample.toxic.to_numpy()))
     # The sample holds more toxic texts than the corpus: move the threshold back.
     scale[0] += math.log(sizes[1] / drawn[1]) - math.log(sizes[0] / drawn[0])

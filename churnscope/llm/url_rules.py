@@ -4,7 +4,7 @@ Addresses that a rule decides serve as labelled examples for those that none
 does. Per host, paths form a tree: frequent segments keep their names, variable
 ones become ``*``, and sibling branches with like shares of blocked addresses
 merge. A template is rejected when nearly all its labelled addresses are
-blocked; few labels count less, and the host and the whole table fill in.
+blocked. Few labels count less, and the host's other labels fill in.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.storage import stored
-from churnscope.sources.tables import attach_one_row, read_table
+from churnscope.sources.tables import read_table
 
 DEPTH = 3  # path segments that templates tell apart; deeper ones don't matter
 LEAST_ADDRESSES = 5  # with a segment that keeps its name
@@ -106,14 +106,13 @@ def with_template(rows: DataFrame) -> DataFrame:
 
 
 def with_blocked_share(rows: DataFrame) -> DataFrame:
-    """Add ``blocked_share``, smoothed from the whole table over the host to the template."""
+    """Add ``blocked_share`` of the template, smoothed by that of the host; one half without any label."""
     rows = stored(rows, "url-templates")
     templates = rows.groupBy("host", "template").agg(*_labels())
     hosts = templates.groupBy("host").agg(F.sum("labelled").alias("of_host"), F.sum("blocked").alias("in_host"))
-    overall = rows.agg(((F.count_if("blocked") + 1) / (F.count("blocked") + 2)).alias("overall"))
-    by_host = (F.col("in_host") + PRIOR * F.col("overall")) / (F.col("of_host") + PRIOR)
+    by_host = (F.col("in_host") + PRIOR / 2) / (F.col("of_host") + PRIOR)
     share = (F.col("blocked") + PRIOR * by_host) / (F.col("labelled") + PRIOR)
-    shares = attach_one_row(templates.join(hosts, "host"), overall).select("host", "template", share.alias("blocked_share"))
+    shares = templates.join(hosts, "host").select("host", "template", share.alias("blocked_share"))
     return rows.join(shares, ["host", "template"])
 
 
@@ -123,7 +122,13 @@ def judged_addresses(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     rows = found.select("page_id", "host", "path", "_rule.rule", (F.col("_rule.verdict") == "block").alias("blocked"))
     blocked = F.coalesce("blocked", F.col("blocked_share") >= REJECTED)
     return with_blocked_share(with_template(rows)).select(
-        "page_id", "host", "path", "rule", F.when(blocked, "block").otherwise("allow").alias("verdict"), "template", "blocked_share"
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        F.when(blocked, "block").otherwise("allow").alias("verdict"),
+        "template",
+        "blocked_share",
     )
 
 
