@@ -17,7 +17,6 @@ from itertools import chain
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
@@ -28,9 +27,9 @@ NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
 UNIGRAM, BPE = 1, 2  # model types of the model format
 # Texts of each task whose ids are compared with the SentencePiece library, and texts encoded at once.
 COMPARED_TEXTS = 5
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 # Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 
 def _merges(pieces: list) -> list[tuple[str, str]]:
@@ -115,31 +114,38 @@ def _use_threads(threads: int) -> None:
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
 
 
-def with_token_ids(df: DataFrame, model_file: str, text: str = "text", out: str = "token_ids", threads: int = 1) -> DataFrame:
+def with_token_ids(
+    df: DataFrame, model_file: str, text: str = "text", out: str = "token_ids", round_trip: str = "", threads: int = 1
+) -> DataFrame:
     """Add the token ids of the column ``text``, without begin or end marks.
 
-    ``model_file`` is read here and sent to the tasks. ``threads`` should be the
-    cores of a task. Null and empty texts give an empty list.
+    ``round_trip`` names a further column that tells whether the ids decode to
+    the same text again. ``model_file`` is read here and sent to the tasks.
+    ``threads`` should be the cores of a task. Null and empty texts give an
+    empty list.
     """
     with open(model_file, "rb") as file:
         model = df.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, same boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         _use_threads(threads)
         encoder, compared = PieceEncoder(model.value), False
-        for texts in batches:
-            texts = texts.fillna("").tolist()
-            if not compared:
-                reference = SentencePieceProcessor(model_proto=model.value)
-                check_parity(encoder, reference, texts[:COMPARED_TEXTS])
-                compared = True
-            ids = []
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                ids += encoder.encode(texts[at : at + TEXTS_AT_ONCE])
-            yield pd.Series(ids, dtype=object)
-
-    return df.withColumn(out, encode(F.col(text)))
+        for batch in batches:
+            # Answers leave in small portions: lists of ids take far more memory here than texts.
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.iloc[at : at + TEXTS_AT_ONCE].fillna("").tolist()
+                if not compared:
+                    check_parity(encoder, SentencePieceProcessor(model_proto=model.value), texts[:COMPARED_TEXTS])
+                    compared = True
+                ids = encoder.encode(texts)
+                same = [not round_trip or encoder.decode(i) == t for i, t in zip(ids, texts)]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": same})
+
+    own = [c for c in df.columns if c not in (out, round_trip)]
+    encoded = df.select(*own, encode(F.col(text)).alias("_encoded"))
+    checked = [F.col("_encoded.same").alias(round_trip)] if round_trip else []
+    return encoded.select(*own, F.col("_encoded.ids").alias(out), *checked)
 
 
 def with_decoded_text(df: DataFrame, model_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -158,13 +164,8 @@ def with_decoded_text(df: DataFrame, model_file: str, ids: str = "token_ids", ou
 
 def encoded_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the same text again."""
-    encoded = with_decoded_text(with_token_ids(documents.select("doc_id", "text"), model_file), model_file)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-        "token_ids",
-    )
+    encoded = with_token_ids(documents.select("doc_id", "text"), model_file, round_trip="round_trip")
+    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "round_trip", "token_ids")
 
 
 def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

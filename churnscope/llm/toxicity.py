@@ -2,7 +2,7 @@
 
 Texts are folded first: look-alike letters, digits written for letters, case
 and punctuation no longer matter. An Aho-Corasick automaton then finds lexicon
-entries at word starts; the longest match counts, and exceptions (longer words
+entries at word starts; a word's longest match counts, and exceptions (longer words
 or phrases that are harmless) are entries of weight zero. The sum of weights,
 set against the length of the text, becomes a score from 0 to 1.
 """
@@ -68,9 +68,15 @@ class Lexicon:
         return found
 
 
+def matches(folded: str, automaton: ahocorasick.Automaton) -> dict[int, tuple[int, float]]:
+    """For each word that begins with an entry: its start, and the longest entry's end and weight."""
+    found = automaton.iter(folded) if len(automaton) else ()
+    return {end - length + 1: (end, weight) for end, (length, weight) in found}
+
+
 def measures(folded: str, automaton: ahocorasick.Automaton) -> tuple[float, ...]:
     """1, the log of the summed weights, and the log of their sum per 100 words."""
-    total = sum(weight for _, (_, weight) in automaton.iter_long(folded)) if len(automaton) else 0.0
+    total = sum(weight for _, weight in matches(folded, automaton).values())
     return 1.0, math.log1p(total), math.log1p(100 * total / folded.count(" "))
 
 
@@ -88,7 +94,9 @@ def with_toxicity(df: DataFrame, lexicon: Lexicon, text: str = "text", out: str
 
 
 def _starts(folded: str) -> set[str]:
-    return {word[:n] for word in set(folded.split()) for n in ENTRY_LENGTHS if n <= len(word)}
+    """Beginnings of words, and whole words with the space behind them."""
+    own = set(folded.split())
+    return {word[:n] for word in own for n in ENTRY_LENGTHS if n <= len(word)}.union(f"{word} " for word in own)
 
 
 def _counts(texts: DataFrame, features) -> DataFrame:
@@ -147,7 +155,11 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_label: int = LABE
     found = starts.where((F.col("n1") >= least) & (F.col("weight") >= LEAST_WEIGHT)).toPandas()
     texts_with = dict(zip(found.feature, found.n1))
     # A start that nearly always goes on in the same way is too short.
-    vague = {entry[:-1] for entry, n in texts_with.items() if n >= 0.9 * texts_with.get(entry[:-1], math.inf)}
+    vague = {
+        entry[:-1]
+        for entry, n in texts_with.items()
+        if entry[-1] != " " and n >= 0.9 * texts_with.get(entry[:-1], math.inf)
+    }
     weights: dict[str, float] = {}
     for entry, value in sorted(zip(found.feature, found.weight), key=lambda e: (len(e[0]), e[0])):
         # A longer start is an entry of its own only if it says more than the shorter one.
@@ -160,8 +172,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, per_label: int = LABE
     def around(folded: str) -> set[str]:
         """Words that begin with an entry, alone and with the word that follows."""
         phrases = set()
-        for end, (length, _) in entries.iter_long(folded) if len(entries) else ():
-            begin = end - length + 1
+        for begin, (end, _) in matches(folded, entries).items():
             stop = folded.index(" ", end)
             phrases |= {folded[begin:stop], folded[begin : folded.find(" ", stop + 1)]}
         return phrases

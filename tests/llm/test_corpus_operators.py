@@ -71,6 +71,9 @@ def test_sentencepiece_ids_equal_the_library_and_decode(spark):
     library = SentencePieceProcessor(model_file=path)
     assert {r.doc_id: r.token_ids for r in rows} == {i: library.encode(t or "") for i, t in enumerate(given)}
     assert next(r for r in rows if r.doc_id == len(ODD)).round_trip
+    encoded = spark.createDataFrame([(1, library.encode("Some text.")), (2, None)], "doc_id long, token_ids array<int>")
+    decoded = sentencepiece.with_decoded_text(encoded, path).collect()
+    assert {r.doc_id: r.decoded for r in decoded} == {1: "Some text.", 2: ""}
 
 
 def test_shards_have_equal_rows_and_the_mixture(spark):
