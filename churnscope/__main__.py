@@ -52,6 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("name")
     one.add_argument("--tables", required=True)
     one.add_argument("--rows", type=int, default=20)
+    one.add_argument("--state", help="folder of an incremental or streaming job; the same one continues where it stopped")
     sub.add_parser("jobs", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -69,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.run_analysis(spark, args.tables, out).show(truncate=False)
         print(f"output: {out}")
     else:
-        find_job(args.name)(spark, args.tables).show(args.rows, truncate=False)
+        state = {"state_dir": args.state} if args.state else {}
+        find_job(args.name)(spark, args.tables, **state).show(args.rows, truncate=False)
     return 0
 
 

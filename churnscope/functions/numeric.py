@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point and
 # digits (or a point and digits), optional exponent.
-NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def round_half_away(col: Column, scale: int = 0) -> Column:

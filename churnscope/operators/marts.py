@@ -391,30 +391,6 @@ def revenue_at_risk_top(
     return revenue_at_risk_all(facts, min_size).limit(k)
 
 
-def revenue_at_risk_by_join(facts: DataFrame, min_size: int = DEFAULT_MIN_SEGMENT_SIZE) -> DataFrame:
-    """Revenue at risk as the join of segment churn rates and active MRR.
-
-    Equivalent to :func:`revenue_at_risk_all`; kept as the literal form of
-    the analysis (both inputs are small aggregates, so the join is a
-    broadcast) and used to check the single-pass form.
-    """
-    rates = segment_churn_rate(facts, min_size).filter(
-        F.col("contract").isNotNull() & F.col("internet_service").isNotNull() & F.col("payment_method").isNotNull()
-    )
-    active = active_segment_mrr(facts)
-    joined = rates.join(active, list(SEGMENT_DIMS), "inner")
-    return joined.select(
-        *SEGMENT_DIMS,
-        "active_customers",
-        "active_mrr",
-        round_half_away(F.lit(100.0) * F.col("churn_rate"), 1).alias("historical_churn_rate_pct"),
-        round_half_away(F.col("active_mrr") * F.col("churn_rate"), 2).alias("projected_mrr_at_risk"),
-        round_half_away(F.col("active_mrr") * F.col("churn_rate") * F.lit(12.0), 2).alias(
-            "projected_annual_revenue_at_risk"
-        ),
-    ).orderBy(*_dollar_order())
-
-
 def flag_top_segment(facts: DataFrame, min_size: int = DEFAULT_MIN_SEGMENT_SIZE) -> DataFrame:
     """The revenue-at-risk mart with its first row flagged 'Top risk'."""
     mart = revenue_at_risk_all(facts, min_size)

@@ -22,7 +22,7 @@ from churnscope.sources.subscribers import (
     CLEAN_COLUMNS,
     SEGMENT_DIMS,
 )
-from churnscope.sources.tables import attach_one_row, is_small
+from churnscope.sources.tables import attach_one_row
 
 PASS, FAIL, UNKNOWN = "PASS", "FAIL", "UNKNOWN"
 
@@ -164,14 +164,12 @@ def catalog_levels(levels: DataFrame, column: str) -> DataFrame:
 def with_level_flags(df: DataFrame, levels: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>__known``: true when the value is one of its catalogued levels.
 
-    The catalog is a small lookup (checked once against the broadcast
-    limit), joined by broadcast so the rows are never shuffled.
+    The join carries no hint: Spark broadcasts the catalog while its size in
+    bytes allows that.
     """
-    small = is_small(levels)
     out = df
     for c in columns:
         lv = catalog_levels(levels, c).withColumn(f"{c}__known", F.lit(True))
-        lv = F.broadcast(lv) if small else lv
         out = out.join(lv, out[c] == lv[f"__level_{c}"], "left").drop(f"__level_{c}")
         out = out.withColumn(f"{c}__known", F.coalesce(F.col(f"{c}__known"), F.lit(False)))
     return out

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from churnscope.functions.numeric import round_half_away
 from churnscope.operators.facts import SEGMENT_DIMS
 from churnscope.operators.marts import DEFAULT_MIN_SEGMENT_SIZE, risk_candidates
-from churnscope.sources.tables import attach_one_row, is_small
+from churnscope.sources.tables import attach_one_row
+
+# Tasks that a pairing of two whole tables can spread over.
+PAIRING_SLICES = 16
 
 # Campaign assumptions of the standard report: dollars per targeted
 # customer, effectiveness grid in percent, and a one-year horizon.
@@ -152,36 +155,22 @@ def scenario_grid_roi(top: DataFrame, scenarios: DataFrame) -> DataFrame:
     return grid.select(*_scenario_columns(["scenario_id", "scenario_name"])).orderBy("scenario_id")
 
 
-def _explode_lookup(df: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every row of ``df`` next to every row of the small ``lookup``."""
-    packed = lookup.agg(F.collect_list(F.struct(*lookup.columns)).alias("rows"))
-    return df.select("*", F.explode(packed.select("rows").scalar()).alias("_lookup")).select(
-        *df.columns, "_lookup.*"
-    )
+def _every_pair(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Every row of ``df`` next to every row of ``other``, dealt over PAIRING_SLICES tasks or more.
+
+    ``other`` is cut into slices and every row of ``df`` meets each slice once,
+    so Spark plans an ordinary join on the slice number for any sizes.
+    """
+    sliced = other.withColumn("_slice", F.pmod(F.xxhash64(*other.columns), F.lit(PAIRING_SLICES)).cast("int"))
+    spread = df.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(PAIRING_SLICES - 1))))
+    return spread.join(sliced, "_slice").drop("_slice")
 
 
 def retention_roi_all_segments(
     facts: DataFrame, scenarios: DataFrame, min_size: int = DEFAULT_MIN_SEGMENT_SIZE
 ) -> DataFrame:
-    """ROI of every qualifying segment under every scenario.
-
-    The output is every (segment, scenario) pair, so one side is carried as
-    a lookup: after a size check it is gathered into one array (a scalar
-    subquery computed once) and exploded next to each row of the other
-    side. No join is planned and neither frame is shuffled for the pairing.
-    The scenario table is the usual lookup; segments (bounded by the number
-    of level combinations) take its place when the scenario table is large.
-    """
-    targets = _campaign_targets(risk_candidates(facts, min_size))
-    if is_small(scenarios):
-        grid = _explode_lookup(targets, scenarios)
-    elif is_small(targets):
-        grid = _explode_lookup(scenarios, targets)
-    else:
-        raise ValueError(
-            "retention_roi_all_segments: both the scenario table and the segment list "
-            "exceed the lookup size limit; filter one of them first"
-        )
+    """ROI of every qualifying segment under every scenario."""
+    grid = _every_pair(_campaign_targets(risk_candidates(facts, min_size)), scenarios)
     return grid.select(
         *_scenario_columns([*SEGMENT_DIMS, "scenario_id", "active_customers"])
     ).orderBy(*[F.col(d).asc_nulls_last() for d in SEGMENT_DIMS], "scenario_id")

@@ -74,8 +74,8 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
     Steps and the rows each returns, in order: load, load summary, quality
     report, overview, MRR split, tenure curve, the three drivers, segment
     ranking, significance checks, revenue at risk (top 15), realised LTV,
-    ROI scenarios, breakeven, and the export. Quality failures are
-    reported, not fatal. A missing input fails with its path.
+    ROI scenarios, breakeven, and the export. Each result is stored below
+    ``out_dir``/reports. Quality failures are reported, not fatal. A missing input fails with its path.
     """
     extract_path = table_path(tables_dir, EXTRACT_TABLE)
     batches_path = table_path(tables_dir, BATCHES_TABLE)
@@ -109,7 +109,9 @@ def run_analysis(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFram
             ("export_dashboard_marts", lambda: export_marts(spark, facts, f"{out_dir}/marts")),
         ]
         for step, build in plan:
-            steps.append((step, build().count()))
+            # Written whole: counting alone would let Spark skip the report's own expressions.
+            build().write.parquet(f"{out_dir}/reports/{step}")
+            steps.append((step, spark.read.parquet(f"{out_dir}/reports/{step}").count()))
     finally:
         facts.unpersist()
     return spark.createDataFrame(steps, "step string, rows bigint")

@@ -58,9 +58,9 @@ def read_current_state(spark: SparkSession, table_root: str) -> DataFrame:
     return SnapshotTable(spark, table_root).read().select(*STATE_COLUMNS)
 
 
-def subscriber_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def subscriber_current_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Newest record per customer, upserted into a persistent table."""
-    root = new_run_dir(spark, "subscriber_current_state")
+    root = state_dir or new_run_dir(spark, "subscriber_current_state")
     upsert_current_state(spark, clean(read_subscriber_extract(spark, tables_dir)), root)
     return read_current_state(spark, root)
 
@@ -106,9 +106,9 @@ def read_loaded_rows(spark: SparkSession, table_root: str) -> DataFrame:
     return BatchTable(spark, table_root, clean_table_schema(spark)).read().select(*CLEAN_COLUMNS)
 
 
-def incremental_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_batch_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Load every landed batch into a fresh clean table, each exactly once."""
-    root = new_run_dir(spark, "incremental_batch_load")
+    root = state_dir or new_run_dir(spark, "incremental_batch_load")
     return load_new_batches(spark, read_subscriber_extract(spark, tables_dir), root)
 
 
@@ -134,7 +134,7 @@ def refresh_revenue_at_risk(
     return mart
 
 
-def incremental_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_mart_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Revenue at risk refreshed batch by batch from stored segment totals."""
-    root = new_run_dir(spark, "incremental_mart_refresh")
+    root = state_dir or new_run_dir(spark, "incremental_mart_refresh")
     return refresh_revenue_at_risk(spark, read_subscriber_extract(spark, tables_dir), root)

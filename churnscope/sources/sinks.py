@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Decimal places of rounded report columns, for writing them without
-# exponent notation; other double columns are money with 2 decimals.
+# exponent notation; other double columns are money with 2 decimals, except
+# for unrounded measures.
+UNROUNDED = ("accuracy", "precision", "recall", "roc_auc", "majority_baseline")
 CSV_SCALES: dict[str, int] = {
     "churn_rate_pct": 1,
     "historical_churn_rate_pct": 1,
@@ -41,7 +43,7 @@ def plain_numbers(df: DataFrame, scales: dict[str, int] | None = None) -> DataFr
     scales = CSV_SCALES if scales is None else scales
     cols = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, T.DoubleType):
+        if isinstance(field.dataType, T.DoubleType) and field.name not in UNROUNDED:
             scale = scales.get(field.name, MONEY_SCALE)
             cols.append(F.col(field.name).cast(T.DecimalType(38, scale)).alias(field.name))
         else:
@@ -59,7 +61,9 @@ def write_csv_file(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` as one headed CSV file ``<folder>/<file_name>``, replacing it."""
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    plain_numbers(df).coalesce(1).write.mode("errorifexists").option("header", True).csv(staging)
+    # Text is written as it is: a level with a trailing space differs from the one without.
+    as_it_is = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    plain_numbers(df).coalesce(1).write.options(header=True, **as_it_is).csv(staging)
     jvm, conf = _hadoop(spark)
     Path = jvm.org.apache.hadoop.fs.Path
     staging_path = Path(staging)

@@ -1,4 +1,4 @@
-"""Table locations, the job workspace, and size-checked broadcasts.
+"""Table locations, the and the job workspace.
 
 Input tables live in one folder as ``<folder>/<name>.parquet``. Jobs that
 must persist something (clean tables, ledgers, stream checkpoints) write
@@ -22,9 +22,6 @@ BATCHES_TABLE = "extract_batches"
 LEVELS_TABLE = "level_catalog"
 SCENARIOS_TABLE = "retention_scenarios"
 
-# Largest lookup table (level catalog, scenario grid, ...) that is broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -80,11 +77,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (reads at most one more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row frame (a global aggregate) to every row of ``df``.
 

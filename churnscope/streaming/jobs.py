@@ -8,8 +8,11 @@ rewrites the same version instead of counting twice. Restarting a job with
 the same checkpoint continues where it stopped.
 
 State stays small: the running marts aggregate into the segment facts
-(one row per tenure bucket and segment), and only the exact distinct-id
-count of the quality checks keeps per-customer state (the seen ids).
+(one row per tenure bucket and segment), and only the quality checks keep
+counts per customer id.
+
+Every job takes a state folder; called again with the same one it reads only
+files that landed since.
 """
 
 from __future__ import annotations
@@ -27,13 +30,12 @@ from churnscope.sources.ledger import SnapshotTable
 from churnscope.sources.subscribers import EXTRACT_SCHEMA, SEGMENT_DIMS, clean, is_active, is_churned
 from churnscope.sources.tables import (
     BATCHES_TABLE,
-    attach_one_row,
     extract_stream_source,
     new_run_dir,
     read_table,
 )
 
-DEFAULT_FILES_PER_TRIGGER = 1
+DEFAULT_FILES_PER_TRIGGER = 1_000
 
 
 @dataclass(frozen=True)
@@ -172,70 +174,55 @@ def stream_current_state_at(spark: SparkSession, source: str, root: str, **opts)
 def stream_quality_report_at(spark: SparkSession, source: str, batches: DataFrame, root: str, **opts) -> DataFrame:
     """The seven quality checks over every row read so far.
 
-    Additive counts run as one global streaming aggregate; distinct
-    customer ids come from a streaming de-duplication whose state holds
-    each id once, so duplicates count over the whole stream, not per
-    micro-batch.
+    One stream keeps the check counts of each customer id, so row counts and
+    distinct ids always come from the same rows, and duplicates count over the
+    whole stream.
     """
-    counts_paths = StreamPaths(f"{root}/counts")
-    ids_paths = StreamPaths(f"{root}/ids")
-    rows = read_extract_stream(spark, source, **opts)
-    checks = rows.groupBy().agg(*quality.additive_check_counts())
-    _run(
-        checks.writeStream.outputMode("complete").foreachBatch(_commit_snapshot(spark, counts_paths.table("checks"))),
-        counts_paths.checkpoint,
-    )
-    ids = read_extract_stream(spark, source, **opts).filter(F.col("customer_id").isNotNull())
-    first_seen = ids.select("customer_id").dropDuplicates(["customer_id"])
-    distinct = first_seen.groupBy().agg(F.count(F.lit(1)).alias("distinct_ids"))
+    paths = StreamPaths(root)
+    by_customer = read_extract_stream(spark, source, **opts).groupBy("customer_id").agg(*quality.additive_check_counts())
     _run(
-        distinct.writeStream.outputMode("complete").foreachBatch(_commit_snapshot(spark, ids_paths.table("distinct"))),
-        ids_paths.checkpoint,
-    )
-    checks_row = SnapshotTable(spark, counts_paths.table("checks")).read()
-    distinct_row = SnapshotTable(spark, ids_paths.table("distinct")).read()
-    empty = clean(spark.createDataFrame([], EXTRACT_SCHEMA))
-    if checks_row is None:
-        checks_row = empty.agg(*quality.additive_check_counts())
-    if distinct_row is None:
-        distinct_row = spark.createDataFrame([(0,)], "distinct_ids bigint")
-    wide = attach_one_row(checks_row, distinct_row).withColumn(
-        "duplicate_ids", F.col("rows") - F.col("distinct_ids")
+        by_customer.writeStream.outputMode("complete").foreachBatch(_commit_snapshot(spark, paths.table("checks"))),
+        paths.checkpoint,
     )
-    return quality.report_from_counts(wide, batches)
+    counts = SnapshotTable(spark, paths.table("checks")).read()
+    if counts is None:
+        counts = spark.createDataFrame([], by_customer.schema)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns if c != "customer_id"]
+    wide = counts.agg(*sums, F.count("customer_id").alias("distinct_ids"))
+    return quality.report_from_counts(wide.withColumn("duplicate_ids", F.col("rows") - F.col("distinct_ids")), batches)
 
 
 # ------------------------------------------------- jobs over a tables folder
 
 
-def stream_overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_overview_kpis(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return stream_overview_kpis_at(
-        spark, extract_stream_source(tables_dir), new_run_dir(spark, "stream_overview_kpis")
+        spark, extract_stream_source(tables_dir), state_dir or new_run_dir(spark, "stream_overview_kpis")
     )
 
 
-def stream_revenue_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_revenue_at_risk(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return stream_revenue_at_risk_at(
-        spark, extract_stream_source(tables_dir), new_run_dir(spark, "stream_revenue_at_risk")
+        spark, extract_stream_source(tables_dir), state_dir or new_run_dir(spark, "stream_revenue_at_risk")
     )
 
 
-def stream_segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_segment_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return stream_segment_counts_at(
-        spark, extract_stream_source(tables_dir), new_run_dir(spark, "stream_segment_counts")
+        spark, extract_stream_source(tables_dir), state_dir or new_run_dir(spark, "stream_segment_counts")
     )
 
 
-def stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_current_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return stream_current_state_at(
-        spark, extract_stream_source(tables_dir), new_run_dir(spark, "stream_current_state")
+        spark, extract_stream_source(tables_dir), state_dir or new_run_dir(spark, "stream_current_state")
     )
 
 
-def stream_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_quality_report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return stream_quality_report_at(
         spark,
         extract_stream_source(tables_dir),
         read_table(spark, tables_dir, BATCHES_TABLE),
-        new_run_dir(spark, "stream_quality_report"),
+        state_dir or new_run_dir(spark, "stream_quality_report"),
     )

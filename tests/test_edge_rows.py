@@ -94,7 +94,6 @@ def test_null_segment_is_grouped_but_not_at_risk(spark):
     assert {r["payment_method"] for r in rates} == {None, "Electronic check"}
     risk = marts.revenue_at_risk_all(f).collect()
     assert [r["payment_method"] for r in risk] == ["Electronic check"]
-    assert marts.revenue_at_risk_by_join(f).collect() == risk
 
 
 def test_all_churned_segment_has_no_revenue_at_risk(spark):

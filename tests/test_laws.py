@@ -75,11 +75,6 @@ def test_ranking_is_prefix_of_rates_all(spark, folder):
     assert_rows_equal(rows_of(all_rates.limit(15)), rows_of(reports.segment_churn_ranking(spark, folder)), ordered=True)
 
 
-def test_join_form_equals_single_pass(spark, folder):
-    f = reports.segment_facts(spark, folder)
-    assert_rows_equal(rows_of(marts.revenue_at_risk_by_join(f)), rows_of(marts.revenue_at_risk_all(f)), ordered=True)
-
-
 def test_scenario_grid_reproduces_roi_mart(spark, folder):
     grid = reports.scenario_grid_roi(spark, folder).filter(
         F.col("scenario_id").between(2**40 + 1, 2**40 + 3)

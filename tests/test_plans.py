@@ -50,10 +50,10 @@ def test_overview_plan_is_one_pruned_scan(spark):
     assert "customerID" not in read_schema(extract_scans[0])
 
 
-def test_scenario_pairing_plans_no_join(spark):
+def test_scenario_pairing_plans_no_product(spark):
     plan = plan_of(reports.retention_roi_all_segments(spark, FOLDER))
-    assert "Generate" in plan and "Subquery" in plan
-    assert "Join" not in plan and "CartesianProduct" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
 
 
 def test_quality_report_has_no_products(spark):
