@@ -17,9 +17,13 @@ merge. Hence
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.sources.subscribers import CLEAN_COLUMNS
+
 # Recency keys, most significant first.
 RECENCY_KEYS = ["extracted_at", "loaded_at", "batch_id"]
 
@@ -40,13 +44,17 @@ STATE_COLUMNS = [
 ]
 
 
-def latest_per_customer(rows: DataFrame) -> DataFrame:
-    """One row per non-null customer_id: its newest record, state columns only.
+# Columns of the stored table: the view's first, so that both break ties alike.
+STORED_COLUMNS = [*STATE_COLUMNS, *[c for c in CLEAN_COLUMNS if c not in STATE_COLUMNS]]
+
+
+def latest_per_customer(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """One row per non-null customer_id: ``columns`` of its newest record.
 
-    Only the state columns are read and carried, so the scan is pruned to
+    Only these columns are read and carried, so the scan is pruned to
     them and the aggregated struct stays narrow.
     """
-    others = [c for c in STATE_COLUMNS if c not in ("customer_id", *RECENCY_KEYS)]
+    others = [c for c in columns if c not in ("customer_id", *RECENCY_KEYS)]
     record = F.struct(*[F.col(c) for c in RECENCY_KEYS + others])
     latest = (
         rows.filter(F.col("customer_id").isNotNull())
@@ -54,11 +62,12 @@ def latest_per_customer(rows: DataFrame) -> DataFrame:
         .agg(F.max(record).alias("record"))
         .select("customer_id", "record.*")
     )
-    return latest.select(*STATE_COLUMNS)
+    return latest.select(*columns)
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The current-state rows after applying ``incoming`` rows."""
-    if current is None:
-        return latest_per_customer(incoming)
-    return latest_per_customer(current.select(*STATE_COLUMNS).unionByName(incoming.select(*STATE_COLUMNS)))
+    """The stored current-state rows after applying ``incoming`` rows."""
+    rows = incoming.select(*STORED_COLUMNS)
+    if current is not None:
+        rows = current.select(*STORED_COLUMNS).unionByName(rows)
+    return latest_per_customer(rows, STORED_COLUMNS)

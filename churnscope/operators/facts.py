@@ -69,6 +69,16 @@ def rollup_measures() -> list[Column]:
     return [*sums, F.min("min_tenure").alias("min_tenure")]
 
 
+def facts_by(clean: DataFrame, *keys: str, edges: Sequence[int] = DEFAULT_TENURE_EDGES) -> DataFrame:
+    """Additive measures per ``keys``, some of FACT_KEYS or none.
+
+    For a single report: Spark drops the measures that it does not show and
+    reads only the columns behind the others.
+    """
+    bucket = tenure_bucket(F.col("tenure"), edges).alias("tenure_bucket")
+    return clean.groupBy(*[bucket if k == "tenure_bucket" else F.col(k) for k in keys]).agg(*fact_measures())
+
+
 def segment_facts(
     clean: DataFrame, edges: Sequence[int] = DEFAULT_TENURE_EDGES
 ) -> DataFrame:
@@ -76,10 +86,7 @@ def segment_facts(
 
     Null segment values are real levels and form their own groups.
     """
-    return clean.groupBy(
-        tenure_bucket(F.col("tenure"), edges).alias("tenure_bucket"),
-        *[F.col(d) for d in SEGMENT_DIMS],
-    ).agg(*fact_measures())
+    return facts_by(clean, *FACT_KEYS, edges=edges)
 
 
 def rollup(facts: DataFrame, *keys: str) -> DataFrame:

@@ -17,7 +17,6 @@ from churnscope.functions.numeric import parse_number_text, percent, round_half_
 from churnscope.operators.current_state import latest_per_customer
 from churnscope.sources.subscribers import (
     ACTIVE_VALUE,
-    CATEGORICAL_COLUMNS,
     CHURNED_VALUE,
     CLEAN_COLUMNS,
     SEGMENT_DIMS,
@@ -213,12 +212,15 @@ def duplicate_customer_ids(clean: DataFrame) -> DataFrame:
 
     Two aggregations, both map-side combined: first per distinct record
     (identical copies collapse where they sit), then per id. A hot id
-    holding a third of all rows never lands whole in one task.
+    holding a third of all rows never lands whole in one task. Records travel
+    as the id and 128 bits of hashes instead of all their columns.
     """
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    values = [*map(F.col, CLEAN_COLUMNS), *[F.col(c).isNull() for c in CLEAN_COLUMNS]]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)]
     records = (
         clean.filter(F.col("customer_id").isNotNull())
-        .select(*CLEAN_COLUMNS)
-        .groupBy(*CLEAN_COLUMNS)
+        .groupBy("customer_id", *hashes)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     return (
@@ -263,24 +265,26 @@ def approx_distinct_customers(
 def invalid_category_values(clean: DataFrame, levels: DataFrame) -> DataFrame:
     """Stored values of catalogued columns that are not an allowed level.
 
-    Each row is unpivoted to (column, value) pairs for the categorical
-    columns and counted with a map-side combined aggregate; the small
+    Each row is unpivoted to (column, value) pairs for the columns that the
+    catalog names and counted with a map-side combined aggregate; the small
     result is then matched against the catalog.
     """
+    named = levels.filter(F.col("column_name").isin(clean.columns)).select("column_name").distinct().collect()
     pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in CATEGORICAL_COLUMNS]
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in sorted(r["column_name"] for r in named)
+        ]
     )
     counts = (
-        clean.select(F.inline(pairs))
+        clean.select(F.inline(pairs.cast("array<struct<column_name:string,value:string>>")))
         .filter(F.col("value").isNotNull())
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    catalogued = levels.select("column_name").dropDuplicates()
     allowed = levels.select("column_name", F.col("level").alias("value")).dropDuplicates()
     return (
-        counts.join(catalogued, "column_name", "left_semi")
-        .join(allowed, ["column_name", "value"], "left_anti")
+        counts.join(allowed, ["column_name", "value"], "left_anti")
         .select("column_name", "value", F.col("rows").cast("bigint"))
         .orderBy("column_name", F.col("rows").desc(), "value")
     )

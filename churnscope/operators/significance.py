@@ -16,14 +16,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import percent, round_half_away
-from churnscope.operators.facts import SEGMENT_DIMS, rollup
+from churnscope.operators.facts import SEGMENT_DIMS
 from churnscope.operators.marts import DEFAULT_MIN_SEGMENT_SIZE, segment_totals
 from churnscope.sources.subscribers import is_active, is_churned
-from churnscope.sources.tables import attach_one_row
 
 # Chi-square critical value at alpha 0.05, one degree of freedom.
 CRITICAL_VALUE_0_05 = 3.841
@@ -181,12 +180,10 @@ def significance_checks_from_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _totals_row(facts: DataFrame) -> DataFrame:
-    return rollup(facts).select(
-        F.coalesce(F.col("customers"), F.lit(0)).alias("n_all"),
-        F.coalesce(F.col("churned"), F.lit(0)).alias("c_all"),
-        F.coalesce(F.col("active"), F.lit(0)).alias("r_all"),
-    )
+def _with_totals(counts: DataFrame, *keys: str) -> DataFrame:
+    """Add the sums of (``n_g``, ``c_g``, ``r_g``) over all groups that share ``keys``."""
+    together = Window.partitionBy(*keys)
+    return counts.withColumns({f"{k}_all": F.sum(f"{k}_g").over(together) for k in ("n", "c", "r")})
 
 
 def chi2_all_levels(
@@ -195,33 +192,22 @@ def chi2_all_levels(
     """One-vs-rest test for every catalogued level of the segment columns.
 
     ``levels`` is the level catalog (column_name, level, level_rank, ...).
-    Counts per level come from the facts, so all tests share one scan.
+    Every fact row counts once under each column, so the counts of a column's
+    levels, catalogued or not, add up to the totals and one scan serves all.
     """
-    per_level = None
-    for d in dims:
-        part = rollup(facts, d).select(
-            F.lit(d).alias("dimension"),
-            F.col(d).alias("level"),
-            F.col("customers").alias("n_g"),
-            F.col("churned").alias("c_g"),
-            F.col("active").alias("r_g"),
-        )
-        per_level = part if per_level is None else per_level.unionByName(part)
+    by_column = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("level")) for d in dims])
+    per_level = (
+        facts.select(F.inline(by_column), "customers", "churned", "active")
+        .groupBy("dimension", "level")
+        .agg(F.sum("customers").alias("n_g"), F.sum("churned").alias("c_g"), F.sum("active").alias("r_g"))
+    )
     catalog = (
         levels.filter(F.col("column_name").isin(*dims))
-        .select(F.col("column_name").alias("dimension"), "level", "level_rank")
+        .select(F.col("column_name").alias("dimension"), "level", "level_rank", F.lit(True).alias("catalogued"))
         .dropDuplicates(["dimension", "level"])
     )
-    joined = catalog.join(per_level, ["dimension", "level"], "left").select(
-        "dimension",
-        "level",
-        "level_rank",
-        F.coalesce(F.col("n_g"), F.lit(0)).alias("n_g"),
-        F.coalesce(F.col("c_g"), F.lit(0)).alias("c_g"),
-        F.coalesce(F.col("r_g"), F.lit(0)).alias("r_g"),
-    )
-    with_totals = attach_one_row(joined, _totals_row(facts))
-    return with_totals.select(
+    counts = catalog.join(per_level, ["dimension", "level"], "full_outer").fillna(0, ["n_g", "c_g", "r_g"])
+    return _with_totals(counts, "dimension").filter("catalogued").select(
         "dimension",
         "level",
         *chi2_report_columns(F.col("n_g"), F.col("c_g"), F.col("r_g"), F.col("n_all"), F.col("c_all"), F.col("r_all")),
@@ -231,16 +217,17 @@ def chi2_all_levels(
 
 def segment_chi2_vs_rest(facts: DataFrame, min_size: int = DEFAULT_MIN_SEGMENT_SIZE) -> DataFrame:
     """Each combined segment of at least ``min_size`` rows against all other rows."""
-    segments = segment_totals(facts).filter(
+    counts = segment_totals(facts).select(
+        *SEGMENT_DIMS, F.col("customers").alias("n_g"), F.col("churned").alias("c_g"), F.col("active").alias("r_g")
+    )
+    # The totals run over one row per segment, never over base rows.
+    segments = _with_totals(counts).filter(
         F.col("contract").isNotNull()
         & F.col("internet_service").isNotNull()
         & F.col("payment_method").isNotNull()
-        & (F.col("customers") >= F.lit(min_size))
+        & (F.col("n_g") >= F.lit(min_size))
     )
-    with_totals = attach_one_row(segments, _totals_row(facts))
-    return with_totals.select(
+    return segments.select(
         *SEGMENT_DIMS,
-        *chi2_report_columns(
-            F.col("customers"), F.col("churned"), F.col("active"), F.col("n_all"), F.col("c_all"), F.col("r_all")
-        ),
+        *chi2_report_columns(F.col("n_g"), F.col("c_g"), F.col("r_g"), F.col("n_all"), F.col("c_all"), F.col("r_all")),
     ).orderBy(F.col("chi2_statistic").desc_nulls_last(), *[F.col(d).asc_nulls_last() for d in SEGMENT_DIMS])

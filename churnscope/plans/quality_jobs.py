@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from churnscope.sources.tables import (
     read_table,
 )
 
+log = logging.getLogger(__name__)
+
 
 def load_clean_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the extract with its declared schema and write the clean table.
@@ -72,28 +76,27 @@ def late_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_accepted_and_quarantined(spark: SparkSession, rows: DataFrame, levels: DataFrame, out_dir: str) -> dict:
-    """Write accepted rows to the clean table and rejected rows, with reasons, to quarantine.
+    """Write the tables ``accepted`` (clean rows) and ``quarantined`` (clean rows with ``reasons``).
 
-    One pass: every row is classified once and written once, partitioned by
-    its status. Returns the table paths and the accepted / quarantined counts.
+    Returns the number of rows in each, as counted in what was written.
     """
     classified = quality.classify_rows(rows, levels)
-    classified.write.partitionBy("status").parquet(f"{out_dir}/classified")
-    stored = spark.read.parquet(f"{out_dir}/classified")
-    counts = {r["status"]: r["n"] for r in stored.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {
-        "accepted_path": f"{out_dir}/classified/status=accepted",
-        "quarantine_path": f"{out_dir}/classified/status=quarantined",
-        "accepted_rows": counts.get("accepted", 0),
-        "quarantined_rows": counts.get("quarantined", 0),
-    }
+    counts = {}
+    for status, columns in (("accepted", CLEAN_COLUMNS), ("quarantined", [*CLEAN_COLUMNS, "reasons"])):
+        path = f"{out_dir}/{status}"
+        classified.filter(F.col("status") == status).select(*columns).write.parquet(path)
+        counts[status] = spark.read.parquet(path).count()
+    return counts
 
 
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows breaking at least one data-quality rule, with their reason codes."""
+    """Rows breaking at least one data-quality rule, with their reason codes.
+
+    The numbers of accepted and quarantined rows go to the log.
+    """
     rows = clean(read_subscriber_extract(spark, tables_dir))
     levels = read_table(spark, tables_dir, LEVELS_TABLE)
     out_dir = new_run_dir(spark, "quarantine")
-    split_accepted_and_quarantined(spark, rows, levels, out_dir)
-    stored = spark.read.parquet(f"{out_dir}/classified")
-    return stored.filter(F.col("status") == "quarantined").select(*quality.QUARANTINE_COLUMNS)
+    counts = split_accepted_and_quarantined(spark, rows, levels, out_dir)
+    log.info("%d rows accepted, %d quarantined in %s", counts["accepted"], counts["quarantined"], out_dir)
+    return spark.read.parquet(f"{out_dir}/quarantined").select(*quality.QUARANTINE_COLUMNS)

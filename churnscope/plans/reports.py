@@ -4,7 +4,7 @@ Each job takes ``(spark, tables_dir)`` where ``tables_dir`` holds one
 Parquet file per table (``subscriber_extract.parquet``,
 ``level_catalog.parquet``, ...), and returns a lazy DataFrame. Every job
 scans the extract once; the marts are re-aggregations of the small
-segment-facts frame.
+segment-facts frame, or of facts by fewer keys.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnscope.functions.labels import DEFAULT_TENURE_EDGES, tenure_bucket
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts, scenario, significance
-from churnscope.sources.subscribers import clean
+from churnscope.sources.subscribers import SEGMENT_DIMS, clean
 from churnscope.sources.tables import (
     LEVELS_TABLE,
     SCENARIOS_TABLE,
@@ -36,6 +36,11 @@ def segment_facts(spark: SparkSession, tables_dir: str, edges=DEFAULT_TENURE_EDG
     return facts_ops.segment_facts(clean_rows(spark, tables_dir), edges)
 
 
+def facts_by(spark: SparkSession, tables_dir: str, *keys: str, **edges) -> DataFrame:
+    """Facts of one report, by no more keys than it shows."""
+    return facts_ops.facts_by(clean_rows(spark, tables_dir), *keys, **edges)
+
+
 # ----------------------------------------------------------------- overview
 
 
@@ -46,17 +51,17 @@ def load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall customers, churned customers and churn rate."""
-    return marts.churn_overview(segment_facts(spark, tables_dir))
+    return marts.churn_overview(facts_by(spark, tables_dir))
 
 
 def mrr_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current MRR, MRR lost to churn and the lost share."""
-    return marts.mrr_split(segment_facts(spark, tables_dir))
+    return marts.mrr_split(facts_by(spark, tables_dir))
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exported headline KPI row."""
-    return marts.overview_kpis(segment_facts(spark, tables_dir))
+    return marts.overview_kpis(facts_by(spark, tables_dir))
 
 
 # ------------------------------------------------------------------- tenure
@@ -64,12 +69,12 @@ def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tenure_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn by tenure bucket (0-3, 4-12, 13-24, 25+ months)."""
-    return marts.tenure_curve(segment_facts(spark, tables_dir))
+    return marts.tenure_curve(facts_by(spark, tables_dir, "tenure_bucket"))
 
 
 def tenure_curve_custom_edges(spark: SparkSession, tables_dir: str, edges=CUSTOM_TENURE_EDGES) -> DataFrame:
     """Churn by tenure bucket cut at caller-chosen edges."""
-    return marts.tenure_curve(segment_facts(spark, tables_dir, edges))
+    return marts.tenure_curve(facts_by(spark, tables_dir, "tenure_bucket", edges=edges))
 
 
 def tenure_bucket_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,15 +86,15 @@ def tenure_bucket_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.churn_by_dimension(segment_facts(spark, tables_dir), "contract")
+    return marts.churn_by_dimension(facts_by(spark, tables_dir, "contract"), "contract")
 
 
 def churn_by_internet_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.churn_by_dimension(segment_facts(spark, tables_dir), "internet_service")
+    return marts.churn_by_dimension(facts_by(spark, tables_dir, "internet_service"), "internet_service")
 
 
 def churn_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.churn_by_dimension(segment_facts(spark, tables_dir), "payment_method")
+    return marts.churn_by_dimension(facts_by(spark, tables_dir, "payment_method"), "payment_method")
 
 
 def churn_by_paperless_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,14 +181,14 @@ def segment_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def electronic_check_within_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.electronic_check_within_contract(segment_facts(spark, tables_dir))
+    return marts.electronic_check_within_contract(facts_by(spark, tables_dir, "contract", "payment_method"))
 
 
 # --------------------------------------------------------------------- LTV
 
 
 def realized_ltv_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.realized_ltv_by_contract(segment_facts(spark, tables_dir))
+    return marts.realized_ltv_by_contract(facts_by(spark, tables_dir, "contract"))
 
 
 def realized_ltv_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,11 +220,11 @@ def significance_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chi2_one_vs_rest_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     levels = read_table(spark, tables_dir, LEVELS_TABLE)
-    return significance.chi2_all_levels(segment_facts(spark, tables_dir), levels)
+    return significance.chi2_all_levels(facts_by(spark, tables_dir, *SEGMENT_DIMS), levels)
 
 
 def segment_chi2_vs_rest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return significance.segment_chi2_vs_rest(segment_facts(spark, tables_dir))
+    return significance.segment_chi2_vs_rest(facts_by(spark, tables_dir, *SEGMENT_DIMS))
 
 
 # ---------------------------------------------------------------- campaign

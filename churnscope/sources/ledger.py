@@ -61,14 +61,27 @@ class BatchTable:
         return self.ledger().groupBy("batch_id").agg(F.min("run").alias("run"), F.min_by("rows", "run").alias("rows"))
 
     def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows whose batch is not committed yet."""
-        return rows.join(self.committed().select("batch_id"), "batch_id", "left_anti")
+        """The rows whose batch is not committed yet.
+
+        Their batch ids are found first, from that column alone, and become a
+        filter that reaches the scan: loaded batches are not read again.
+        """
+        offered, committed = rows.select("batch_id").distinct(), self.committed()
+        same = offered["batch_id"].eqNullSafe(committed["batch_id"])
+        ids = [r["batch_id"] for r in offered.join(committed, same, "left_anti").collect()]
+        wanted = F.col("batch_id").isin([b for b in ids if b is not None])
+        return rows.filter(wanted | F.col("batch_id").isNull() if None in ids else wanted)
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` (any batches) and commit them; returns the new ledger rows."""
+        """Write ``rows`` (any batches) and commit them; returns the new ledger rows.
+
+        Rows of a batch are brought together first, so a batch gets few files;
+        Spark splits a large one over several tasks.
+        """
         run = uuid.uuid4().hex
         run_path = f"{self.data_path}/run={run}"
-        rows.select(*self.schema.fieldNames()).write.partitionBy("batch_id").parquet(run_path)
+        grouped = rows.select(*self.schema.fieldNames()).hint("rebalance", "batch_id")
+        grouped.write.partitionBy("batch_id").parquet(run_path)
         written = (
             self.spark.read.schema(self.schema)
             .option("basePath", run_path)
@@ -91,9 +104,9 @@ class BatchTable:
         if not path_exists(self.spark, self.data_path):
             return self.spark.createDataFrame([], self.schema)
         data = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(self.data_path)
-        return data.join(self.committed().select("batch_id", "run"), ["batch_id", "run"], "left_semi").select(
-            *self.schema.fieldNames()
-        )
+        committed = self.committed()
+        same = data["batch_id"].eqNullSafe(committed["batch_id"]) & (data["run"] == committed["run"])
+        return data.join(committed, same, "left_semi").select(*self.schema.fieldNames())
 
 
 class SnapshotTable:

@@ -73,27 +73,6 @@ MONEY_TYPE = T.DecimalType(12, 2)
 # Clean base-row columns, in order, as every analysis reads them.
 CLEAN_COLUMNS: list[str] = [*RAW_TO_CLEAN.values(), "batch_id", "loaded_at"]
 
-# Categorical clean columns (stored text, never trimmed or case-folded).
-CATEGORICAL_COLUMNS: list[str] = [
-    "gender",
-    "senior_citizen",
-    "has_partner",
-    "has_dependents",
-    "phone_service",
-    "multiple_lines",
-    "internet_service",
-    "online_security",
-    "online_backup",
-    "device_protection",
-    "tech_support",
-    "streaming_tv",
-    "streaming_movies",
-    "contract",
-    "paperless_billing",
-    "payment_method",
-    "churn",
-]
-
 # The combined segment every segment report groups by.
 SEGMENT_DIMS: tuple[str, str, str] = ("contract", "internet_service", "payment_method")
 

@@ -1,4 +1,4 @@
-"""Table locations, the and the job workspace.
+"""Table locations and the job workspace.
 
 Input tables live in one folder as ``<folder>/<name>.parquet``. Jobs that
 must persist something (clean tables, ledgers, stream checkpoints) write

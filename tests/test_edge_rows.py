@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts, quality, scenario, significance
-from churnscope.sources.subscribers import clean
+from churnscope.plans import quality_jobs
+from churnscope.sources.subscribers import CLEAN_COLUMNS, clean
 from rows import extract_rows, segment_rows
 
 
@@ -239,3 +242,24 @@ def test_protection_addons_count_only_exact_yes_among_internet_customers(spark):
     ]
     got = [tuple(r) for r in marts.churn_by_protection_addons(clean(extract_rows(spark, *rows))).collect()]
     assert got == [(0, 1, 0, 0.0), (1, 1, 0, 0.0), (2, 1, 1, 100.0)]
+
+
+def test_quarantine_splits_every_row(spark):
+    rows = clean(extract_rows(spark, {}, {}, {"Churn": "yes", "tenure": -1}))
+    levels = spark.createDataFrame(
+        [("contract", "Month-to-month"), ("internet_service", "Fiber optic"), ("payment_method", "Electronic check")],
+        "column_name string, level string",
+    )
+    for given, expected in ((rows, (2, 1)), (rows.limit(0), (0, 0))):
+        out = tempfile.mkdtemp(prefix="quarantine-test-")
+        counts = quality_jobs.split_accepted_and_quarantined(spark, given, levels, out)
+        assert (counts["accepted"], counts["quarantined"]) == expected
+        assert spark.read.parquet(f"{out}/accepted").columns == CLEAN_COLUMNS
+        reasons = [r["reasons"] for r in spark.read.parquet(f"{out}/quarantined").collect()]
+        assert reasons == [["bad_churn", "bad_tenure"]] * expected[1]
+
+
+def test_records_that_differ_in_where_a_null_stands_are_distinct(spark):
+    rows = [{"Partner": None, "Dependents": "No"}, {"Partner": "No", "Dependents": None}, {"Partner": "No", "Dependents": None}]
+    found = quality.duplicate_customer_ids(clean(extract_rows(spark, *rows))).collect()
+    assert [(r["rows"], r["distinct_records"]) for r in found] == [(3, 2)]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from churnscope.plans import quality_jobs, reports, state_jobs
 from conftest import tables_dir
 
@@ -50,12 +52,29 @@ def test_overview_plan_is_one_pruned_scan(spark):
     assert "customerID" not in read_schema(extract_scans[0])
 
 
+@pytest.mark.parametrize(
+    ("report", "columns"),
+    [
+        (reports.churn_overview, {"Churn"}),
+        (reports.mrr_split, {"Churn", "MonthlyCharges"}),
+        (reports.tenure_curve, {"Churn", "tenure"}),
+        (reports.churn_by_contract, {"Churn", "Contract"}),
+        (reports.realized_ltv_by_contract, {"Churn", "Contract", "MonthlyCharges", "tenure"}),
+        (reports.electronic_check_within_contract, {"Churn", "Contract", "PaymentMethod"}),
+        (reports.chi2_one_vs_rest_all_levels, {"Churn", "Contract", "InternetService", "PaymentMethod"}),
+        (reports.segment_chi2_vs_rest, {"Churn", "Contract", "InternetService", "PaymentMethod"}),
+    ],
+)
+def test_reports_scan_once_and_read_what_they_show(spark, report, columns):
+    read = [read_schema(s) for s in scans(plan_of(report(spark, FOLDER))) if "subscriber_extract" in s]
+    assert read == [columns]
+
+
 def test_scenario_pairing_plans_no_product(spark):
     plan = plan_of(reports.retention_roi_all_segments(spark, FOLDER))
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
-
 def test_quality_report_has_no_products(spark):
     plan = plan_of(quality_jobs.quality_report(spark, FOLDER))
     assert "Join" not in plan and "CartesianProduct" not in plan

@@ -12,12 +12,13 @@ from churnscope.operators import marts
 from churnscope.operators.current_state import STATE_COLUMNS, latest_per_customer
 from churnscope.operators.facts import segment_facts
 from churnscope.plans import state_jobs
-from churnscope.sources.ledger import BatchTable
+from churnscope.sources.ledger import BatchTable, SnapshotTable
 from churnscope.sources.subscribers import CLEAN_COLUMNS, clean
 from churnscope.sources.tables import read_subscriber_extract
 from compare import assert_rows_equal
 from conftest import tables_dir
 from rows import extract_rows
+from test_plans import plan_of
 
 FOLDER = tables_dir("odd")
 
@@ -85,6 +86,25 @@ def test_batch_load_resumes_without_loss_or_duplicates(spark):
     assert_rows_equal(rows_of(got), rows_of(expected), ordered=False)
 
 
+def test_loaded_batches_are_filtered_in_the_scan(spark):
+    raw = read_subscriber_extract(spark, FOLDER)
+    ids = batch_ids(raw)
+    root = scratch()
+    state_jobs.load_new_batches(spark, raw, root, batch_ids=ids[1:])
+    pending = BatchTable(spark, root, state_jobs.clean_table_schema(spark)).pending(raw)
+    assert f"EqualTo(batch_id,{ids[0]})" in plan_of(pending)
+    assert batch_ids(pending) == ids[:1]
+
+
+def test_rows_without_a_batch_load_once(spark):
+    raw = extract_rows(spark, {"batch_id": None}, {"batch_id": 7})
+    root = scratch()
+    for _ in range(2):
+        loaded = state_jobs.load_new_batches(spark, raw, root)
+        assert rows_of(loaded) == [(None, 1), (7, 1)]
+        assert state_jobs.read_loaded_rows(spark, root).count() == 2
+
+
 def test_mart_refresh_batch_by_batch_equals_full_mart(spark):
     raw = read_subscriber_extract(spark, FOLDER)
     ids = batch_ids(raw)
@@ -96,5 +116,9 @@ def test_mart_refresh_batch_by_batch_equals_full_mart(spark):
     assert_rows_equal(rows_of(mart), rows_of(expected), ordered=True)
 
 
-def test_state_columns():
-    assert STATE_COLUMNS[0] == "customer_id" and "extracted_at" in STATE_COLUMNS
+def test_stored_state_keeps_all_clean_columns(spark):
+    root = scratch()
+    state_jobs.upsert_current_state(spark, clean(extract_rows(spark, {"gender": "Female"})), root)
+    stored = SnapshotTable(spark, root).read()
+    assert set(stored.columns) == {*CLEAN_COLUMNS, "extracted_at"} and stored.first()["gender"] == "Female"
+    assert state_jobs.read_current_state(spark, root).columns == STATE_COLUMNS
