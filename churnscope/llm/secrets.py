@@ -2,9 +2,9 @@
 
 Three patterns are searched in the text itself and in every layer that can be
 unwrapped from it: URL and Unicode escapes, base64 runs, and compressed data
-inside them. Layers wait in a worklist until nothing new appears; a layer seen
-before is not searched again. What a layer shows is reported at the place in
-the original text that holds it.
+inside them. Layers wait in a worklist until nothing new appears. What a layer
+shows is reported at every place in the original text that holds it; a base64
+run that a text repeats is unwrapped once for all its places.
 """
 
 from __future__ import annotations
@@ -53,6 +53,10 @@ def find(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
 
 
+def _as_is(start: int, end: int) -> Span:
+    return start, end
+
+
 def _unescaped(text: str, escapes: re.Pattern, decode: Callable[[str], str], locate: Locate) -> tuple[str, Locate]:
     """``text`` with its escapes resolved, and how to find its places in the original."""
     parts, starts, pieces, at, size = [], [], [], 0, 0  # pieces: start and end in text, kept as it was
@@ -111,43 +115,64 @@ def _decompressed(data: bytes) -> bytes | None:
     return (opened or data) if len(opened) < LARGEST_LAYER else None
 
 
+def _text_layers(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
+    """``text`` with its URL or its Unicode escapes resolved, if it has any."""
+    if "%" in text and URL_ESCAPES.search(text):
+        yield _unescaped(text, URL_ESCAPES, _from_url, locate)
+    if "\\u" in text and UNICODE_ESCAPES.search(text):
+        yield _unescaped(text, UNICODE_ESCAPES, _from_unicode, locate)
+
+
+def _below(run: str) -> tuple[set[int], int]:
+    """Kinds of credentials in all layers below a base64 run, and the number of layers too large to open."""
+    kinds: set[int] = set()
+    unopened = 0
+    worklist: list[str | bytes] = [_from_base64(run)]
+    seen: set[tuple[type, int]] = set()  # text and its bytes have the same hash
+    while worklist:
+        layer = worklist.pop()
+        if (key := (type(layer), hash(layer))) in seen:
+            continue
+        seen.add(key)
+        if isinstance(layer, str):
+            kinds.update(kind for _, kind, _ in find(layer))
+            worklist += [inner for inner, _ in _text_layers(layer, _as_is)]
+            worklist += [_from_base64(m.group()) for m in BASE64.finditer(layer)]
+        elif (opened := _decompressed(layer)) is None:
+            unopened += 1
+        elif opened is not layer:
+            worklist.append(opened)
+        else:
+            try:
+                worklist.append(layer.decode("utf-8"))
+            except UnicodeDecodeError:
+                pass
+    return kinds, unopened
+
+
 def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
     """Credentials in all layers below ``text``, and the number of layers too large to open."""
     found: set[tuple[int, int, int]] = set()
-    unopened = 0
-    worklist: list[tuple[str | bytes, Locate]] = [(text, lambda start, end: (start, end))]
-    seen = {(str, hash(text))}  # text and its bytes have the same hash
+    places: dict[str, set[Span]] = {}  # of each base64 run
+    worklist: list[tuple[str, Locate]] = [(text, _as_is)]
+    seen = {hash(text)}
     while worklist:
         layer, locate = worklist.pop()
-        below: list[tuple[str | bytes, Locate]] = []
-        if isinstance(layer, bytes):
-            opened = _decompressed(layer)
-            if opened is None:
-                unopened += 1
-            elif opened is not layer:
-                below.append((opened, locate))
-            else:
-                try:
-                    below.append((layer.decode("utf-8"), locate))
-                except UnicodeDecodeError:
-                    pass
-        else:
-            if layer is not text:
-                for start, kind, end in find(layer):
-                    start, end = locate(start, end)
-                    found.add((start, kind, end))
-            if "%" in layer and URL_ESCAPES.search(layer):
-                below.append(_unescaped(layer, URL_ESCAPES, _from_url, locate))
-            if "\\u" in layer and UNICODE_ESCAPES.search(layer):
-                below.append(_unescaped(layer, UNICODE_ESCAPES, _from_unicode, locate))
-            for m in BASE64.finditer(layer):
-                if data := _from_base64(m.group()):
-                    whole = locate(*m.span())
-                    below.append((data, lambda start, end, whole=whole: whole))
-        for item in below:
-            if (key := (type(item[0]), hash(item[0]))) not in seen:
+        if layer is not text:
+            for start, kind, end in find(layer):
+                start, end = locate(start, end)
+                found.add((start, kind, end))
+        for m in BASE64.finditer(layer):
+            places.setdefault(m.group(), set()).add(locate(*m.span()))
+        for inner in _text_layers(layer, locate):
+            if (key := hash(inner[0])) not in seen:
                 seen.add(key)
-                worklist.append(item)
+                worklist.append(inner)
+    unopened = 0
+    for run, spans in places.items():
+        kinds, closed = _below(run)
+        found.update((start, kind, end) for start, end in spans for kind in kinds)
+        unopened += closed * len(spans)
     return found, unopened
 
 

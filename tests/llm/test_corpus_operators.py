@@ -101,6 +101,16 @@ def test_secrets_are_found_below_encodings(spark):
     assert all(got[i].spans == "" for i in range(3, 8))
 
 
+def test_secrets_are_reported_at_every_place_that_holds_them():
+    secret = b"token=abcdef123456"
+    run, packed = base64.b64encode(secret).decode(), base64.b64encode(gzip.compress(secret)).decode()
+    text = f"{run} and {packed} and {run}"
+    second = len(run) + 5
+    third = second + len(packed) + 5
+    places = {(0, 0, len(run)), (second, 0, second + len(packed)), (third, 0, len(text))}
+    assert secrets.scan(text) == (places, 0)
+
+
 def repeated_words(text: str) -> int:
     w = (text or "").split()
     windows = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
