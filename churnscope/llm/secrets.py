@@ -1,8 +1,8 @@
 """Credentials in texts, also below layers of encoding.
 
 Three patterns are searched in the text itself and in every layer that can be
-unwrapped from it: URL and Unicode escapes, base64 runs, and compressed data
-inside them. Layers wait in a worklist until nothing new appears. What a layer
+unwrapped from it: URL and Unicode escapes, base64 runs (also wrapped ones), and
+compressed data inside them. Layers wait in a worklist until nothing new appears. What a layer
 shows is reported at every place in the original text that holds it; a base64
 run that a text repeats is unwrapped once for all its places.
 """
@@ -38,7 +38,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
+SHORTEST_RUN = 16
+# Columns at which encoders wrap; lines of another equal length may also be separate values.
+WRAPPED_AT = (60, 64, 72, 76)
 # Compressed data may claim any size: larger layers are counted as unopened, not searched.
 LARGEST_LAYER = 64 * 2**20
 
@@ -92,8 +96,36 @@ def _from_unicode(run: str) -> str:
     return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
 
 
+def _runs(text: str) -> Iterator[tuple[int, int, list[Span]]]:
+    """(start, end, lines) of each base64 run in ``text``.
+
+    A run goes on over line breaks as long as its lines are full; the last may
+    be shorter. ``lines`` are those that may also stand for themselves; they
+    come as runs of their own, too.
+    """
+    for m in BASE64.finditer(text):
+        if "\n" not in m.group():
+            yield *m.span(), []
+            continue
+        lines = [line.span() for line in BASE64_LINE.finditer(text, *m.span())]
+        sizes = [end - start for start, end in lines]
+        first = 0
+        while first < len(lines):
+            width, after = sizes[first], first + 1
+            if width >= SHORTEST_RUN:
+                while after < len(lines) and sizes[after] == width:
+                    after += 1
+                # One digit more than full groups of four can't end a run.
+                if after < len(lines) and sizes[after] < width and (width * (after - first) + sizes[after]) % 4 != 1:
+                    after += 1
+                alone = [] if after == first + 1 or width in WRAPPED_AT else lines[first:after]
+                yield lines[first][0], lines[after - 1][1], alone
+                yield from ((start, end, []) for start, end in alone if end - start >= SHORTEST_RUN)
+            first = after
+
+
 def _from_base64(run: str) -> bytes:
-    digits = run.rstrip("=").replace("-", "+").replace("_", "/")
+    digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(digits + "=" * (-len(digits) % 4))
     except binascii.Error:
@@ -137,23 +169,20 @@ def _below(run: str) -> tuple[set[int], int]:
         if isinstance(layer, str):
             kinds.update(kind for _, kind, _ in find(layer))
             worklist += [inner for inner, _ in _text_layers(layer, _as_is)]
-            worklist += [_from_base64(m.group()) for m in BASE64.finditer(layer)]
+            worklist += [_from_base64(layer[start:end]) for start, end, _ in _runs(layer)]
         elif (opened := _decompressed(layer)) is None:
             unopened += 1
         elif opened is not layer:
             worklist.append(opened)
         else:
-            try:
-                worklist.append(layer.decode("utf-8"))
-            except UnicodeDecodeError:
-                pass
+            worklist.append(layer.decode("utf-8", "replace"))
     return kinds, unopened
 
 
 def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
     """Credentials in all layers below ``text``, and the number of layers too large to open."""
     found: set[tuple[int, int, int]] = set()
-    places: dict[str, set[Span]] = {}  # of each base64 run
+    runs: set[tuple[str, Span, tuple[str, ...]]] = set()  # base64 with its place and lines
     worklist: list[tuple[str, Locate]] = [(text, _as_is)]
     seen = {hash(text)}
     while worklist:
@@ -162,18 +191,17 @@ def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
             for start, kind, end in find(layer):
                 start, end = locate(start, end)
                 found.add((start, kind, end))
-        for m in BASE64.finditer(layer):
-            places.setdefault(m.group(), set()).add(locate(*m.span()))
+        for start, end, lines in _runs(layer):
+            runs.add((layer[start:end], locate(start, end), tuple(layer[i:j] for i, j in lines)))
         for inner in _text_layers(layer, locate):
             if (key := hash(inner[0])) not in seen:
                 seen.add(key)
                 worklist.append(inner)
-    unopened = 0
-    for run, spans in places.items():
-        kinds, closed = _below(run)
-        found.update((start, kind, end) for start, end in spans for kind in kinds)
-        unopened += closed * len(spans)
-    return found, unopened
+    below = {run: _below(run) for run in {run for run, _, _ in runs}}
+    for run, (start, end), lines in runs:
+        kinds = below[run][0].difference(*(below[line][0] for line in lines if line in below))
+        found.update((start, kind, end) for kind in kinds)
+    return found, sum(below[run][1] for run, _, lines in runs if not lines)
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:

@@ -111,6 +111,18 @@ def test_secrets_are_reported_at_every_place_that_holds_them():
     assert secrets.scan(text) == (places, 0)
 
 
+def test_secrets_are_found_in_wrapped_base64():
+    rng = random.Random(7)
+    key = "AKIA" + "ABCDEFGH12345678"
+    packed = base64.encodebytes(gzip.compress(f"{words(rng, 300)} {key} end".encode())).decode().strip()
+    across = base64.encodebytes(b"." * 50 + key.encode() + b"." * 9).decode().strip()
+    assert packed.count("\n") > 5 and across.count("\n") == 1
+    for run in (packed, across, packed.replace("\n", "\r\n  ")):
+        assert secrets.scan(f"see {run} there")[0] == {(4, 1, 4 + len(run))}
+    values = [base64.b64encode(f"token=abcdef12345{i}".encode()).decode() for i in range(3)]
+    assert secrets.scan("\n".join(values))[0] == {(25 * i, 0, 25 * i + 24) for i in range(3)}
+
+
 def repeated_words(text: str) -> int:
     w = (text or "").split()
     windows = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
