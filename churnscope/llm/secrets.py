@@ -12,11 +12,13 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import hashlib
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -43,8 +45,13 @@ BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 SHORTEST_RUN = 16
 # Columns at which encoders wrap; lines of another equal length may also be separate values.
 WRAPPED_AT = (60, 64, 72, 76)
-# Compressed data may claim any size: larger layers are counted as unopened, not searched.
-LARGEST_LAYER = 64 * 2**20
+
+# Compressed data may open to any size: it is read, opened and searched in parts (bytes).
+READ, PART = 2**14, 2**20
+# The last place where text can be cut: no credential, escape or base64 run goes on over it.
+LAST_BREAK = re.compile(r"""(?s).*(?:[^A-Za-z0-9+/_.=\-"':%\\\s]|[G-Zg-z]\x20(?=[A-Za-z]))""")
+IN_RUN = re.compile(r"[A-Za-z0-9+/_\-\r\n\x20\t]*")
+OVERLAP = 2**16  # characters that are searched again where text without such a place is cut
 
 
 def find(text: str) -> Iterator[tuple[int, int, int]]:
@@ -124,6 +131,9 @@ def _runs(text: str) -> Iterator[tuple[int, int, list[Span]]]:
             first = after
 
 
+ESCAPES = (("%", URL_ESCAPES, _from_url), ("\\u", UNICODE_ESCAPES, _from_unicode))
+
+
 def _from_base64(run: str) -> bytes:
     digits = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
@@ -132,55 +142,141 @@ def _from_base64(run: str) -> bytes:
         return b""
 
 
-def _decompressed(data: bytes) -> bytes | None:
-    """What gzip, zlib or bzip2 ``data`` holds; None if too large to open; ``data`` itself if neither."""
+def _opener(data: bytes):
+    """What decompresses ``data`` that begins like gzip, zlib or bzip2; else None."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0):
-        opener = zlib.decompressobj(wbits=47)  # gzip and zlib headers
-    elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    else:
-        return data
-    try:
-        opened = opener.decompress(data, LARGEST_LAYER)
-    except (zlib.error, OSError, EOFError):
-        return data
-    return (opened or data) if len(opened) < LARGEST_LAYER else None
-
-
-def _text_layers(text: str, locate: Locate) -> Iterator[tuple[str, Locate]]:
-    """``text`` with its URL or its Unicode escapes resolved, if it has any."""
-    if "%" in text and URL_ESCAPES.search(text):
-        yield _unescaped(text, URL_ESCAPES, _from_url, locate)
-    if "\\u" in text and UNICODE_ESCAPES.search(text):
-        yield _unescaped(text, UNICODE_ESCAPES, _from_unicode, locate)
-
-
-def _below(run: str) -> tuple[set[int], int]:
-    """Kinds of credentials in all layers below a base64 run, and the number of layers too large to open."""
-    kinds: set[int] = set()
-    unopened = 0
-    worklist: list[str | bytes] = [_from_base64(run)]
-    seen: set[tuple[type, int]] = set()  # text and its bytes have the same hash
-    while worklist:
-        layer = worklist.pop()
-        if (key := (type(layer), hash(layer))) in seen:
-            continue
-        seen.add(key)
-        if isinstance(layer, str):
-            kinds.update(kind for _, kind, _ in find(layer))
-            worklist += [inner for inner, _ in _text_layers(layer, _as_is)]
-            worklist += [_from_base64(layer[start:end]) for start, end, _ in _runs(layer)]
-        elif (opened := _decompressed(layer)) is None:
-            unopened += 1
-        elif opened is not layer:
-            worklist.append(opened)
-        else:
-            worklist.append(layer.decode("utf-8", "replace"))
-    return kinds, unopened
+        return zlib.decompressobj(wbits=47)  # gzip and zlib headers
+    return bz2.BZ2Decompressor() if data[:3] == b"BZh" else None
+
+
+def _decompressed(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """What all joined members in ``blocks`` hold; data that can't be opened stays as it is."""
+    opener, rest = None, b""
+    reads = (block[at : at + READ] for block in blocks for at in range(0, len(block), READ))
+    for data in reads:
+        data, more = rest + data, False
+        rest = b""
+        while data or more:
+            if opener is None and len(data) < 3:  # a header may go on in the next block
+                rest = data
+                break
+            opener = opener or _opener(data)
+            try:
+                opened = opener.decompress(data, PART) if opener else None
+            except (zlib.error, OSError, EOFError):
+                opened = None
+            if opened is None:
+                yield data
+                yield from reads
+                return
+            yield opened
+            if opener.eof:
+                data, opener, more = opener.unused_data, None, False
+            else:
+                data, more = getattr(opener, "unconsumed_tail", b""), len(opened) == PART
+    yield rest
+
+
+def _in_parts(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """The same bytes in blocks of at least ``PART``, but for the last."""
+    held, size = [], 0
+    for block in blocks:
+        held.append(block)
+        size += len(block)
+        if size >= PART:
+            yield b"".join(held)
+            held, size = [], 0
+    if size:
+        yield b"".join(held)
+
+
+def _opened(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """What ``blocks`` hold below all layers of compression; data that opens to itself stays as it is."""
+    above: set[int] = set()
+    while True:
+        blocks = _in_parts(blocks)
+        first = list(islice(blocks, 2))
+        blocks = chain(first, blocks) if len(first) > 1 else iter(first)
+        if not first or _opener(first[0]) is None or hash(first[0]) in above:
+            return blocks
+        above.add(hash(first[0]))
+        blocks = _decompressed(blocks)
+
+
+class _Below:
+    """``kinds`` of credentials in all layers below a base64 run.
+
+    ``unopened`` counts cuts through text of more than ``PART`` without a
+    break, where compressed data below further escapes may stay closed.
+    """
+
+    def __init__(self, run: str):
+        self.kinds: set[int] = set()
+        self.unopened = 0
+        seen: set[int] = set()
+        # The topmost layer is searched to its end, with all below it, before the next one goes on.
+        layers: list[str | Iterator] = [self._texts(iter([_from_base64(run)]))]
+        while layers and len(self.kinds) < len(KINDS):
+            layer = layers.pop()
+            if not isinstance(layer, str):
+                if (part := next(layer, None)) is not None:
+                    layers += [layer, part]
+            elif (key := hash(layer)) not in seen:
+                seen.add(key)
+                self._find(layer)
+                for mark, escapes, decode in ESCAPES:
+                    if mark in layer and escapes.search(layer):
+                        layers.append(escapes.sub(lambda m, decode=decode: decode(m.group()), layer))
+                layers += [self._texts(iter([_from_base64(layer[i:j])])) for i, j, _ in _runs(layer)]
+
+    def _find(self, text: str) -> None:
+        self.kinds.update(kind for _, kind, _ in find(text))
+
+    def _texts(self, blocks: Iterator[bytes]) -> Iterator[str | Iterator]:
+        """The text in ``blocks``, in parts; base64 runs that are longer than a part come as layers of their own."""
+        decoder = codecs.getincrementaldecoder("utf-8")("replace")
+        blocks, text = _opened(blocks), ""
+
+        def long_run() -> Iterator[bytes]:
+            nonlocal text
+            digits = before = ""
+            while text:
+                end = IN_RUN.match(text).end()
+                self._find(before + text[:end])
+                digits += "".join(text[:end].split())
+                whole = len(digits) // 4 * 4
+                yield _from_base64(digits[:whole])
+                digits, before = digits[whole:], text[:end][-OVERLAP:]
+                text = text[end:] or decoder.decode(next(blocks, b""))
+                if end == 0 or not IN_RUN.match(text).end():
+                    break
+            text = before + text
+            yield _from_base64(digits)
+
+        for block in blocks:
+            text += decoder.decode(block)
+            if len(block) < PART:  # the last one
+                continue
+            if found := LAST_BREAK.match(text):
+                yield text[: found.end()]
+                text = text[found.end() :]
+            if len(text) > PART:
+                start, end, _ = max(_runs(text), key=lambda run: run[1] - run[0], default=(0, 0, []))
+                if end - start > PART // 2 and IN_RUN.fullmatch(text, end):
+                    yield text[: start + OVERLAP]
+                    text = text[start:]
+                    yield self._texts(run := long_run())
+                    for _ in run:
+                        pass
+                else:
+                    self.unopened += 1
+                    yield text
+                    text = text[-OVERLAP:]
+        yield text + decoder.decode(b"", True)
 
 
 def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
-    """Credentials in all layers below ``text``, and the number of layers too large to open."""
+    """Credentials in all layers below ``text``, and the number of cuts behind which data may stay closed."""
     found: set[tuple[int, int, int]] = set()
     runs: set[tuple[str, Span, tuple[str, ...]]] = set()  # base64 with its place and lines
     worklist: list[tuple[str, Locate]] = [(text, _as_is)]
@@ -193,15 +289,17 @@ def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
                 found.add((start, kind, end))
         for start, end, lines in _runs(layer):
             runs.add((layer[start:end], locate(start, end), tuple(layer[i:j] for i, j in lines)))
-        for inner in _text_layers(layer, locate):
-            if (key := hash(inner[0])) not in seen:
-                seen.add(key)
-                worklist.append(inner)
-    below = {run: _below(run) for run in {run for run, _, _ in runs}}
+        for mark, escapes, decode in ESCAPES:
+            if mark in layer and escapes.search(layer):
+                inner = _unescaped(layer, escapes, decode, locate)
+                if (key := hash(inner[0])) not in seen:
+                    seen.add(key)
+                    worklist.append(inner)
+    below = {run: _Below(run) for run in {run for run, _, _ in runs}}
     for run, (start, end), lines in runs:
-        kinds = below[run][0].difference(*(below[line][0] for line in lines if line in below))
+        kinds = below[run].kinds.difference(*(below[line].kinds for line in lines if line in below))
         found.update((start, kind, end) for kind in kinds)
-    return found, sum(below[run][1] for run, _, lines in runs if not lines)
+    return found, sum(below[run].unopened for run, _, lines in runs if not lines)
 
 
 def _joined(spans: list[tuple[int, int, int]]) -> str:

@@ -6,6 +6,7 @@ All texts, addresses and credentials here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
 import os
 import random
@@ -123,6 +124,25 @@ def test_secrets_are_found_in_wrapped_base64():
     assert secrets.scan("\n".join(values))[0] == {(25 * i, 0, 25 * i + 24) for i in range(3)}
 
 
+def test_secrets_are_found_in_compressed_data_of_any_size():
+    secret = b"token=abcdef123456"
+    rng = random.Random(8)
+    noise = rng.randbytes(2_000_000)
+    members = gzip.compress(b"first, ") + gzip.compress(b"second, ") + gzip.compress(secret)
+    inner = base64.encodebytes(gzip.compress(noise + b", " + secret))
+    for data in (
+        gzip.compress(b"\0" * 70_000_000 + secret),
+        bz2.compress(b"some words, " * 200_000 + secret + b", more" * 200_000),
+        gzip.compress(b"x" * (2**20 - 9) + b" " + secret),
+        members,
+        gzip.compress(gzip.compress(members)),
+        gzip.compress(b'{"file": "' + inner + b'"}'),
+        gzip.compress(b'{"file": "' + inner.replace(b"\n", b"") + b'"}'),
+    ):
+        run = base64.b64encode(data).decode()
+        assert secrets.scan(run) == ({(0, 0, len(run))}, 0)
+
+
 def repeated_words(text: str) -> int:
     w = (text or "").split()
     windows = [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
