@@ -20,7 +20,6 @@ from churnscope.sources.tables import read_table
 
 DEPTH = 3  # path segments that templates tell apart; deeper ones don't matter
 LEAST_ADDRESSES = 5  # with a segment that keeps its name
-LEAST_PERCENT = 1  # of the addresses at its place in the tree; so at most 100 names stand side by side
 LIKE = 2.0  # standard errors by which the shares of merged branches may differ
 PRIOR = 5.0  # labelled addresses that the level above counts for
 REJECTED = 0.7  # smoothed share of blocked addresses
@@ -65,7 +64,11 @@ def _labels() -> list[Column]:
 
 
 def _branches(rows: DataFrame) -> DataFrame:
-    """(``host``, ``template``, ``segment``, ``branch``): segments that keep their names, like ones merged."""
+    """(``host``, ``template``, ``segment``, ``branch``): segments that keep their names, like ones merged.
+
+    A branch is named by its segment; one of several by the first and their
+    number, as in ``de#3`` (no path holds a ``#``).
+    """
     found = stored(
         rows.where("segment is not null")
         .groupBy("host", "template", "segment")
@@ -73,23 +76,27 @@ def _branches(rows: DataFrame) -> DataFrame:
         .where(F.col("rows") >= LEAST_ADDRESSES),
         "url-segments",
     )
-    places = rows.groupBy("host", "template").agg(F.count("*").alias("all"))
-    frequent = found.join(places, ["host", "template"]).where(100 * F.col("rows") >= LEAST_PERCENT * F.col("all"))
+    # Siblings with equal counts always merge, so only distinct counts are put in order, however many names there are.
+    counts = ["host", "template", "labelled", "blocked"]
+    alike = found.groupBy(*counts).agg(F.min("segment").alias("first"), F.count("*").alias("names"))
     share = (F.col("blocked") + 1) / (F.col("labelled") + 2)
-    siblings = Window.partitionBy("host", "template").orderBy(F.col("labelled") > 0, "share", "segment")
+    siblings = Window.partitionBy("host", "template").orderBy(F.col("labelled") > 0, "share", "labelled")
     error = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("labelled") + 2))
     apart = F.col("share") - F.lag("share").over(siblings) > LIKE * (F.col("error") + F.lag("error").over(siblings))
     # Branches without labels merge among themselves only.
     new = apart | ((F.col("labelled") > 0) != (F.lag("labelled").over(siblings) > 0))
     numbered = (
-        frequent.withColumn("share", share)
+        alike.withColumn("share", share)
         .withColumn("error", error)
         .withColumn("new", F.coalesce(new, F.lit(False)).cast("int"))
         .withColumn("group", F.sum("new").over(siblings))
     )
     together = Window.partitionBy("host", "template", "group")
-    branch = F.array_join(F.sort_array(F.collect_list("segment").over(together)), "|")
-    return numbered.select("host", "template", "segment", branch.alias("branch"))
+    first, names = F.min("first").over(together), F.sum("names").over(together)
+    branch = F.when(names == 1, first).otherwise(F.concat_ws("#", first, names.cast("string")))
+    return found.join(numbered.select(*counts, branch.alias("branch")), counts).select(
+        "host", "template", "segment", "branch"
+    )
 
 
 def with_template(rows: DataFrame) -> DataFrame:

@@ -271,3 +271,15 @@ def test_address_rules_and_templates(spark):
     unlabelled = [got[7 + i] for i in range(0, 400, 9)]
     assert {r.template for r in unlabelled} == {"/en/*"} and {r.verdict for r in unlabelled} == {"block"}
     assert url_rules.judged_addresses(pages.limit(0)).collect() == []
+
+
+def test_small_sections_of_a_large_host_keep_their_names(spark):
+    paths = [f"fr/{i}" for i in range(2400)] + [f"de/{i}" for i in range(20)]
+    undecided = [f"section{i % 100}/{i}" for i in range(1580)]
+    given = [(i, f"http://large.com/{path}") for i, path in enumerate(paths + undecided)]
+    got = url_rules.judged_addresses(spark.createDataFrame(given, "page_id long, url string")).collect()
+    assert Counter((r.template, r.verdict) for r in got) == {
+        ("/fr/*", "allow"): 2400,
+        ("/de/*", "block"): 20,
+        ("/section0#100/*", "allow"): 1580,
+    }
