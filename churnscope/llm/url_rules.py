@@ -10,6 +10,7 @@ blocked. Few labels count less, and the host's other labels fill in.
 from __future__ import annotations
 
 import string
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from churnscope.llm.storage import stored
 from churnscope.sources.tables import read_table
 
-DEPTH = 3  # path segments that templates tell apart; deeper ones don't matter
 LEAST_ADDRESSES = 5  # with a segment that keeps its name
 LIKE = 2.0  # standard errors by which the shares of merged branches may differ
 PRIOR = 5.0  # labelled addresses that the level above counts for
@@ -103,13 +103,17 @@ def with_template(rows: DataFrame) -> DataFrame:
     """Add ``template`` to rows with ``host``, ``path`` and ``blocked`` (boolean, null without a label)."""
     own = rows.columns
     rows = rows.withColumn("template", F.lit("")).withColumn("_segments", F.array_remove(F.split("path", "/"), ""))
-    for level in range(DEPTH):
+    for level in count():
         rows = stored(rows.withColumn("segment", F.get("_segments", F.lit(level))), "url-tree")
+        places = rows.where("segment is not null").groupBy("host", "template").agg(F.count("*").alias("rows"))
+        if places.where(F.col("rows") >= LEAST_ADDRESSES).isEmpty():
+            break  # no segment from here on can keep its name
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
         rows = rows.join(_branches(rows), ["host", "template", "segment"], "left").select(
             *own, "_segments", F.concat("template", step).alias("template")
         )
-    return rows.drop("_segments")
+    unnamed = F.repeat(F.lit("/*"), F.greatest(F.size("_segments") - level, F.lit(0)))
+    return rows.select(*own, F.concat("template", unnamed).alias("template"))
 
 
 def with_blocked_share(rows: DataFrame) -> DataFrame:

@@ -283,3 +283,15 @@ def test_small_sections_of_a_large_host_keep_their_names(spark):
         ("/de/*", "block"): 20,
         ("/section0#100/*", "allow"): 1580,
     }
+
+
+def test_templates_tell_deep_branches_apart(spark):
+    rules = (url_rules.Rule("block", "com", "/a/b/c/d/bad/1"), url_rules.Rule("allow", "com", "/a/b/c/d/good/1"))
+    paths = [f"{name}/{k}-{i}" for name, n in (("bad", 50), ("good", 500)) for k in (1, 2) for i in range(n)]
+    given = [(i, f"http://deep.com/a/b/c/d/{path}") for i, path in enumerate(paths)]
+    pages = spark.createDataFrame(given, "page_id long, url string")
+    got = url_rules.judged_addresses(pages, rules).collect()
+    assert Counter((r.template, r.verdict) for r in got) == {
+        ("/a/b/c/d/bad/*", "block"): 100,
+        ("/a/b/c/d/good/*", "allow"): 1000,
+    }
