@@ -17,8 +17,8 @@ from itertools import chain
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
-from tokenizers import Tokenizer, models, normalizers
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
+from tokenizers import Tokenizer, models
 
 from churnscope.sources.tables import read_table
 
@@ -62,8 +62,8 @@ class PieceEncoder:
         else:
             raise ValueError(f"model type {kind} is neither unigram nor BPE")
         self.tokenizer, self.rules = Tokenizer(core), proto.normalizer_spec
-        charsmap = self.rules.precompiled_charsmap
-        self.characters = normalizers.Precompiled(charsmap) if charsmap else None
+        # The tokenizers library applies character maps differently, such as to letters with two marks.
+        self.characters = SentencePieceNormalizer(model_proto=model) if self.rules.precompiled_charsmap else None
         crossing = any(SPACE in p.piece.lstrip(SPACE) for p in pieces)
         self.words = re.compile(r"(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
         self.known: dict[str, list[int]] = {}
@@ -78,7 +78,7 @@ class PieceEncoder:
 
     def normalise(self, text: str) -> str:
         if self.characters:
-            text = self.characters.normalize_str(text)
+            return self.characters.Normalize(text)
         if self.rules.remove_extra_whitespaces:
             text = re.sub(" {2,}", " ", text.strip(" "))
         if text and self.rules.add_dummy_prefix:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import io
 import os
 import random
 import urllib.parse
@@ -77,6 +78,22 @@ def test_sentencepiece_ids_equal_the_library_and_decode(spark):
     assert {r.doc_id: r.decoded for r in decoded} == {1: "Some text.", 2: ""}
 
 
+def test_sentencepiece_character_maps_equal_the_library():
+    from sentencepiece import SentencePieceProcessor, SentencePieceTrainer
+
+    rng = random.Random(9)
+    given = ["vie\u0302\u0323t nam", "vie\u0323\u0302t", "ﬁne  ①２ ｶﾞ", " a\u3000b\t", "", "e\u0301\u0323 ▁ x"]
+    lines = [words(rng, 20) for _ in range(200)] + ["việt nam viêt viet é ẹ fine 12 ガ"] * 20
+    for kind in ("bpe", "unigram"):
+        model = io.BytesIO()
+        SentencePieceTrainer.train(
+            sentence_iterator=iter(lines), model_writer=model, vocab_size=120, model_type=kind,
+            normalization_rule_name="nmt_nfkc", minloglevel=2,
+        )
+        library = SentencePieceProcessor(model_proto=model.getvalue())
+        assert sentencepiece.PieceEncoder(model.getvalue()).encode(given) == library.encode(given)
+
+
 def test_shards_have_equal_rows_and_the_mixture(spark):
     rows = [(i, f"t{i % 50}", "big" if i % 3 else "small") for i in range(900)] + [(5, "t5", None)] * 7
     got = sharding.assign_shards(texts(spark, rows), "source", ["doc_id", "text"], shards=8, seed=3).collect()
