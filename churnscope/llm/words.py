@@ -36,7 +36,7 @@ def _powers_of(multiplier: int, length: int) -> np.ndarray:
     return _powers[multiplier]
 
 
-def _window_hashes(words: list[bytes], size: int) -> np.ndarray:
+def window_hashes(words: list[bytes], size: int) -> np.ndarray:
     """Hash of every run of ``size`` neighbouring words, from differences of one running sum."""
     data = np.frombuffer(b" ".join(words), dtype=np.uint8)
     spaces = np.flatnonzero(data == 0x20)
@@ -61,7 +61,7 @@ def shingle_hashes(text: str | None, size: int) -> np.ndarray:
         return np.zeros(0, dtype=np.int64)
     size = min(size, len(words))
     blocks = [
-        _window_hashes(words[at : at + WORDS_AT_ONCE + size - 1], size)
+        window_hashes(words[at : at + WORDS_AT_ONCE + size - 1], size)
         for at in range(0, len(words) - size + 1, WORDS_AT_ONCE)
     ]
     hashes = np.sort(np.concatenate(blocks).view(np.int64))
