@@ -1,8 +1,8 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-Counts come from three passes over the texts: words first, then pairs of
-frequent words, then longer phrases where every pair is frequent, as all parts
-of a frequent phrase are frequent too. The counts are then sorted twice, once by
+Counts come from three passes over the texts: words first, then pairs and triples
+of frequent words, then phrases in which all of these are frequent, as every part
+of a frequent phrase is frequent too. The counts are then sorted twice, once by
 the first word, the second and so on, and once from the last word backwards. In
 the first order a phrase follows its beginnings, in the second its endings. So
 one walk along each order gives every phrase the counts of its parts on that
@@ -30,7 +30,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAP = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 GAPS = bytes.maketrans(PIECE_ENDS, GAP * len(PIECE_ENDS))
 BYTES_AT_ONCE = 4_000_000  # of text, which bounds the memory of a task; a longer text is read alone
-# Frequent words and pairs are remembered as so many bits, whatever their number: 16 MB.
+# Frequent words, pairs and triples are remembered as so many bits, whatever their number: 16 MB.
 # When most bits are set, more rare phrases are counted in vain, and results stay the same.
 SIEVE_BITS = 2**27
 
@@ -113,28 +113,31 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFram
     context = texts.sparkSession.sparkContext
     frequent_words = context.broadcast(_sieve(words))
 
-    def count_pairs(lang: str, words: Words) -> dict[str, pa.Array]:
+    def count_short(lang: str, words: Words) -> dict[str, pa.Array]:
         frequent = _passes(frequent_words.value, _keys(lang, words, 1)) & (np.array(words, dtype=object) != GAP)
-        pairs = _keys(lang, words, 2)[frequent[:-1] & frequent[1:]]
-        keys, counts = np.unique(pairs, return_counts=True)
+        pairs = frequent[:-1] & frequent[1:]
+        triples = pairs[:-1] & frequent[2:]
+        found = np.concatenate([_keys(lang, words, 2)[pairs], _keys(lang, words, 3)[triples]])
+        keys, counts = np.unique(found, return_counts=True)
         return {"key": pa.array(keys), "count": pa.array(counts, pa.int64())}
 
-    pairs = _counted(texts, count_pairs, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    frequent_pairs = context.broadcast(_sieve(pairs.where(F.col("count") >= least)))
+    short = _counted(texts, count_short, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    frequent_short = context.broadcast(_sieve(short.where(F.col("count") >= least)))
 
     def count_phrases(lang: str, words: Words) -> dict[str, pa.Array]:
         inside = np.array(words, dtype=object) != GAP
-        # Whether a run of so many words holds frequent pairs only, by its first word.
-        joined = inside[:-1] & inside[1:] & _passes(frequent_pairs.value, _keys(lang, words, 2))
-        phrases, counts, whole = [], [], joined
+        phrases, counts, whole = [], [], inside
         for size in range(2, LONGEST + 1):
+            # A longer run can be frequent if it begins and ends with one that can, by its first word.
+            whole = whole[:-1] & whole[1:]
+            if size <= 3 and len(whole):
+                whole = whole & _passes(frequent_short.value, _keys(lang, words, size))
             starts = np.flatnonzero(whole)
             if not len(starts):
                 break
             _, first, found = np.unique(_keys(lang, words, size)[starts], return_index=True, return_counts=True)
             phrases += [b" ".join(words[at : at + size]) for at in starts[first].tolist()]
             counts.append(found)
-            whole = whole[:-1] & joined[size - 1 :]
         return {
             "lang": pa.array([lang] * len(phrases), pa.string()),
             "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),

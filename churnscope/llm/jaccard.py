@@ -100,24 +100,23 @@ def _shared_at_least(n: Column) -> Column:
     return F.floor(F.ceil(n * SIMILARITY / 100) * SPARE) + 1
 
 
-def possible_partners(documents: DataFrame, sized: DataFrame, size: int) -> DataFrame:
-    """Rows of ``documents`` that can have a similar text, and some others."""
-    found = shingle_sets(documents, size, "first").select("doc_id", F.explode("shingles").alias("shingle"))
+def possible_partners(documents: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """One row of ``documents`` for each of the ``classes`` of equal sets that can have a similar one.
+
+    ``classes`` has ``set_key``, ``n`` and ``first_id``. Some rows that can't
+    have a partner stay too, and so do all rows without an id.
+    """
+    found = shingle_sets(documents, size, "first").select("set_key", F.explode("shingles").alias("shingle"))
     alone = (
         found.groupBy("shingle")
-        .agg(F.count("*").alias("found"), F.min("doc_id").alias("doc_id"))
-        .where("found = 1")
-        .groupBy("doc_id")
+        .agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last"))
+        .where("set_key = last")
+        .groupBy("set_key")
         .agg(F.count("*").alias("alone"))
     )
-    # An id that several rows use can't tell whose shingles stand alone: those rows stay.
-    ids = sized.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("n_shingles").alias("n"))
     ruled_out = F.coalesce("alone", F.lit(0)) > _may_differ(F.col("n"))
-    partners = ids.join(alone, "doc_id", "left").where((F.col("rows") > 1) | ~ruled_out).select("doc_id")
-    nameless = documents.where("doc_id is null")
-    return documents.join(partners, "doc_id", "left_semi").select("doc_id", "text").unionByName(
-        nameless.select("doc_id", "text")
-    )
+    partners = classes.join(alone, "set_key", "left").where(~ruled_out).select(F.col("first_id").alias("doc_id"))
+    return documents.join(partners, "doc_id", "left_semi").unionByName(documents.where("doc_id is null"))
 
 
 def search_keys(sets: DataFrame) -> DataFrame:
@@ -186,7 +185,8 @@ def leader_pairs(keys: DataFrame, turn: int) -> DataFrame:
 def remaining_pairs(keys: DataFrame) -> DataFrame:
     """All pairs under a key that can be similar and are in different groups.
 
-    One side is never from the key's largest group, so that group is not paired with itself.
+    One side is never from the key's largest group, so that group is not paired
+    with itself. Two sets that are both outside of it meet in one order only.
     """
     largest = (
         keys.groupBy("key", "root")
@@ -198,10 +198,11 @@ def remaining_pairs(keys: DataFrame) -> DataFrame:
     )
     mixed = keys.join(largest, "key")
     other_group = (F.col("a.key") == F.col("b.key")) & (F.col("a.root") != F.col("b.root"))
+    once = (F.col("b.root") == F.col("b.largest")) | (F.col("a.node") < F.col("b.node"))
     return _pairs(
         mixed.where("root != largest")
         .alias("a")
-        .join(mixed.alias("b"), other_group & _can_be_similar("a", "b") & _differ_little("a", "b"))
+        .join(mixed.alias("b"), other_group & once & _can_be_similar("a", "b") & _differ_little("a", "b"))
     )
 
 
@@ -231,7 +232,7 @@ def _in_fragment(k: int) -> Callable[[Column], Column]:
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
-    """(``node``, ``root``) of the sets (``node``, ``n``, ``shingles``, ``parity``) that are linked with others."""
+    """Links (``a``, ``b``) that join all similar ones of the sets (``node``, ``n``, ``shingles``, ``parity``)."""
     keys = stored(search_keys(sets), "shingle-keys")
     # The two highest bits of a hash name its fragment.
     parts = [F.filter("shingles", _in_fragment(k)) for k in range(FRAGMENTS)]
@@ -243,7 +244,7 @@ def similar_sets(sets: DataFrame) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         if turn < LEADER_ROUNDS:
             grouped = _grouped(keys, links)
-    return component_roots(links)
+    return links
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
@@ -255,23 +256,25 @@ def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE) -> DataFram
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     sized = stored(shingle_sets(documents, size, "none").drop("shingles", "parity"), "shingle-sizes")
-    candidates = shingle_sets(possible_partners(documents, sized, size), size, "all")
+    classes = sized.where("set_key is not null").groupBy("set_key")
+    classes = stored(classes.agg(F.max("n_shingles").alias("n"), F.min("doc_id").alias("first_id")), "shingle-classes")
+    candidates = shingle_sets(possible_partners(documents, classes, size), size, "all")
     sets = stored(
         candidates.where("set_key is not null")
         .select(F.col("set_key").alias("node"), F.col("n_shingles").alias("n"), "shingles", "parity")
         .dropDuplicates(["node"]),
         "shingle-sets",
     )
-    roots = similar_sets(sets)
-    classes = sized.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    rooted = stored(
-        classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
-            "root", F.coalesce("root", "set_key")
-        ),
-        "shingle-classes",
+    # Sets are numbered by their smallest id, so the smallest set of a group names it. Null ids come last.
+    numbered = F.struct(F.coalesce("first_id", F.lit(2**63 - 1)).alias("id"), "set_key")
+    links = similar_sets(sets)
+    for end in ("a", "b"):
+        names = classes.select(F.col("set_key").alias(end), numbered.alias("name"))
+        links = links.join(names, end).drop(end).withColumnRenamed("name", end)
+    roots = component_roots(stored(links, "numbered-links")).select("node.set_key", F.col("root.id").alias("root_id"))
+    components = classes.join(roots, "set_key", "left").select(
+        "set_key", F.coalesce(F.nullif("root_id", F.lit(2**63 - 1)), "first_id").alias("component_id")
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(smallest, "root").select("set_key", "component_id")
     return sized.join(components, "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -11,4 +11,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared workspace and read it back."""
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
+    # Spark deletes the shuffle files of finished steps when its driver collects garbage, which may take long.
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
