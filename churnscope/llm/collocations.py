@@ -29,10 +29,11 @@ LONGEST = 5  # words in a phrase
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAP = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 GAPS = bytes.maketrans(PIECE_ENDS, GAP * len(PIECE_ENDS))
-BYTES_AT_ONCE = 4_000_000  # of text, which bounds the memory of a task; a longer text is read alone
+BYTES_AT_ONCE = 1_500_000  # of text, which bounds the memory of a task; a longer text is read alone
 # Frequent words, pairs and triples are remembered as so many bits, whatever their number: 16 MB.
 # When most bits are set, more rare phrases are counted in vain, and results stay the same.
 SIEVE_BITS = 2**27
+SHORT_KEY = 2**40 - 1
 
 Words = list[bytes]
 
@@ -118,11 +119,12 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFram
         pairs = frequent[:-1] & frequent[1:]
         triples = pairs[:-1] & frequent[2:]
         found = np.concatenate([_keys(lang, words, 2)[pairs], _keys(lang, words, 3)[triples]])
-        keys, counts = np.unique(found, return_counts=True)
+        # Fewer bits shuffle better. Should two runs share a key, they are only counted once more in the last pass.
+        keys, counts = np.unique(found & SHORT_KEY, return_counts=True)
         return {"key": pa.array(keys), "count": pa.array(counts, pa.int64())}
 
     short = _counted(texts, count_short, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    frequent_short = context.broadcast(_sieve(short.where(F.col("count") >= least)))
+    frequent_short = context.broadcast(_sieve(stored(short.where(F.col("count") >= least), "short-phrases")))
 
     def count_phrases(lang: str, words: Words) -> dict[str, pa.Array]:
         inside = np.array(words, dtype=object) != GAP

@@ -116,6 +116,7 @@ def possible_partners(documents: DataFrame, classes: DataFrame, size: int) -> Da
     )
     ruled_out = F.coalesce("alone", F.lit(0)) > _may_differ(F.col("n"))
     partners = classes.join(alone, "set_key", "left").where(~ruled_out).select(F.col("first_id").alias("doc_id"))
+    partners = stored(partners, "possible-partners")
     return documents.join(partners, "doc_id", "left_semi").unionByName(documents.where("doc_id is null"))
 
 

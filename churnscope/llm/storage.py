@@ -7,10 +7,17 @@ from pyspark.sql import DataFrame
 from churnscope.sources.tables import new_run_dir
 
 
+# Spark then deletes the shuffle files of a write as soon as it ends, not when its driver collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared workspace and read it back."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    # Spark deletes the shuffle files of finished steps when its driver collects garbage, which may take long.
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
