@@ -147,13 +147,26 @@ def churn_by_dimension(facts: DataFrame, dim: str) -> DataFrame:
     )
 
 
-def churn_by_column(clean: DataFrame, column: str) -> DataFrame:
-    """Single-factor driver over any clean column, its values read as text."""
+def _levels_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once for every named column, with its ``dimension`` and its value as text in ``level``."""
+    levels = [F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("level")) for c in dict.fromkeys(columns)]
+    return rows.select("*", F.inline(F.array(*levels)))
+
+
+def churn_by_column(clean: DataFrame, *columns: str) -> DataFrame:
+    """Single-factor drivers over any clean columns; a column named twice counts once.
+
+    Rows are counted by all named columns together first, so that few of them are repeated for each column.
+    """
+    counted = clean.groupBy(*dict.fromkeys(columns)).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(is_churned()).alias("churned")
+    )
     return (
-        clean.groupBy(F.col(column).cast("string").alias("level"))
-        .agg(F.count(F.lit(1)).alias("customers"), F.count_if(is_churned()).alias("churned"))
-        .select("level", "customers", "churned", _rate_pct("churned", "customers").alias("churn_rate_pct"))
-        .orderBy(F.col("churn_rate_pct").desc_nulls_last(), F.col("level").asc_nulls_last())
+        _levels_of(counted, columns)
+        .groupBy("dimension", "level")
+        .agg(F.sum("customers").alias("customers"), F.sum("churned").alias("churned"))
+        .select("dimension", "level", "customers", "churned", _rate_pct("churned", "customers").alias("churn_rate_pct"))
+        .orderBy("dimension", F.col("churn_rate_pct").desc_nulls_last(), F.col("level").asc_nulls_last())
     )
 
 
@@ -491,30 +504,32 @@ def churn_by_protection_addons(clean: DataFrame, addons: Sequence[str] = PROTECT
     )
 
 
-def realized_ltv_by_column(clean: DataFrame, column: str) -> DataFrame:
-    """Realised lifetime value proxy of churned customers per value of any column."""
+def realized_ltv_by_column(clean: DataFrame, *columns: str) -> DataFrame:
+    """Realised lifetime value proxy of churned customers per value of any clean columns."""
     ltv = F.col("tenure") * F.col("monthly_charges")
-    return (
+    measures = {"_ltv": ltv, "_tenure": F.col("tenure")}
+    counted = (
         clean.filter(is_churned())
-        .groupBy(F.col(column).cast("string").alias("level"))
+        .groupBy(*dict.fromkeys(columns))
         .agg(
             F.count(F.lit(1)).alias("churned_customers"),
-            F.sum(ltv).alias("_ltv_sum"),
-            F.count(ltv).alias("_ltv_n"),
-            F.sum("tenure").alias("_tenure_sum"),
-            F.count("tenure").alias("_tenure_n"),
+            *[F.sum(m).alias(f"{name}_sum") for name, m in measures.items()],
+            *[F.count(m).alias(f"{name}_n") for name, m in measures.items()],
         )
-        .select(
-            "level",
-            "churned_customers",
-            round_half_away(F.try_divide(F.col("_ltv_sum").cast("double"), F.col("_ltv_n")), 2).alias(
-                "avg_realized_ltv"
-            ),
-            round_half_away(F.try_divide(F.col("_tenure_sum").cast("double"), F.col("_tenure_n")), 1).alias(
-                "avg_tenure_months"
-            ),
+    )
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_n"))
+
+    return (
+        _levels_of(counted, columns)
+        .groupBy("dimension", "level")
+        .agg(
+            F.sum("churned_customers").alias("churned_customers"),
+            round_half_away(mean("_ltv"), 2).alias("avg_realized_ltv"),
+            round_half_away(mean("_tenure"), 1).alias("avg_tenure_months"),
         )
-        .orderBy(F.col("avg_realized_ltv").asc_nulls_last(), F.col("level").asc_nulls_last())
+        .orderBy("dimension", F.col("avg_realized_ltv").asc_nulls_last(), F.col("level").asc_nulls_last())
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import round_half_away
@@ -64,8 +64,8 @@ class ModelFitError(RuntimeError):
     """Raised when a model fit does not converge."""
 
 
-def design_matrix(clean: DataFrame, levels: DataFrame) -> DataFrame:
-    """Model rows: label, treatment-coded factors and numeric predictors.
+def design_matrix(clean: DataFrame, levels: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    """Model rows: label, treatment-coded factors and numeric predictors, then the columns ``more``.
 
     A row is kept only when each factor holds one of its catalogued levels
     and tenure, monthly charge and senior flag are present.
@@ -88,6 +88,7 @@ def design_matrix(clean: DataFrame, levels: DataFrame) -> DataFrame:
         F.col("tenure").cast("int"),
         F.col("monthly_charges").cast("double"),
         F.col("senior_citizen").cast("int"),
+        *more,
     )
 
 
@@ -298,3 +299,30 @@ def majority_baseline(test: DataFrame) -> DataFrame:
 def split_tolerance(rows: int, fraction: float = TEST_FRACTION) -> float:
     """Four standard deviations of a per-class test share over ``rows`` rows."""
     return 4.0 * math.sqrt(fraction * (1 - fraction) / rows) if rows else 1.0
+
+
+def split_by_landing(design: DataFrame, batches: DataFrame, new_share: float = 0.25) -> tuple[DataFrame, DataFrame]:
+    """Training rows, and rows of customers that landed only after them.
+
+    ``design`` has ``batch_id``; ``batches`` has ``batch_id`` and its first
+    ``loaded_at``. The latest ``new_share`` of the batches, rounded up, is new.
+    Customers without an id, or known from training rows, are no new customers.
+    """
+    order = Window.orderBy("loaded_at", "batch_id")
+    numbered = batches.select("batch_id", F.row_number().over(order).alias("n"), F.count("*").over(Window.partitionBy()).alias("all"))
+    new = numbered.where(F.col("n") > F.col("all") - F.ceil(F.col("all") * new_share)).select("batch_id")
+    training = design.join(new, "batch_id", "left_anti")
+    later = design.join(new, "batch_id", "left_semi").where(F.col("customer_id").isNotNull())
+    return training, later.join(training.select("customer_id"), "customer_id", "left_anti")
+
+
+def new_data_check(training: DataFrame, new: DataFrame) -> DataFrame:
+    """Metrics of the classifier on its training rows and on new customers, one row each."""
+    if training.select("churn").distinct().count() < 2:
+        raise ModelFitError("training rows of both classes are needed")
+    model = fit_classifier(training)
+    samples = []
+    for name, rows in (("training", training), ("new", new)):
+        metrics = holdout_metrics(score(model, rows)).withColumnRenamed("test_rows", "rows")
+        samples.append(metrics.select(F.lit(name).alias("sample"), "*"))
+    return samples[0].unionByName(samples[1])

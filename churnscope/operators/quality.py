@@ -8,6 +8,7 @@ distinct count of customer ids, keyed by the id and combined map-side.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -390,3 +391,47 @@ def safe_cast_audit(raw: DataFrame, column: str = "TotalCharges") -> DataFrame:
         .select("raw_value", parse_number_text(F.col("raw_value")).alias("parsed"), "rows")
         .orderBy(F.col("rows").desc(), F.col("raw_value").asc_nulls_first())
     )
+
+
+REPAIRED_COLUMNS = (
+    "contract", "internet_service", "payment_method", "churn", "gender", "multiple_lines", "online_security",
+)
+
+
+def _folded(value: Column) -> Column:
+    """Without outer spaces, and with A-Z in lower case."""
+    return F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def repair_category_values(clean: DataFrame, levels: DataFrame, columns: Sequence[str] = REPAIRED_COLUMNS) -> DataFrame:
+    """Bring stray spellings in ``columns`` back to their catalogued level.
+
+    A value becomes a level if it differs from exactly one of them in outer
+    spaces and letter case only. Levels, nulls and all other values stay.
+    ``repaired`` names the columns that changed.
+    """
+    known = levels.select("column_name", "level").distinct()
+    folds = known.groupBy("column_name", _folded(F.col("level")).alias("fold")).agg(
+        F.min("level").alias("level"), F.count("*").alias("levels")
+    )
+    # The catalogue as one row: for each column its levels, and the level that each unambiguous fold stands for.
+    entry = F.struct("fold", "level")
+    one_row = folds.agg(
+        *[
+            F.map_from_entries(
+                F.collect_list(F.when((F.col("column_name") == c) & (F.col("levels") == 1), entry))
+            ).alias(f"_{c}_folds")
+            for c in columns
+        ]
+    )
+    exact = known.agg(*[F.collect_set(F.when(F.col("column_name") == c, F.col("level"))).alias(f"_{c}_levels") for c in columns])
+    rows = attach_one_row(attach_one_row(clean, one_row), exact)
+    repaired = {}
+    for c in columns:
+        level = F.try_element_at(f"_{c}_folds", _folded(F.col(c)))
+        repaired[c] = F.when(F.array_contains(f"_{c}_levels", F.col(c)), F.col(c)).otherwise(F.coalesce(level, F.col(c)))
+    changed = [F.when(repaired[c] != F.col(c), F.lit(c)) for c in sorted(columns)]
+    others = [F.col(c) for c in clean.columns if c not in columns]
+    return rows.select(
+        *others, *[value.alias(c) for c, value in repaired.items()], F.array_compact(F.array(*changed)).alias("repaired")
+    )

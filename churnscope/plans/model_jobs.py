@@ -56,6 +56,18 @@ def majority_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.majority_baseline(_split(spark, tables_dir).filter(F.col("is_test")))
 
 
+def new_data_model_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does the churn pattern hold for customers that landed after the training data?"""
+    raw = read_subscriber_extract(spark, tables_dir)
+    batches = raw.groupBy("batch_id").agg(F.min("loaded_at").alias("loaded_at"))
+    design = model.design_matrix(clean(raw), read_table(spark, tables_dir, LEVELS_TABLE), ["batch_id"])
+    design = design.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return model.new_data_check(*model.split_by_landing(design, batches))
+    finally:
+        design.unpersist()
+
+
 def run_churn_model(spark: SparkSession, rows: DataFrame, levels: DataFrame, out_dir: str) -> dict:
     """Fit both models once over shared design rows and write their tables.
 

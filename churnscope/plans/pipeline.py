@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts, quality, scenario, significance
@@ -49,11 +50,17 @@ DASHBOARD_MARTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 
 
 def export_marts(spark: SparkSession, facts: DataFrame, out_dir: str) -> DataFrame:
-    """Write the eight dashboard marts as headed CSV files; one row per file."""
+    """Write the eight dashboard marts as headed CSV files; one row per file.
+
+    The one-row table ``export_status`` next to them is written last: readers
+    that find its row know that all files are there.
+    """
     written = []
     for file_name, build in DASHBOARD_MARTS:
         path = write_csv_file(build(facts), out_dir, file_name)
         written.append((file_name, count_data_lines(spark, path)))
+    status = spark.range(1).select(F.lit(EXPORT_STATUS).alias("status"), F.lit(len(written)).alias("marts"))
+    status.write.mode("overwrite").parquet(f"{out_dir}/export_status")
     log.info("%s: %d marts in %s", EXPORT_STATUS, len(written), out_dir)
     return spark.createDataFrame(written, "mart_name string, rows bigint")
 

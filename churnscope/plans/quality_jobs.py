@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import quality
-from churnscope.sources.subscribers import CLEAN_COLUMNS, clean, load_clean_subscribers as clean_table
+from churnscope.sources.subscribers import CLEAN_COLUMNS, RAW_TO_CLEAN, clean, read_subscriber_csv
+from churnscope.sources.subscribers import load_clean_subscribers as clean_table
 from churnscope.sources.tables import (
     BATCHES_TABLE,
     LEVELS_TABLE,
     new_run_dir,
     read_subscriber_extract,
     read_table,
+    require_path,
 )
 
 log = logging.getLogger(__name__)
@@ -100,3 +102,28 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = split_accepted_and_quarantined(spark, rows, levels, out_dir)
     log.info("%d rows accepted, %d quarantined in %s", counts["accepted"], counts["quarantined"], out_dir)
     return spark.read.parquet(f"{out_dir}/quarantined").select(*quality.QUARANTINE_COLUMNS)
+
+
+def category_value_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows with stray category spellings repaired, written as a table."""
+    out = f"{new_run_dir(spark, 'repaired_subscribers')}/rows"
+    rows = clean(read_subscriber_extract(spark, tables_dir))
+    quality.repair_category_values(rows, read_table(spark, tables_dir, LEVELS_TABLE)).write.parquet(out)
+    return spark.read.parquet(out).select("customer_id", "batch_id", *quality.REPAIRED_COLUMNS, "repaired")
+
+
+def load_subscriber_csv(spark: SparkSession, path: str, table: str = "customers") -> DataFrame:
+    """Load headed CSV files into a clean table that other programs can query by name.
+
+    The table points to a new folder only once all rows are written there, so a
+    missing path, another header or a malformed value leaves it as it was.
+    """
+    require_path(spark, path)
+    out = f"{new_run_dir(spark, table)}/rows"
+    clean(read_subscriber_csv(spark, path)).select(*RAW_TO_CLEAN.values()).write.parquet(out)
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{out}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, out, "parquet")
+    return spark.table(table)

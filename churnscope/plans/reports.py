@@ -9,6 +9,8 @@ segment-facts frame, or of facts by fewer keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,12 +99,11 @@ def churn_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.churn_by_dimension(facts_by(spark, tables_dir, "payment_method"), "payment_method")
 
 
-def churn_by_paperless_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.churn_by_column(clean_rows(spark, tables_dir), "paperless_billing")
-
-
-def churn_by_senior_citizen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.churn_by_column(clean_rows(spark, tables_dir), "senior_citizen")
+def churn_by_column(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("paperless_billing", "senior_citizen")
+) -> DataFrame:
+    """Churn by any clean columns, all in one table."""
+    return marts.churn_by_column(clean_rows(spark, tables_dir), *columns)
 
 
 def churn_by_protection_addons(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,12 +192,11 @@ def realized_ltv_by_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.realized_ltv_by_contract(facts_by(spark, tables_dir, "contract"))
 
 
-def realized_ltv_by_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.realized_ltv_by_column(clean_rows(spark, tables_dir), "payment_method")
-
-
-def realized_ltv_by_internet_service(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.realized_ltv_by_column(clean_rows(spark, tables_dir), "internet_service")
+def realized_ltv_by_dimension(
+    spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("payment_method", "internet_service")
+) -> DataFrame:
+    """Realised lifetime value of churned customers by any clean columns, all in one table."""
+    return marts.realized_ltv_by_column(clean_rows(spark, tables_dir), *columns)
 
 
 # ------------------------------------------------------------ significance

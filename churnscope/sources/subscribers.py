@@ -86,19 +86,29 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
 
 
+# Quoted text keeps commas, line breaks, backslashes and outer spaces; quotes in it are doubled.
+CSV_TEXT = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_subscriber_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed subscriber CSV export with the declared schema.
+    """Read headed subscriber CSV files with the declared schema; empty text is null.
 
     The header must match the declared columns (``enforceSchema=False``) and
-    malformed lines fail the read instead of turning into nulls.
+    malformed lines fail the read instead of turning into nulls. As text may
+    hold line breaks, Spark reads each file in one task: deliver large extracts
+    in several files.
     """
-    return spark.read.csv(
-        path,
-        schema=SUBSCRIBER_CSV_SCHEMA,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
+    rows = spark.read.schema(SUBSCRIBER_CSV_SCHEMA).options(**CSV_TEXT, multiLine=True).csv(
+        path, enforceSchema=False, mode="FAILFAST"
     )
+    texts = {f.name for f in SUBSCRIBER_CSV_SCHEMA if isinstance(f.dataType, T.StringType)}
+    return rows.select(*[F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in rows.columns])
 
 
 def clean(raw: DataFrame) -> DataFrame:

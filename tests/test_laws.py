@@ -64,7 +64,7 @@ def test_churn_by_column_contract_law(spark, folder):
 
 
 def test_ltv_by_column_contract_law(spark, folder):
-    by_column = marts.realized_ltv_by_column(reports.clean_rows(spark, folder), "contract")
+    by_column = marts.realized_ltv_by_column(reports.clean_rows(spark, folder), "contract").drop("dimension")
     assert_rows_equal(rows_of(by_column), rows_of(reports.realized_ltv_by_contract(spark, folder)), ordered=True)
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from churnscope.plans import model_jobs, quality_jobs, reports, state_jobs
+from churnscope.plans import history_jobs, model_jobs, quality_jobs, reports, state_jobs
 from churnscope.streaming import jobs as streaming_jobs
 from churnscope.plans.reference_sql import reference_sql, reference_sql_names
 from compare import assert_rows_equal
 from conftest import tables_dir
 
-JOB_MODULES = (reports, quality_jobs, model_jobs, state_jobs)
+JOB_MODULES = (reports, quality_jobs, model_jobs, state_jobs, history_jobs)
 
 # SQL that states the result of a job with another name.
 STATED_BY = {
