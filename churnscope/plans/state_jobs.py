@@ -1,16 +1,19 @@
 """Incremental and current-state jobs: load batches once, keep state current.
 
-* :func:`upsert_current_state` merges rows into a persistent table holding
-  the newest record per customer (idempotent, order-independent).
-* :func:`load_new_batches` appends landed batches to the clean table
-  exactly once, resuming after a stop.
-* :func:`refresh_revenue_at_risk` folds new batches into stored per-batch
-  segment totals and re-derives the revenue-at-risk mart from the totals,
-  never rescanning batches already applied.
+* :func:`upsert_current_state` merges rows into a stored table with the newest
+  record per customer, in any order and any number of times.
+* :func:`load_new_batches` adds landed batches to the clean table and skips
+  those that it holds already.
+* :func:`refresh_revenue_at_risk` adds new batches to stored segment totals and
+  derives the revenue-at-risk mart from these, without reading old batches again.
+
+The tables are partitioned by batch or by a hash of the customer id. A job that
+stops half-way leaves whole partitions only and is started again.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +23,8 @@ from pyspark.sql import types as T
 from churnscope.functions.labels import tenure_bucket
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts
-from churnscope.operators.current_state import STATE_COLUMNS, latest_per_customer, merge_latest
-from churnscope.sources.ledger import BatchTable, SnapshotTable
+from churnscope.operators.current_state import STATE_COLUMNS, STORED_COLUMNS, latest_per_customer, merge_latest
+from churnscope.sources.partitions import customer_bucket, read_partitions, replace_partitions
 from churnscope.sources.subscribers import (
     CLEAN_COLUMNS,
     EXTRACT_SCHEMA,
@@ -31,6 +34,8 @@ from churnscope.sources.subscribers import (
 )
 from churnscope.sources.tables import new_run_dir, read_subscriber_extract
 
+log = logging.getLogger(__name__)
+
 
 def _only(rows: DataFrame, batch_ids: Iterable[int] | None) -> DataFrame:
     if batch_ids is None:
@@ -41,21 +46,30 @@ def _only(rows: DataFrame, batch_ids: Iterable[int] | None) -> DataFrame:
 # ---------------------------------------------------------- current state
 
 
-def upsert_current_state(spark: SparkSession, rows: DataFrame, table_root: str) -> dict:
+def upsert_current_state(spark: SparkSession, rows: DataFrame, table_root: str) -> int:
     """Merge clean rows (with ``extracted_at``) into the current-state table.
 
-    Returns the committed version and the number of rows skipped for a
-    null customer_id.
+    Only customer buckets that the rows fall into are written again. Returns the
+    number of rows left out for want of a customer_id.
     """
-    table = SnapshotTable(spark, table_root)
-    merged = merge_latest(table.read(), rows)
-    version = table.commit(merged)
-    skipped = rows.filter(F.col("customer_id").isNull()).count()
-    return {"version": version, "skipped_null_customer_id": skipped}
+    known = rows.where(F.col("customer_id").isNotNull())
+    # At most CUSTOMER_BUCKETS numbers.
+    touched = [r.bucket for r in known.select(customer_bucket().alias("bucket")).distinct().collect()]
+    stored = _stored_state(spark, table_root).where(F.col("bucket").isin(touched))
+    merged = merge_latest(stored, known).withColumn("bucket", customer_bucket())
+    replace_partitions(merged, table_root, "bucket")
+    skipped = rows.where(F.col("customer_id").isNull()).count()
+    log.info("rows without a customer_id left out of the current state: %d", skipped)
+    return skipped
+
+
+def _stored_state(spark: SparkSession, table_root: str) -> DataFrame:
+    no_rows = clean(spark.createDataFrame([], EXTRACT_SCHEMA)).select(*STORED_COLUMNS, F.lit(0).alias("bucket"))
+    return read_partitions(spark, table_root, no_rows.schema)
 
 
 def read_current_state(spark: SparkSession, table_root: str) -> DataFrame:
-    return SnapshotTable(spark, table_root).read().select(*STATE_COLUMNS)
+    return _stored_state(spark, table_root).select(*STATE_COLUMNS)
 
 
 def subscriber_current_state(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -87,23 +101,27 @@ def clean_table_schema(spark: SparkSession) -> T.StructType:
     return load_clean_subscribers(spark.createDataFrame([], EXTRACT_SCHEMA)).schema
 
 
+def _not_in(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The ``rows`` of batches that ``table`` does not hold; only its folder names are read."""
+    held = table.select(F.col("batch_id").alias("_held")).distinct()
+    return rows.join(held, F.col("batch_id").eqNullSafe(F.col("_held")), "left_anti")
+
+
 def load_new_batches(
     spark: SparkSession, raw: DataFrame, table_root: str, batch_ids: Iterable[int] | None = None
 ) -> DataFrame:
-    """Append every offered batch not loaded yet to the clean table.
+    """Add every offered batch that is not loaded yet to the clean table.
 
-    ``raw`` holds the offered extract rows (``batch_ids`` narrows the offer).
-    Returns the loaded batches with their row counts.
+    ``raw`` holds the offered extract rows, each batch whole (``batch_ids``
+    narrows the offer). Returns the loaded batches with their row counts.
     """
-    table = BatchTable(spark, table_root, clean_table_schema(spark))
-    offered = _only(raw, batch_ids)
-    new_rows = clean(table.pending(offered)).select(*CLEAN_COLUMNS)
-    table.append(new_rows)
-    return table.committed().select("batch_id", "rows").orderBy("batch_id")
+    new_rows = clean(_not_in(_only(raw, batch_ids), read_loaded_rows(spark, table_root)))
+    replace_partitions(new_rows.select(*CLEAN_COLUMNS), table_root, "batch_id")
+    return read_loaded_rows(spark, table_root).groupBy("batch_id").agg(F.count("*").alias("rows")).orderBy("batch_id")
 
 
 def read_loaded_rows(spark: SparkSession, table_root: str) -> DataFrame:
-    return BatchTable(spark, table_root, clean_table_schema(spark)).read().select(*CLEAN_COLUMNS)
+    return read_partitions(spark, table_root, clean_table_schema(spark)).select(*CLEAN_COLUMNS)
 
 
 def incremental_batch_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -125,12 +143,12 @@ def refresh_revenue_at_risk(
     spark: SparkSession, raw: DataFrame, store_root: str, batch_ids: Iterable[int] | None = None
 ) -> DataFrame:
     """Apply unapplied batches to stored segment totals; return the refreshed mart."""
+    totals_path = f"{store_root}/segment_totals"
     schema = batch_segment_facts(clean(spark.createDataFrame([], EXTRACT_SCHEMA))).schema
-    totals = BatchTable(spark, f"{store_root}/segment_totals", schema)
-    pending = clean(totals.pending(_only(raw, batch_ids)))
-    totals.append(batch_segment_facts(pending))
-    mart = marts.revenue_at_risk_all(totals.read().drop("batch_id"))
-    SnapshotTable(spark, f"{store_root}/revenue_at_risk").commit(mart)
+    pending = _not_in(_only(raw, batch_ids), read_partitions(spark, totals_path, schema))
+    replace_partitions(batch_segment_facts(clean(pending)), totals_path, "batch_id")
+    mart = marts.revenue_at_risk_all(read_partitions(spark, totals_path, schema).drop("batch_id"))
+    mart.write.mode("overwrite").parquet(f"{store_root}/revenue_at_risk")
     return mart
 
 

@@ -1,7 +1,7 @@
 """Table locations and the job workspace.
 
 Input tables live in one folder as ``<folder>/<name>.parquet``. Jobs that
-must persist something (clean tables, ledgers, stream checkpoints) write
+must persist something (clean tables, histories, stream checkpoints) write
 under the workspace: the shared folder the cluster names in
 ``spark.checkpoint.dir``. A local session without that setting gets a
 fresh private folder; a cluster session without it is an error, because a

@@ -1,15 +1,11 @@
 """Structured Streaming jobs that keep the marts current as extract files land.
 
 Landed extract files are read with ``readStream`` (declared schema, files
-taken in arrival order). Progress lives in a checkpoint folder, and every
-sink commit goes through :class:`~churnscope.sources.ledger.SnapshotTable`
-keyed by the micro-batch id, so a micro-batch replayed after a failure
-rewrites the same version instead of counting twice. Restarting a job with
-the same checkpoint continues where it stopped.
-
-State stays small: the running marts aggregate into the segment facts
-(one row per tenure bucket and segment), and only the quality checks keep
-counts per customer id.
+taken in arrival order). Each micro-batch is summed up into a partition of its
+own, named by the micro-batch's number, and reports add the partitions up. So
+a micro-batch costs time in proportion to its own rows, and one that is replayed
+after a failure replaces its partition instead of counting twice. Restarting a
+job with the same checkpoint continues where it stopped.
 
 Every job takes a state folder; called again with the same one it reads only
 files that landed since.
@@ -17,17 +13,17 @@ files that landed since.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.functions.labels import tenure_bucket
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts, quality
-from churnscope.operators.current_state import STATE_COLUMNS, merge_latest
-from churnscope.sources.ledger import SnapshotTable
-from churnscope.sources.subscribers import EXTRACT_SCHEMA, SEGMENT_DIMS, clean, is_active, is_churned
+from churnscope.plans.state_jobs import read_current_state, upsert_current_state
+from churnscope.sources.partitions import read_partitions, replace_partitions
+from churnscope.sources.subscribers import EXTRACT_SCHEMA, SEGMENT_DIMS, clean
 from churnscope.sources.tables import (
     BATCHES_TABLE,
     extract_stream_source,
@@ -72,80 +68,46 @@ def _run(query_writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _commit_snapshot(spark: SparkSession, path: str):
-    table = SnapshotTable(spark, path)
-
-    def commit(batch: DataFrame, epoch: int) -> None:
-        table.commit(batch, version=epoch + 1)
-
-    return commit
-
-
-# ------------------------------------------------------- running facts
+def keep_summaries(
+    spark: SparkSession, source: str, paths: StreamPaths, name: str, summarize: Callable[[DataFrame], DataFrame], **opts
+) -> DataFrame:
+    """Sum up every new micro-batch in a partition of the table ``name``; returns the table's rows."""
 
+    def write(batch: DataFrame, epoch: int) -> None:
+        replace_partitions(summarize(batch).withColumn("epoch", F.lit(epoch)), paths.table(name), "epoch")
 
-def run_segment_facts_stream(spark: SparkSession, source: str, paths: StreamPaths, **opts) -> SnapshotTable:
-    """Keep the segment facts of every row read so far in a snapshot table."""
-    rows = read_extract_stream(spark, source, **opts)
-    facts = rows.groupBy(
-        tenure_bucket(F.col("tenure")).alias("tenure_bucket"), *[F.col(d) for d in SEGMENT_DIMS]
-    ).agg(*facts_ops.fact_measures())
-    writer = facts.writeStream.outputMode("complete").foreachBatch(_commit_snapshot(spark, paths.table("facts")))
-    _run(writer, paths.checkpoint)
-    return SnapshotTable(spark, paths.table("facts"))
+    _run(read_extract_stream(spark, source, **opts).writeStream.foreachBatch(write), paths.checkpoint)
+    nothing = summarize(clean(spark.createDataFrame([], EXTRACT_SCHEMA))).withColumn("epoch", F.lit(0))
+    return read_partitions(spark, paths.table(name), nothing.schema).drop("epoch")
 
 
-def _facts_or_empty(spark: SparkSession, table: SnapshotTable) -> DataFrame:
-    snapshot = table.read()
-    if snapshot is None:
-        return facts_ops.segment_facts(clean(spark.createDataFrame([], EXTRACT_SCHEMA)))
-    return snapshot
+def _stored_mart(mart: DataFrame, path: str) -> DataFrame:
+    mart.write.mode("overwrite").parquet(path)
+    return mart
 
 
 def stream_overview_kpis_at(spark: SparkSession, source: str, root: str, **opts) -> DataFrame:
-    table = run_segment_facts_stream(spark, source, StreamPaths(root), **opts)
-    kpis = marts.overview_kpis(_facts_or_empty(spark, table))
-    SnapshotTable(spark, f"{root}/overview_kpis").commit(kpis)
-    return kpis
+    facts = keep_summaries(spark, source, StreamPaths(root), "facts", facts_ops.segment_facts, **opts)
+    return _stored_mart(marts.overview_kpis(facts), f"{root}/overview_kpis")
 
 
 def stream_revenue_at_risk_at(spark: SparkSession, source: str, root: str, **opts) -> DataFrame:
-    table = run_segment_facts_stream(spark, source, StreamPaths(root), **opts)
-    mart = marts.revenue_at_risk_all(_facts_or_empty(spark, table))
-    SnapshotTable(spark, f"{root}/revenue_at_risk").commit(mart)
-    return mart
-
-
-# --------------------------------------------------------- segment counts
+    facts = keep_summaries(spark, source, StreamPaths(root), "facts", facts_ops.segment_facts, **opts)
+    return _stored_mart(marts.revenue_at_risk_all(facts), f"{root}/revenue_at_risk")
 
 
 def stream_segment_counts_at(spark: SparkSession, source: str, root: str, **opts) -> DataFrame:
     """Running customers, churned, active and active MRR per exact segment."""
-    paths = StreamPaths(root)
-    rows = read_extract_stream(spark, source, **opts)
-    counts = rows.groupBy(*SEGMENT_DIMS).agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(is_churned()).alias("churned"),
-        F.count_if(is_active()).alias("active"),
-        F.sum(F.when(is_active(), F.col("monthly_charges"))).alias("active_mrr"),
-    )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_commit_snapshot(spark, paths.table("segment_counts")))
-    _run(writer, paths.checkpoint)
-    snapshot = SnapshotTable(spark, paths.table("segment_counts")).read()
-    if snapshot is None:
-        snapshot = counts.sparkSession.createDataFrame([], counts.schema)
-    return snapshot.select(
+    facts = keep_summaries(spark, source, StreamPaths(root), "facts", facts_ops.segment_facts, **opts)
+    return facts_ops.rollup(facts, *SEGMENT_DIMS).select(
         *SEGMENT_DIMS,
         F.col("customers").cast("bigint"),
         F.col("churned").cast("bigint"),
         F.col("active").cast("bigint"),
-        F.col("active_mrr").cast("double"),
+        F.col("mrr_active").cast("double").alias("active_mrr"),
     )
 
 
-# ---------------------------------------------------------- current state
-
-
 def stream_current_state_at(spark: SparkSession, source: str, root: str, **opts) -> DataFrame:
     """Merge each micro-batch into the newest-record-per-customer table.
 
@@ -154,41 +116,30 @@ def stream_current_state_at(spark: SparkSession, source: str, root: str, **opts)
     nothing.
     """
     paths = StreamPaths(root)
-    table = SnapshotTable(spark, paths.table("current_state"))
-    rows = read_extract_stream(spark, source, **opts)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merged = merge_latest(table.read(), batch)
-        table.commit(merged, version=epoch + 1)
-
-    _run(rows.writeStream.foreachBatch(merge), paths.checkpoint)
-    state = table.read()
-    if state is None:
-        state = spark.createDataFrame([], clean(spark.createDataFrame([], EXTRACT_SCHEMA)).schema)
-    return state.select(*STATE_COLUMNS)
+        upsert_current_state(spark, batch, paths.table("current_state"))
 
-
-# --------------------------------------------------------- quality stream
+    _run(read_extract_stream(spark, source, **opts).writeStream.foreachBatch(merge), paths.checkpoint)
+    return read_current_state(spark, paths.table("current_state"))
 
 
 def stream_quality_report_at(spark: SparkSession, source: str, batches: DataFrame, root: str, **opts) -> DataFrame:
     """The seven quality checks over every row read so far.
 
-    One stream keeps the check counts of each customer id, so row counts and
-    distinct ids always come from the same rows, and duplicates count over the
-    whole stream.
+    A micro-batch leaves the check counts of its customers, so duplicates
+    count over the whole stream.
     """
-    paths = StreamPaths(root)
-    by_customer = read_extract_stream(spark, source, **opts).groupBy("customer_id").agg(*quality.additive_check_counts())
-    _run(
-        by_customer.writeStream.outputMode("complete").foreachBatch(_commit_snapshot(spark, paths.table("checks"))),
-        paths.checkpoint,
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(*quality.additive_check_counts())
+
+    counts = keep_summaries(spark, source, StreamPaths(root), "checks", by_customer, **opts)
+    totals = [c for c in counts.columns if c != "customer_id"]
+    per_customer = counts.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in totals])
+    wide = per_customer.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals], F.count("customer_id").alias("distinct_ids")
     )
-    counts = SnapshotTable(spark, paths.table("checks")).read()
-    if counts is None:
-        counts = spark.createDataFrame([], by_customer.schema)
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns if c != "customer_id"]
-    wide = counts.agg(*sums, F.count("customer_id").alias("distinct_ids"))
     return quality.report_from_counts(wide.withColumn("duplicate_ids", F.col("rows") - F.col("distinct_ids")), batches)
 
 

@@ -12,13 +12,11 @@ from churnscope.operators import marts
 from churnscope.operators.current_state import STATE_COLUMNS, latest_per_customer
 from churnscope.operators.facts import segment_facts
 from churnscope.plans import state_jobs
-from churnscope.sources.ledger import BatchTable, SnapshotTable
 from churnscope.sources.subscribers import CLEAN_COLUMNS, clean
 from churnscope.sources.tables import read_subscriber_extract
 from compare import assert_rows_equal
 from conftest import tables_dir
 from rows import extract_rows
-from test_plans import plan_of
 
 FOLDER = tables_dir("odd")
 
@@ -56,10 +54,10 @@ def test_late_row_never_replaces_a_newer_record(spark):
     late = {"customerID": "L-1", "tenure": 15, "Churn": "No", "extracted_at": t(1), "loaded_at": t(25), "batch_id": 3}
     root = scratch()
     state_jobs.upsert_current_state(spark, clean(extract_rows(spark, newer)), root)
-    result = state_jobs.upsert_current_state(spark, clean(extract_rows(spark, late, {"customerID": None})), root)
+    skipped = state_jobs.upsert_current_state(spark, clean(extract_rows(spark, late, {"customerID": None})), root)
     state = state_jobs.read_current_state(spark, root).collect()
     assert [(r["customer_id"], r["tenure"], r["churn"]) for r in state] == [("L-1", 20, "Yes")]
-    assert result["skipped_null_customer_id"] == 1
+    assert skipped == 1
     # A late row that is newer than what is stored does apply.
     newest = {**late, "extracted_at": t(22), "tenure": 22}
     state_jobs.upsert_current_state(spark, clean(extract_rows(spark, newest)), root)
@@ -72,11 +70,10 @@ def test_batch_load_resumes_without_loss_or_duplicates(spark):
     root = scratch()
     state_jobs.load_new_batches(spark, raw, root, batch_ids=ids[:3])
     state_jobs.load_new_batches(spark, raw, root, batch_ids=ids[2:5])  # one batch offered again
-    # A run that stopped after writing but before committing leaves invisible files.
-    table = BatchTable(spark, root, state_jobs.clean_table_schema(spark))
-    orphan = clean(raw.filter(F.col("batch_id") == ids[5])).select(*CLEAN_COLUMNS)
-    orphan.write.partitionBy("batch_id").parquet(f"{table.data_path}/run=stopped")
-    assert table.read().filter(F.col("batch_id") == ids[5]).count() == 0
+    # A run that stopped before its write was complete leaves files that no reader sees.
+    unfinished = clean(raw.filter(F.col("batch_id") == ids[5])).select(*CLEAN_COLUMNS)
+    unfinished.write.partitionBy("batch_id").parquet(f"{root}/.spark-staging-stopped")
+    assert state_jobs.read_loaded_rows(spark, root).filter(F.col("batch_id") == ids[5]).count() == 0
     loaded = state_jobs.load_new_batches(spark, raw, root)
     again = state_jobs.load_new_batches(spark, raw, root)  # rerun loads nothing new
     assert rows_of(loaded) == rows_of(again)
@@ -86,14 +83,11 @@ def test_batch_load_resumes_without_loss_or_duplicates(spark):
     assert_rows_equal(rows_of(got), rows_of(expected), ordered=False)
 
 
-def test_loaded_batches_are_filtered_in_the_scan(spark):
-    raw = read_subscriber_extract(spark, FOLDER)
-    ids = batch_ids(raw)
+def test_a_loaded_batch_is_not_written_again(spark):
     root = scratch()
-    state_jobs.load_new_batches(spark, raw, root, batch_ids=ids[1:])
-    pending = BatchTable(spark, root, state_jobs.clean_table_schema(spark)).pending(raw)
-    assert f"EqualTo(batch_id,{ids[0]})" in plan_of(pending)
-    assert batch_ids(pending) == ids[:1]
+    state_jobs.load_new_batches(spark, extract_rows(spark, {"batch_id": 1}), root)
+    loaded = state_jobs.load_new_batches(spark, extract_rows(spark, {"batch_id": 1}, {"batch_id": 1}, {"batch_id": 2}), root)
+    assert rows_of(loaded) == [(1, 1), (2, 1)]
 
 
 def test_rows_without_a_batch_load_once(spark):
@@ -119,6 +113,6 @@ def test_mart_refresh_batch_by_batch_equals_full_mart(spark):
 def test_stored_state_keeps_all_clean_columns(spark):
     root = scratch()
     state_jobs.upsert_current_state(spark, clean(extract_rows(spark, {"gender": "Female"})), root)
-    stored = SnapshotTable(spark, root).read()
-    assert set(stored.columns) == {*CLEAN_COLUMNS, "extracted_at"} and stored.first()["gender"] == "Female"
+    stored = spark.read.parquet(root)
+    assert set(stored.columns) == {*CLEAN_COLUMNS, "extracted_at", "bucket"} and stored.first()["gender"] == "Female"
     assert state_jobs.read_current_state(spark, root).columns == STATE_COLUMNS
