@@ -29,7 +29,7 @@ LONGEST = 5  # words in a phrase
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAP = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 GAPS = bytes.maketrans(PIECE_ENDS, GAP * len(PIECE_ENDS))
-BYTES_AT_ONCE = 1_500_000  # of text, which bounds the memory of a task; a longer text is read alone
+BYTES_AT_ONCE = 3_000_000  # of text, which bounds the memory of a task; a longer text is read alone
 # Frequent words, pairs and triples are remembered as so many bits, whatever their number: 16 MB.
 # When most bits are set, more rare phrases are counted in vain, and results stay the same.
 SIEVE_BITS = 2**27
@@ -123,7 +123,9 @@ def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFram
         keys, counts = np.unique(found & SHORT_KEY, return_counts=True)
         return {"key": pa.array(keys), "count": pa.array(counts, pa.int64())}
 
-    short = _counted(texts, count_short, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    # Most of these are rare, so counting them before the shuffle would fill the memory and save little.
+    short = _counted(texts, count_short, "key long, count long").repartition("key")
+    short = short.groupBy("key").agg(F.sum("count").alias("count"))
     frequent_short = context.broadcast(_sieve(stored(short.where(F.col("count") >= least), "short-phrases")))
 
     def count_phrases(lang: str, words: Words) -> dict[str, pa.Array]:

@@ -16,10 +16,10 @@ import codecs
 import hashlib
 import re
 import zlib
-from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import chain, islice
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from churnscope.sources.tables import read_table
 
 Span = tuple[int, int]
-Locate = Callable[[int, int], Span]
+Places = tuple[np.ndarray, np.ndarray] | None  # start and end in the original text, for each character of a layer
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
@@ -38,8 +38,10 @@ ASSIGNED_VALUE = 6  # shortest value that counts
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+# An escape character that was itself escaped many times over is resolved in one step.
+DEEP_URL, DEEP_UNICODE = re.compile(r"%(?:25){8,}"), re.compile(r"\\u005[Cc](?:u005[Cc]){8,}")
+URL_ESCAPES = re.compile(rf"(?:{DEEP_URL.pattern}|%[0-9A-Fa-f]{{2}})+")
+UNICODE_ESCAPES = re.compile(rf"(?:{DEEP_UNICODE.pattern}|\\u[0-9A-Fa-f]{{4}})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 SHORTEST_RUN = 16
@@ -64,43 +66,31 @@ def find(text: str) -> Iterator[tuple[int, int, int]]:
             yield m.start(), kind, m.end()
 
 
-def _as_is(start: int, end: int) -> Span:
-    return start, end
+def _place(places: Places, start: int, end: int) -> Span:
+    """Where ``start`` to ``end`` of a layer lies in the original text."""
+    return (start, end) if places is None else (int(places[0][start]), int(places[1][end - 1]))
 
 
-def _unescaped(text: str, escapes: re.Pattern, decode: Callable[[str], str], locate: Locate) -> tuple[str, Locate]:
-    """``text`` with its escapes resolved, and how to find its places in the original."""
-    parts, starts, pieces, at, size = [], [], [], 0, 0  # pieces: start and end in text, kept as it was
-
-    def add(part: str, start: int, end: int, literal: bool) -> None:
-        nonlocal size
-        if part:
-            parts.append(part)
-            starts.append(size)
-            pieces.append((start, end, literal))
-            size += len(part)
-
+def _unescaped(text: str, escapes: re.Pattern, decode: Callable[[str], str], places: Places) -> tuple[str, Places]:
+    """``text`` with its escapes resolved, and where each of its characters lies in the original."""
+    starts, ends = (np.arange(len(text)), np.arange(1, len(text) + 1)) if places is None else places
+    parts, begins, finishes, at = [], [], [], 0
     for m in escapes.finditer(text):
-        add(text[at : m.start()], at, m.start(), True)
-        add(decode(m.group()), m.start(), m.end(), False)
+        decoded = decode(m.group())
+        parts += [text[at : m.start()], decoded]
+        begins += [starts[at : m.start()], np.full(len(decoded), starts[m.start()])]
+        finishes += [ends[at : m.start()], np.full(len(decoded), ends[m.end() - 1])]
         at = m.end()
-    add(text[at:], at, len(text), True)
-
-    def placed(start: int, end: int) -> Span:
-        i, j = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
-        first = pieces[i][0] + (start - starts[i] if pieces[i][2] else 0)
-        last = pieces[j][0] + end - starts[j] if pieces[j][2] else pieces[j][1]
-        return locate(first, last)
-
-    return "".join(parts), placed
+    inner = "".join([*parts, text[at:]])
+    return inner, (np.concatenate([*begins, starts[at:]]), np.concatenate([*finishes, ends[at:]]))
 
 
 def _from_url(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+    return bytes.fromhex(DEEP_URL.sub("%25", run).replace("%", "")).decode("utf-8", "replace")
 
 
 def _from_unicode(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+    return bytes.fromhex(DEEP_UNICODE.sub(r"\\u005c", run).replace("\\u", "")).decode("utf-16-be", "replace")
 
 
 def _runs(text: str) -> Iterator[tuple[int, int, list[Span]]]:
@@ -279,19 +269,19 @@ def scan(text: str) -> tuple[set[tuple[int, int, int]], int]:
     """Credentials in all layers below ``text``, and the number of cuts behind which data may stay closed."""
     found: set[tuple[int, int, int]] = set()
     runs: set[tuple[str, Span, tuple[str, ...]]] = set()  # base64 with its place and lines
-    worklist: list[tuple[str, Locate]] = [(text, _as_is)]
+    worklist: list[tuple[str, Places]] = [(text, None)]
     seen = {hash(text)}
     while worklist:
-        layer, locate = worklist.pop()
+        layer, places = worklist.pop()
         if layer is not text:
             for start, kind, end in find(layer):
-                start, end = locate(start, end)
+                start, end = _place(places, start, end)
                 found.add((start, kind, end))
         for start, end, lines in _runs(layer):
-            runs.add((layer[start:end], locate(start, end), tuple(layer[i:j] for i, j in lines)))
+            runs.add((layer[start:end], _place(places, start, end), tuple(layer[i:j] for i, j in lines)))
         for mark, escapes, decode in ESCAPES:
             if mark in layer and escapes.search(layer):
-                inner = _unescaped(layer, escapes, decode, locate)
+                inner = _unescaped(layer, escapes, decode, places)
                 if (key := hash(inner[0])) not in seen:
                     seen.add(key)
                     worklist.append(inner)

@@ -129,6 +129,16 @@ def test_secrets_are_reported_at_every_place_that_holds_them():
     assert secrets.scan(text) == (places, 0)
 
 
+def test_secrets_are_found_below_any_number_of_escapes():
+    for deep in ("%" + "25" * 100_000 + "3D", r"\u005c" + "u005c" * 100_000 + "u003d", "%" + "25" * 7 + "3D"):
+        text = f"é token{deep}abcdef12345 end"
+        assert secrets.scan(text)[0] == {(2, 0, len(text) - 4)}
+    escaped = "token=abcdef12345 é"
+    for _ in range(1200):  # every level also escapes a letter, so none can be skipped
+        escaped = escaped.replace("%", "%25", 1) if "%" in escaped else escaped.replace("=", "%3D")
+    assert secrets.scan(f"x {escaped}")[0] == {(2, 0, len(escaped))}
+
+
 def test_secrets_are_found_in_wrapped_base64():
     rng = random.Random(7)
     key = "AKIA" + "ABCDEFGH12345678"
