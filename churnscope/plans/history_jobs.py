@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import history
+from churnscope.operators import cohorts, history
 from churnscope.sources.partitions import customer_bucket, read_partitions, replace_partitions
 from churnscope.sources.subscribers import clean
-from churnscope.sources.tables import new_run_dir, read_subscriber_extract
+from churnscope.sources.tables import new_run_dir, read_subscriber_extract, read_table
 
 
 def merge_history(spark: SparkSession, rows: DataFrame, table_root: str) -> DataFrame:
@@ -62,3 +64,10 @@ def retention_outreach_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 def autopay_migration_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue kept if Electronic check payers churned like automatic payers."""
     return history.autopay_migration_value(history.newest_records(_rows(spark, tables_dir)))
+
+
+def cohort_retention(
+    spark: SparkSession, tables_dir: str, first_unobserved: dt.date = dt.date(2027, 1, 1)
+) -> DataFrame:
+    """Accounts by opening month: how many are left after each month."""
+    return cohorts.cohort_retention(read_table(spark, tables_dir, "account_register"), first_unobserved)
