@@ -91,7 +91,7 @@ def test_classifier_matches_ridge_newton_fit(spark, design):
     x, y = to_numpy(train)
     beta, _ = newton_logit(x, y, ridge=1.0)
     spark_beta = np.array([fitted.intercept, *fitted.coefficients])
-    assert np.allclose(spark_beta, beta, rtol=1e-4, atol=1e-6)
+    assert np.allclose(spark_beta, beta, rtol=1e-6, atol=1e-6)
     train.unpersist()
 
 
