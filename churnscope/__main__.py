@@ -16,10 +16,10 @@ import argparse
 import inspect
 import sys
 
-from churnscope.plans import model_jobs, pipeline, quality_jobs, reports, state_jobs
+from churnscope.plans import history_jobs, model_jobs, pipeline, quality_jobs, reports, state_jobs
 from churnscope.streaming import jobs as streaming_jobs
 
-JOB_MODULES = (reports, quality_jobs, model_jobs, state_jobs, pipeline, streaming_jobs)
+JOB_MODULES = (reports, quality_jobs, model_jobs, history_jobs, state_jobs, pipeline, streaming_jobs)
 
 
 def find_job(name: str):

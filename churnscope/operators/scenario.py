@@ -79,6 +79,15 @@ def _roi(saved: Column, c: Column) -> Column:
     return round_half_away(F.try_divide(F.lit(100.0) * (saved - c), c), 1)
 
 
+def measured_roi_pct() -> Column:
+    """ROI of a campaign at ``measured_effectiveness_pct`` and ``measured_cost`` per customer."""
+    a = F.col("active_customers")
+    saved = _saved(
+        a * F.col("churn_rate"), F.col("measured_effectiveness_pct"), F.col("avg_monthly_bill"), F.col("horizon_months")
+    )
+    return _roi(saved, a * F.col("measured_cost"))
+
+
 def roi_scenario(
     campaign: DataFrame,
     effectiveness_pct: Sequence[int] = DEFAULT_EFFECTIVENESS_PCT,

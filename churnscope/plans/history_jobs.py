@@ -7,10 +7,35 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.operators import cohorts, history
-from churnscope.sources.partitions import customer_bucket, read_partitions, replace_partitions
-from churnscope.sources.subscribers import clean
-from churnscope.sources.tables import new_run_dir, read_subscriber_extract, read_table
+from churnscope.operators import accounts, campaigns, cohorts, history
+from churnscope.plans import reports, state_jobs
+from churnscope.sources.partitions import customer_bucket, empty_partitions, read_partitions, replace_partitions
+from churnscope.sources.subscribers import EXTRACT_SCHEMA, SEGMENT_DIMS, clean
+from churnscope.sources.tables import BATCHES_TABLE, SCENARIOS_TABLE, new_run_dir, read_subscriber_extract, read_table
+
+
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return clean(spark.createDataFrame([], EXTRACT_SCHEMA)).withColumn("bucket", customer_bucket())
+
+
+def _stored_records(spark: SparkSession, table_root: str) -> DataFrame:
+    schema = history.customer_records(_no_rows(spark), "batch_id", "bucket").schema
+    return read_partitions(spark, f"{table_root}/records", schema, filled="customer_id")
+
+
+def _placed_versions(records: DataFrame) -> DataFrame:
+    return history.versions(history.customer_records(records)).withColumn("bucket", customer_bucket())
+
+
+def _buckets(records: DataFrame) -> list[int]:
+    # At most CUSTOMER_BUCKETS numbers.
+    return [r.bucket for r in records.select("bucket").distinct().collect()]
+
+
+def read_history(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored versions of all customers."""
+    schema = _placed_versions(_no_rows(spark)).schema
+    return read_partitions(spark, f"{table_root}/versions", schema, filled="customer_id").drop("bucket")
 
 
 def merge_history(spark: SparkSession, rows: DataFrame, table_root: str) -> DataFrame:
@@ -21,18 +46,32 @@ def merge_history(spark: SparkSession, rows: DataFrame, table_root: str) -> Data
     out again, from all their records. So a late record splits or joins past
     versions, and a batch that comes again replaces itself.
     """
-    records_path, versions_path = f"{table_root}/records", f"{table_root}/versions"
-    placed = rows.withColumn("bucket", customer_bucket())
-    records = history.customer_records(placed, "batch_id", "bucket")
-    replace_partitions(records, records_path, "batch_id", "bucket")
-    stored = read_partitions(spark, records_path, records.schema)
-    given = rows.select("batch_id").distinct()
-    # At most CUSTOMER_BUCKETS numbers.
-    touched = [r.bucket for r in stored.join(given, "batch_id", "left_semi").select("bucket").distinct().collect()]
-    merged = history.customer_records(stored.where(F.col("bucket").isin(touched)), "bucket")
-    changed = history.versions(merged.drop("bucket")).withColumn("bucket", customer_bucket())
-    replace_partitions(changed, versions_path, "bucket")
-    return read_partitions(spark, versions_path, changed.schema).drop("bucket")
+    records = history.customer_records(rows.withColumn("bucket", customer_bucket()), "batch_id", "bucket")
+    replace_partitions(records, f"{table_root}/records", "batch_id", "bucket")
+    stored = _stored_records(spark, table_root)
+    touched = _buckets(stored.join(rows.select("batch_id").distinct(), "batch_id", "left_semi"))
+    changed = _placed_versions(stored.where(F.col("bucket").isin(touched)))
+    replace_partitions(changed, f"{table_root}/versions", "bucket")
+    return read_history(spark, table_root)
+
+
+def withdraw_from_history(spark: SparkSession, batch_ids: DataFrame, table_root: str) -> DataFrame:
+    """Undo what the batches in column ``batch_id`` did to the stored history; returns the history.
+
+    Buckets with customers of these batches are worked out again from the other
+    batches' records. The withdrawn records go last, so a run that stopped
+    half-way is simply started again.
+    """
+    stored = _stored_records(spark, table_root)
+    withdrawn = stored.join(batch_ids, "batch_id", "left_semi").select("batch_id", "bucket").distinct()
+    left = stored.join(batch_ids, "batch_id", "left_anti")
+    touched = _buckets(withdrawn)
+    changed = _placed_versions(left.where(F.col("bucket").isin(touched)))
+    replace_partitions(changed, f"{table_root}/versions", "bucket")
+    emptied = [(b,) for b in set(touched).difference(_buckets(left))]
+    empty_partitions(spark.createDataFrame(emptied, "bucket int"), f"{table_root}/versions", changed.schema)
+    empty_partitions(withdrawn, f"{table_root}/records", stored.schema)
+    return read_history(spark, table_root)
 
 
 def subscriber_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -71,3 +110,50 @@ def cohort_retention(
 ) -> DataFrame:
     """Accounts by opening month: how many are left after each month."""
     return cohorts.cohort_retention(read_table(spark, tables_dir, "account_register"), first_unobserved)
+
+
+def _register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "account_register")
+
+
+def revenue_at_risk_backtest(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Revenue at risk as projected on a past day, next to what the following year really took."""
+    current = history.newest_records(_rows(spark, tables_dir))
+    return accounts.revenue_at_risk_backtest(_register(spark, tables_dir), current, start)
+
+
+def churn_change_by_segment(spark: SparkSession, tables_dir: str, later_year: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Why yearly churn changed: segments leaving at other rates, or customers in other segments."""
+    current = history.newest_records(_rows(spark, tables_dir), SEGMENT_DIMS)
+    return accounts.churn_change_by_segment(_register(spark, tables_dir), current, later_year)
+
+
+def campaign_results(
+    spark: SparkSession, tables_dir: str, first_unobserved: dt.date = dt.date(2027, 1, 1)
+) -> DataFrame:
+    """What past retention campaigns cost and how many expected leavers stayed."""
+    return campaigns.campaign_results(
+        read_table(spark, tables_dir, "campaign_contacts"),
+        _register(spark, tables_dir),
+        read_table(spark, tables_dir, SCENARIOS_TABLE),
+        reports.top_risk_segment(spark, tables_dir),
+        first_unobserved,
+    )
+
+
+def withdraw_batches(spark: SparkSession, batch_ids: DataFrame, clean_root: str, history_root: str) -> DataFrame:
+    """Take faulty batches back out of the clean table and the history; returns the history."""
+    state_jobs.withdraw_loaded_batches(spark, batch_ids, clean_root)
+    return withdraw_from_history(spark, batch_ids, history_root)
+
+
+def batch_withdrawal(
+    spark: SparkSession, tables_dir: str, source_system: str = "billing-export", state_dir: str | None = None
+) -> DataFrame:
+    """Load all batches, then withdraw those that one source system produced; returns the history."""
+    root = state_dir or new_run_dir(spark, "batch_withdrawal")
+    raw = read_subscriber_extract(spark, tables_dir)
+    state_jobs.load_new_batches(spark, raw, f"{root}/clean")
+    merge_history(spark, clean(raw), f"{root}/history")
+    faulty = read_table(spark, tables_dir, BATCHES_TABLE).where(F.col("source_system") == source_system)
+    return withdraw_batches(spark, faulty.select("batch_id"), f"{root}/clean", f"{root}/history")

@@ -24,7 +24,7 @@ from churnscope.functions.labels import tenure_bucket
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts
 from churnscope.operators.current_state import STATE_COLUMNS, STORED_COLUMNS, latest_per_customer, merge_latest
-from churnscope.sources.partitions import customer_bucket, read_partitions, replace_partitions
+from churnscope.sources.partitions import customer_bucket, empty_partitions, read_partitions, replace_partitions
 from churnscope.sources.subscribers import (
     CLEAN_COLUMNS,
     EXTRACT_SCHEMA,
@@ -121,7 +121,13 @@ def load_new_batches(
 
 
 def read_loaded_rows(spark: SparkSession, table_root: str) -> DataFrame:
-    return read_partitions(spark, table_root, clean_table_schema(spark)).select(*CLEAN_COLUMNS)
+    return read_partitions(spark, table_root, clean_table_schema(spark), filled="loaded_at").select(*CLEAN_COLUMNS)
+
+
+def withdraw_loaded_batches(spark: SparkSession, batch_ids: DataFrame, table_root: str) -> None:
+    """Take the batches in column ``batch_id`` out of the clean table; they can be loaded again."""
+    held = read_loaded_rows(spark, table_root).select("batch_id").join(batch_ids, "batch_id", "left_semi")
+    empty_partitions(held, table_root, clean_table_schema(spark))
 
 
 def incremental_batch_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -35,8 +35,22 @@ def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     )
 
 
-def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, without rows if nothing was written yet."""
+def read_partitions(spark: SparkSession, path: str, schema: T.StructType, filled: str | None = None) -> DataFrame:
+    """The table at ``path``, without rows if nothing was written yet.
+
+    ``filled`` names a column that real rows never leave null; it tells them
+    from the rows that :func:`empty_partitions` writes.
+    """
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.where(F.col(filled).isNotNull()) if filled else rows
+
+
+def empty_partitions(keys: DataFrame, path: str, schema: T.StructType) -> None:
+    """Take all rows out of the partitions that the rows of ``keys`` name.
+
+    Spark replaces only partitions that get rows, so each keeps one row of nulls.
+    """
+    blank = [F.col(f.name) if f.name in keys.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    replace_partitions(keys.distinct().select(*blank), path, *keys.columns)
