@@ -15,7 +15,7 @@ import random
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnscope.llm.ranks import seeded_fraction, with_rank
+from churnscope.llm.ranks import packed_columns, seeded_fraction, with_rank
 from churnscope.llm.storage import stored
 from churnscope.llm.words import count_words
 from churnscope.sources.tables import read_table
@@ -56,11 +56,18 @@ def mix_sources(df: DataFrame, share: float = 1.5, most: float = 2.0, seed: int
     ``df`` should hold ids and sizes, not texts: it is stored once and ranked
     by size within each source. A document is taken at most ``most`` times,
     rounded up. A source without words gets target 0 and no copies. Null is a
-    source like any other. Reruns give the same copies.
+    source like any other. Reruns give the same copies. Columns that ``df`` has
+    under the names of the added ones are replaced.
     """
     rows = stored(
-        df.withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-        .withColumn("_tie", seeded_fraction(seed, "doc_id")),
+        df.select(
+            packed_columns(df, "source_size", "target", "copies"),
+            "doc_id",
+            "source",
+            "size",
+            F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
+            seeded_fraction(seed, "doc_id").alias("_tie"),
+        ),
         "mix-rows",
     )
     sizes = rows.groupBy("_source", "source").agg(F.sum("size").alias("source_size"))
@@ -69,7 +76,7 @@ def mix_sources(df: DataFrame, share: float = 1.5, most: float = 2.0, seed: int
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.lit(random.Random(seed).random())
     copies = F.floor(expected * (F.col("rank") + 1) + offset) - F.floor(expected * F.col("rank") + offset)
-    return ranked.join(targets, "_source").select(*df.columns, "source_size", "target", copies.alias("copies"))
+    return ranked.join(targets, "_source").select("_row.*", "source_size", "target", copies.alias("copies"))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ def seeded_fraction(seed: int, *cols: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(2**52)) / F.lit(float(2**52))
 
 
+def packed_columns(df: DataFrame, *added: str) -> Column:
+    """All columns of ``df`` but those named like ``added`` ones, as the struct ``_row``.
+
+    So no name of the caller can clash with those that an operator uses inside.
+    """
+    return F.struct(*[df[f"`{c}`"] for c in df.columns if c.lower() not in added]).alias("_row")
+
+
 def with_rank(df: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """Add ``rank`` (from 0, by ``order``) within ``group`` and the group's ``group_rows``.
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer, models
 from churnscope.sources.tables import read_table
 
 SPACE = "▁"  # the mark that SentencePiece writes for a space
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # piece types of the model format
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # piece types of the model format
 UNIGRAM, BPE = 1, 2  # model types of the model format
 # Texts of each task whose ids are compared with the SentencePiece library, and texts encoded at once.
 COMPARED_TEXTS = 5
@@ -45,13 +46,19 @@ def _merges(pieces: list) -> list[tuple[str, str]]:
 
 
 class PieceEncoder:
-    """Gives the ids and texts of a SentencePiece ``model`` (the file's bytes)."""
+    """Gives the ids and texts of a SentencePiece ``model`` (the file's bytes).
+
+    Models with user-defined pieces are refused: these are cut out of a text
+    before anything else, which the rebuilt model would not do.
+    """
 
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         pieces, kind = proto.pieces, proto.trainer_spec.model_type
         unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
         fallback = proto.trainer_spec.byte_fallback
+        if own := [p.piece for p in pieces if p.type == USER_DEFINED]:
+            raise ValueError(f"the model has user-defined pieces, such as {own[0]!r}")
         if kind == BPE:
             vocabulary = {p.piece: i for i, p in enumerate(pieces)}
             core = models.BPE(
@@ -66,7 +73,7 @@ class PieceEncoder:
         self.characters = SentencePieceNormalizer(model_proto=model) if self.rules.precompiled_charsmap else None
         crossing = any(SPACE in p.piece.lstrip(SPACE) for p in pieces)
         self.words = re.compile(r"(?s).+" if crossing else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids of a word, four bytes each
         self.surfaces = [self._surface(p, proto.trainer_spec.unk_surface) for p in pieces]
 
     @staticmethod
@@ -87,13 +94,17 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, without begin or end marks."""
+        return [ids.tolist() for ids in self.encode_arrays(texts)]
+
+    def encode_arrays(self, texts: list[str]) -> list[np.ndarray]:
+        """The same as arrays, which are put together without touching single ids."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         words = [self.words.findall(self.normalise(t)) for t in texts]
         new = list(set().union(*words).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in encoded)))
-        return [list(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
+        self.known.update(zip(new, (array("i", e.ids).tobytes() for e in encoded)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype=np.intc) for w in words]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
@@ -110,20 +121,22 @@ def check_parity(encoder: PieceEncoder, reference: SentencePieceProcessor, texts
 
 def _use_threads(threads: int) -> None:
     """Threads of the encoder in this Python worker; has no effect after its first batch."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "true" if threads > 1 else "false")
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")
     os.environ.setdefault("RAYON_NUM_THREADS", str(threads))
 
 
 def with_token_ids(
-    df: DataFrame, model_file: str, text: str = "text", out: str = "token_ids", round_trip: str = "", threads: int = 1
+    df: DataFrame, model_file: str, text: str = "text", out: str = "token_ids", round_trip: str = "", threads: int = 0
 ) -> DataFrame:
     """Add the token ids of the column ``text``, without begin or end marks.
 
     ``round_trip`` names a further column that tells whether the ids decode to
     the same text again. ``model_file`` is read here and sent to the tasks.
-    ``threads`` should be the cores of a task. Null and empty texts give an
-    empty list.
+    Each task encodes its batches in ``threads`` threads: by default one for each
+    of its cores, and two at least, as cores idle while other tasks wait for
+    rows. Null and empty texts give an empty list.
     """
+    threads = threads or max(2, int(df.sparkSession.sparkContext.getConf().get("spark.task.cpus", "1")))
     with open(model_file, "rb") as file:
         model = df.sparkSession.sparkContext.broadcast(file.read())
 
@@ -138,8 +151,8 @@ def with_token_ids(
                 if not compared:
                     check_parity(encoder, SentencePieceProcessor(model_proto=model.value), texts[:COMPARED_TEXTS])
                     compared = True
-                ids = encoder.encode(texts)
-                same = [not round_trip or encoder.decode(i) == t for i, t in zip(ids, texts)]
+                ids = encoder.encode_arrays(texts)
+                same = [not round_trip or encoder.decode(i.tolist()) == t for i, t in zip(ids, texts)]
                 yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": same})
 
     own = [c for c in df.columns if c not in (out, round_trip)]

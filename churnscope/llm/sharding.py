@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm.ranks import seeded_fraction, with_rank
+from churnscope.llm.ranks import packed_columns, seeded_fraction, with_rank
 from churnscope.llm.storage import stored
 from churnscope.sources.tables import read_table
 
@@ -22,22 +22,26 @@ def assign_shards(df: DataFrame, stratum: str, identity: list[str], shards: int,
     Shard sizes differ by at most one row. ``identity`` names the columns that
     tell rows apart; rows equal in all of them are interchangeable. A null
     stratum is a stratum of its own. ``df`` should hold ids, not texts: it is
-    stored once and sorted twice.
+    stored once and sorted twice. Columns that it has under the names of the
+    added ones are replaced.
     """
-    own = df.columns
     rows = stored(
-        df.withColumn("_stratum", F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("")))
-        .withColumn("_shuffle", seeded_fraction(seed, *identity)),
+        df.select(
+            packed_columns(df, "shard", "slot"),
+            F.struct(*identity).alias("_identity"),
+            F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit("")).alias("_stratum"),
+            seeded_fraction(seed, *identity).alias("_shuffle"),
+        ),
         "shard-rows",
     )
     total = rows.count()
-    within = with_rank(rows, ["_stratum"], ["_shuffle", *identity])
+    within = with_rank(rows, ["_stratum"], ["_shuffle", "_identity"])
     fraction = ((F.col("rank") + 0.5) / F.col("group_rows")).alias("_fraction")
-    fractions = stored(within.select(*own, "_stratum", "_shuffle", fraction), "shard-fractions")
-    ranked = with_rank(fractions, [], ["_fraction", "_shuffle", "_stratum", *identity])
+    fractions = stored(within.select("_row", "_identity", "_stratum", "_shuffle", fraction), "shard-fractions")
+    ranked = with_rank(fractions, [], ["_fraction", "_shuffle", "_stratum", "_identity"])
     first = F.expr(f"(_shard * {total} + {shards - 1}) div {shards}")
     return ranked.withColumn("_shard", F.expr(f"rank * {shards} div {max(total, 1)}")).select(
-        *own, F.col("_shard").cast("int").alias("shard"), (F.col("rank") - first).alias("slot")
+        "_row.*", F.col("_shard").cast("int").alias("shard"), (F.col("rank") - first).alias("slot")
     )
 
 

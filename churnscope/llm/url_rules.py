@@ -10,7 +10,6 @@ blocked. Few labels count less, and the host's other labels fill in.
 from __future__ import annotations
 
 import string
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -99,21 +98,46 @@ def _branches(rows: DataFrame) -> DataFrame:
     )
 
 
+def _common_runs(rows: DataFrame) -> DataFrame:
+    """(``host``, ``template``, ``_run``): the segments that all longer addresses of a place go on with.
+
+    Places with too few addresses for a named segment are left out.
+    """
+    places = rows.where(F.size("_left") > 0).groupBy("host", "template")
+    # What the first and the last in order share, all between them share too.
+    ends = places.agg(F.count("*").alias("rows"), F.min("_left").alias("low"), F.max("_left").alias("high"))
+    parting = F.array_position(F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b)), False)
+    shared = F.when(parting == 0, F.size("low")).otherwise(parting - 1).cast("int")
+    return ends.where(F.col("rows") >= LEAST_ADDRESSES).select("host", "template", F.slice("low", 1, shared).alias("_run"))
+
+
 def with_template(rows: DataFrame) -> DataFrame:
-    """Add ``template`` to rows with ``host``, ``path`` and ``blocked`` (boolean, null without a label)."""
+    """Add ``template`` to rows with ``host``, ``path`` and ``blocked`` (boolean, null without a label).
+
+    Each round takes every place of the tree to its next fork and past it, so
+    long addresses without forks need no more rounds than short ones.
+    """
     own = rows.columns
-    rows = rows.withColumn("template", F.lit("")).withColumn("_segments", F.array_remove(F.split("path", "/"), ""))
-    for level in count():
-        rows = stored(rows.withColumn("segment", F.get("_segments", F.lit(level))), "url-tree")
-        places = rows.where("segment is not null").groupBy("host", "template").agg(F.count("*").alias("rows"))
-        if places.where(F.col("rows") >= LEAST_ADDRESSES).isEmpty():
+    rows = rows.withColumn("template", F.lit("")).withColumn("_left", F.array_remove(F.split("path", "/"), ""))
+    while True:
+        rows = stored(rows, "url-tree")
+        runs = stored(_common_runs(rows), "url-runs")
+        if runs.isEmpty():
             break  # no segment from here on can keep its name
+        run = F.when(F.size("_left") > 0, F.col("_run"))
+        passed = F.coalesce(F.size(run), F.lit(0))
+        named = F.when(passed > 0, F.concat(F.lit("/"), F.array_join(run, "/"))).otherwise("")
+        rows = rows.join(runs, ["host", "template"], "left").select(
+            *own,
+            F.concat("template", named).alias("template"),
+            F.get("_left", passed).alias("segment"),
+            F.slice("_left", passed + 2, F.size("_left")).alias("_left"),
+        )
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("branch", F.lit("*"))))
         rows = rows.join(_branches(rows), ["host", "template", "segment"], "left").select(
-            *own, "_segments", F.concat("template", step).alias("template")
+            *own, "_left", F.concat("template", step).alias("template")
         )
-    unnamed = F.repeat(F.lit("/*"), F.greatest(F.size("_segments") - level, F.lit(0)))
-    return rows.select(*own, F.concat("template", unnamed).alias("template"))
+    return rows.select(*own, F.concat("template", F.repeat(F.lit("/*"), F.size("_left"))).alias("template"))
 
 
 def with_blocked_share(rows: DataFrame) -> DataFrame:

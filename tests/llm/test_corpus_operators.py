@@ -94,6 +94,18 @@ def test_sentencepiece_character_maps_equal_the_library():
         assert sentencepiece.PieceEncoder(model.getvalue()).encode(given) == library.encode(given)
 
 
+def test_sentencepiece_refuses_user_defined_pieces():
+    from sentencepiece import SentencePieceTrainer
+
+    model = io.BytesIO()
+    SentencePieceTrainer.train(
+        sentence_iterator=iter([words(random.Random(9), 20)] * 50), model_writer=model, vocab_size=30,
+        user_defined_symbols=["<sep>"], minloglevel=2,
+    )
+    with pytest.raises(ValueError, match="<sep>"):
+        sentencepiece.PieceEncoder(model.getvalue())
+
+
 def test_shards_have_equal_rows_and_the_mixture(spark):
     rows = [(i, f"t{i % 50}", "big" if i % 3 else "small") for i in range(900)] + [(5, "t5", None)] * 7
     got = sharding.assign_shards(texts(spark, rows), "source", ["doc_id", "text"], shards=8, seed=3).collect()
@@ -105,6 +117,21 @@ def test_shards_have_equal_rows_and_the_mixture(spark):
     assert sharding.assign_shards(texts(spark, []), "source", ["doc_id"], shards=8).collect() == []
 
 
+def test_columns_of_the_caller_survive_ranking(spark):
+    inside = ["rank", "group_rows", "_shard", "_at", "_part", "_source", "_tie", "a.b"]
+    named = [F.concat(F.lit(f"{c} "), F.col("doc_id").cast("string")).alias(c) for c in inside]
+    rows = [(i, None if i % 5 == 0 else "t", "ab"[i % 2]) for i in range(40)] + [(None, "t", None)] * 2
+    df = texts(spark, rows, extra=False).select("*", F.lit(2).cast("long").alias("size"), *named)
+    clashing = df.withColumns({c: F.lit("old") for c in ("Shard", "slot", "target", "copies", "source_size")})
+    shards = sharding.assign_shards(clashing, "source", ["doc_id", "text"], shards=4)
+    mix = mixing.mix_sources(clashing)
+    for got, added in ((shards, ["shard", "slot"]), (mix, ["source_size", "target", "copies"])):
+        assert got.columns == [c for c in clashing.columns if c.lower() not in added] + added
+        found = got.collect()
+        assert len(found) == 42 and "old" not in {r[c] for r in found for c in added}
+        assert all(r[c] == (None if r.doc_id is None else f"{c} {r.doc_id}") for r in found for c in inside)
+
+
 def test_secrets_are_found_below_encodings(spark):
     plain = 'x api_key = "abcdef123456" y'
     key = "AKIA" + "ABCDEFGH12345678"
@@ -322,3 +349,13 @@ def test_templates_tell_deep_branches_apart(spark):
         ("/a/b/c/d/bad/*", "block"): 100,
         ("/a/b/c/d/good/*", "allow"): 1000,
     }
+
+
+def test_long_addresses_keep_their_common_segments(spark):
+    deep = "/".join(f"s{i}" for i in range(60))
+    given = [f"http://long.com/{deep}/{i}/end" for i in range(5)] + [f"http://long.com/{deep}", "http://long.com/s0/other/x"]
+    given += [f"http://users.com/user/{i}/photos" for i in range(9)] + [f"http://few.com/{deep}"] * 4
+    pages = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
+    got = [r.template for r in url_rules.judged_addresses(pages).orderBy("page_id").collect()]
+    assert got[:7] == [f"/{deep}/*/end"] * 5 + [f"/{deep}", "/s0/*/*"]
+    assert got[7:] == ["/user/*/photos"] * 9 + ["/*" * 60] * 4
