@@ -22,20 +22,30 @@ STATE = (*SEGMENT_DIMS, "monthly_charges", "churn")
 AUTOMATIC_PAYMENTS = ("Bank transfer (automatic)", "Credit card (automatic)")
 
 
-def customer_records(rows: DataFrame, *more_keys: str, columns: Sequence[str] = STATE) -> DataFrame:
-    """One row per customer and capture time; each column takes its largest value that is not null."""
+def customer_records(
+    rows: DataFrame, columns: Sequence[str] = STATE, gathered_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per customer and capture time; each column takes its largest value that is not null.
+
+    ``gathered_by`` names columns that follow from the customer_id and by which the
+    rows are dealt to tasks already; they are kept, and the rows stay where they are.
+    """
     known = rows.where(F.col("customer_id").isNotNull())
-    return known.groupBy("customer_id", "extracted_at", *more_keys).agg(*[F.max(c).alias(c) for c in columns])
+    return known.groupBy(*gathered_by, "customer_id", "extracted_at").agg(*[F.max(c).alias(c) for c in columns])
 
 
-def versions(records: DataFrame) -> DataFrame:
-    """Versions of each customer with their validity, from one record per capture time."""
-    by_time = Window.partitionBy("customer_id").orderBy("extracted_at")
+def versions(records: DataFrame, gathered_by: Sequence[str] = ()) -> DataFrame:
+    """Versions of each customer with their validity, from one record per capture time.
+
+    ``gathered_by`` is that of :func:`customer_records`.
+    """
+    customer = Window.partitionBy(*gathered_by, "customer_id")
+    by_time = customer.orderBy("extracted_at")
     state = F.struct(*STATE)
     numbered = records.select(
         "*",
         F.row_number().over(by_time).alias("_number"),
-        F.count("*").over(Window.partitionBy("customer_id")).alias("_all"),
+        F.count("*").over(customer).alias("_all"),
         state.eqNullSafe(F.lag(state).over(by_time)).alias("_same"),
     )
     next_number = F.coalesce(F.lead("_number").over(by_time), F.col("_all") + 1)
@@ -45,6 +55,7 @@ def versions(records: DataFrame) -> DataFrame:
         F.lead("extracted_at").over(by_time).alias("valid_to"),
         *STATE,
         (next_number - F.col("_number")).cast("bigint").alias("records"),
+        *gathered_by,
     )
 
 

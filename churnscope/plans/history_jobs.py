@@ -6,52 +6,74 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.operators import accounts, campaigns, cohorts, history
 from churnscope.plans import reports, state_jobs
-from churnscope.sources.partitions import customer_bucket, empty_partitions, read_partitions, replace_partitions
+from churnscope.sources.partitions import (
+    GATHERED_BY,
+    customer_bucket,
+    empty_partitions,
+    gather_customers,
+    read_partitions,
+    replace_gathered_partitions,
+)
 from churnscope.sources.subscribers import EXTRACT_SCHEMA, SEGMENT_DIMS, clean
 from churnscope.sources.tables import BATCHES_TABLE, SCENARIOS_TABLE, new_run_dir, read_subscriber_extract, read_table
 
 
+RECORD_COLUMNS = ("customer_id", "extracted_at", *history.STATE)
+
+
 def _no_rows(spark: SparkSession) -> DataFrame:
-    return clean(spark.createDataFrame([], EXTRACT_SCHEMA)).withColumn("bucket", customer_bucket())
+    return clean(spark.createDataFrame([], EXTRACT_SCHEMA))
 
 
 def _stored_records(spark: SparkSession, table_root: str) -> DataFrame:
-    schema = history.customer_records(_no_rows(spark), "batch_id", "bucket").schema
+    schema = _no_rows(spark).select(*RECORD_COLUMNS, "batch_id").schema
     return read_partitions(spark, f"{table_root}/records", schema, filled="customer_id")
 
 
-def _placed_versions(records: DataFrame) -> DataFrame:
-    return history.versions(history.customer_records(records)).withColumn("bucket", customer_bucket())
+def _buckets(records: DataFrame) -> set[int]:
+    # At most CUSTOMER_BUCKETS numbers.
+    return {r.bucket for r in records.select(customer_bucket().alias("bucket")).distinct().collect()}
 
 
-def _buckets(records: DataFrame) -> list[int]:
-    # At most CUSTOMER_BUCKETS numbers.
-    return [r.bucket for r in records.select("bucket").distinct().collect()]
+def _versions_schema(spark: SparkSession) -> T.StructType:
+    return history.versions(history.customer_records(_no_rows(spark))).withColumn("bucket", customer_bucket()).schema
 
 
 def read_history(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored versions of all customers."""
-    schema = _placed_versions(_no_rows(spark)).schema
-    return read_partitions(spark, f"{table_root}/versions", schema, filled="customer_id").drop("bucket")
+    return read_partitions(spark, f"{table_root}/versions", _versions_schema(spark), filled="customer_id").drop("bucket")
+
+
+def _renew_versions(spark: SparkSession, records: DataFrame, buckets: set[int], table_root: str) -> None:
+    """Work out the versions of the customers in ``buckets`` again, from all ``records``."""
+    found = records.where(customer_bucket().isin(list(buckets))).select(*RECORD_COLUMNS)
+    gathered = gather_customers(found, history.customer_records)
+    changed = history.versions(history.customer_records(gathered, gathered_by=GATHERED_BY), GATHERED_BY)
+    replace_gathered_partitions(changed.drop("_task"), f"{table_root}/versions", "bucket")
+    emptied = [(b,) for b in buckets - _buckets(found)]
+    if emptied:
+        schema = _versions_schema(spark)
+        empty_partitions(spark.createDataFrame(emptied, "bucket int"), f"{table_root}/versions", schema)
 
 
 def merge_history(spark: SparkSession, rows: DataFrame, table_root: str) -> DataFrame:
     """Merge whole batches of clean rows into the stored history; returns the history.
 
-    The records of each batch are kept next to the versions, by batch and
-    customer bucket. Only buckets with customers of the given batches are worked
-    out again, from all their records. So a late record splits or joins past
-    versions, and a batch that comes again replaces itself.
+    What each batch says of its customers is kept next to the versions, by batch.
+    Only buckets with customers of the given batches are worked out again, from
+    all batches. So a late record splits or joins past versions, and a batch that
+    comes again replaces itself.
     """
-    records = history.customer_records(rows.withColumn("bucket", customer_bucket()), "batch_id", "bucket")
-    replace_partitions(records, f"{table_root}/records", "batch_id", "bucket")
-    stored = _stored_records(spark, table_root)
-    touched = _buckets(stored.join(rows.select("batch_id").distinct(), "batch_id", "left_semi"))
-    changed = _placed_versions(stored.where(F.col("bucket").isin(touched)))
-    replace_partitions(changed, f"{table_root}/versions", "bucket")
+    known = rows.where(F.col("customer_id").isNotNull())
+    batches = F.broadcast(known.select("batch_id").distinct())
+    touched = _buckets(known) | _buckets(_stored_records(spark, table_root).join(batches, "batch_id", "left_semi"))
+    # A batch lands in files of its own, so its rows lie together.
+    replace_gathered_partitions(known.select(*RECORD_COLUMNS, "batch_id"), f"{table_root}/records", "batch_id")
+    _renew_versions(spark, _stored_records(spark, table_root), touched, table_root)
     return read_history(spark, table_root)
 
 
@@ -63,14 +85,10 @@ def withdraw_from_history(spark: SparkSession, batch_ids: DataFrame, table_root:
     half-way is simply started again.
     """
     stored = _stored_records(spark, table_root)
-    withdrawn = stored.join(batch_ids, "batch_id", "left_semi").select("batch_id", "bucket").distinct()
+    withdrawn = stored.join(batch_ids, "batch_id", "left_semi")
     left = stored.join(batch_ids, "batch_id", "left_anti")
-    touched = _buckets(withdrawn)
-    changed = _placed_versions(left.where(F.col("bucket").isin(touched)))
-    replace_partitions(changed, f"{table_root}/versions", "bucket")
-    emptied = [(b,) for b in set(touched).difference(_buckets(left))]
-    empty_partitions(spark.createDataFrame(emptied, "bucket int"), f"{table_root}/versions", changed.schema)
-    empty_partitions(withdrawn, f"{table_root}/records", stored.schema)
+    _renew_versions(spark, left, _buckets(withdrawn), table_root)
+    empty_partitions(withdrawn.select("batch_id"), f"{table_root}/records", stored.schema)
     return read_history(spark, table_root)
 
 

@@ -7,6 +7,8 @@ a run that stops half-way is simply started again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,11 +16,47 @@ from pyspark.sql import types as T
 # Customers are dealt to so many partitions by a hash of their id.
 CUSTOMER_BUCKETS = 64
 
+# Ids are counted by hash slot; those in slots with more rows than this are reduced before they move.
+HASH_SLOTS = 65_536
+CROWDED_ROWS = 1_000_000
+
+# Grouping by these and the customer id needs no further shuffle of rows from gather_customers.
+GATHERED_BY = ("bucket", "_task")
+
+# A task keeps so many partitions open at once; it sorts its rows only if it meets more.
+OPEN_PARTITIONS = 100
+OPEN_PARTITIONS_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def customer_bucket(customer_id: str = "customer_id") -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
 
+def gather_customers(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring all rows of a customer into one task, which holds customers of one bucket only.
+
+    So rows move once, for grouping and for writing by bucket. They move as they
+    are, since reducing text columns first would sort the rows of every input task.
+    Only ids with very many rows go through ``reduce`` before, so that no task gets
+    them whole; it must keep the columns and be safe to apply again. Rows without
+    a customer_id are left out.
+    """
+    rows = rows.where(F.col("customer_id").isNotNull())
+    hashed = F.xxhash64("customer_id")
+    slot = F.pmod(hashed, F.lit(HASH_SLOTS))
+    counts = rows.groupBy(slot.alias("slot")).count()
+    # At most one number for every CROWDED_ROWS rows.
+    crowded = [r.slot for r in counts.where(F.col("count") > CROWDED_ROWS).collect()]
+    if crowded:
+        rows = rows.where(~slot.isin(crowded)).unionByName(reduce(rows.where(slot.isin(crowded))))
+    slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // CUSTOMER_BUCKETS)
+    # The bucket is the hash's last 6 bits; the others tell its customers apart.
+    part = F.pmod(F.shiftright(hashed, 6), F.lit(slices))
+    task = (customer_bucket() * F.lit(slices) + part).cast("int")
+    placed = rows.withColumns({"bucket": customer_bucket(), "_task": task})
+    return placed.repartitionById(CUSTOMER_BUCKETS * slices, F.col("_task"))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
@@ -26,13 +64,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def replace_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     """Write ``rows``, replacing the partitions by ``keys`` that they fall into and no others."""
-    (
-        rows.hint("rebalance", *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    replace_gathered_partitions(rows.hint("rebalance", *keys), path, *keys)
+
+
+def replace_gathered_partitions(rows: DataFrame, path: str, *keys: str) -> None:
+    """:func:`replace_partitions` for rows that mostly lie together by ``keys``: they are written where they are."""
+    conf = rows.sparkSession.conf
+    before = conf.get(OPEN_PARTITIONS_CONF)
+    conf.set(OPEN_PARTITIONS_CONF, OPEN_PARTITIONS)
+    try:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*keys)
+            .parquet(path)
+        )
+    finally:
+        conf.set(OPEN_PARTITIONS_CONF, before)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType, filled: str | None = None) -> DataFrame:

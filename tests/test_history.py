@@ -75,6 +75,14 @@ def test_a_late_record_splits_a_past_version(spark):
     assert spans([joined]) == [(1, 2, 70, 1), (2, 3, 90, 1), (3, None, 70, 2)]
 
 
+def test_a_batch_that_comes_again_replaces_all_its_records(spark):
+    root = new_run_dir(spark, "history-test")
+    for ids in (["a", "b", "c", "d"], ["a"]):
+        rows = clean(extract_rows(spark, *[{"customerID": i, "batch_id": 1} for i in ids]))
+        merged = history_jobs.merge_history(spark, rows, root)
+        assert sorted(r.customer_id for r in merged.collect()) == ids
+
+
 def expected_movement(versions: list) -> list:
     """Every customer's state at every month end, looked up one by one."""
     by_customer = defaultdict(list)
