@@ -24,7 +24,13 @@ from churnscope.functions.labels import tenure_bucket
 from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts
 from churnscope.operators.current_state import STATE_COLUMNS, STORED_COLUMNS, latest_per_customer, merge_latest
-from churnscope.sources.partitions import customer_bucket, empty_partitions, read_partitions, replace_partitions
+from churnscope.sources.partitions import (
+    customer_bucket,
+    empty_partitions,
+    read_partitions,
+    replace_gathered_partitions,
+    replace_partitions,
+)
 from churnscope.sources.subscribers import (
     CLEAN_COLUMNS,
     EXTRACT_SCHEMA,
@@ -104,7 +110,7 @@ def clean_table_schema(spark: SparkSession) -> T.StructType:
 def _not_in(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The ``rows`` of batches that ``table`` does not hold; only its folder names are read."""
     held = table.select(F.col("batch_id").alias("_held")).distinct()
-    return rows.join(held, F.col("batch_id").eqNullSafe(F.col("_held")), "left_anti")
+    return rows.join(F.broadcast(held), F.col("batch_id").eqNullSafe(F.col("_held")), "left_anti")
 
 
 def load_new_batches(
@@ -116,7 +122,8 @@ def load_new_batches(
     narrows the offer). Returns the loaded batches with their row counts.
     """
     new_rows = clean(_not_in(_only(raw, batch_ids), read_loaded_rows(spark, table_root)))
-    replace_partitions(new_rows.select(*CLEAN_COLUMNS), table_root, "batch_id")
+    # A batch lands in files of its own, so its rows lie together.
+    replace_gathered_partitions(new_rows.select(*CLEAN_COLUMNS), table_root, "batch_id")
     return read_loaded_rows(spark, table_root).groupBy("batch_id").agg(F.count("*").alias("rows")).orderBy("batch_id")
 
 

@@ -116,3 +116,13 @@ def test_stored_state_keeps_all_clean_columns(spark):
     stored = spark.read.parquet(root)
     assert set(stored.columns) == {*CLEAN_COLUMNS, "extracted_at", "bucket"} and stored.first()["gender"] == "Female"
     assert state_jobs.read_current_state(spark, root).columns == STATE_COLUMNS
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_new_batches_are_found_without_moving_rows(spark):
+    rows = extract_rows(spark, {"batch_id": 1})
+    assert "hashpartitioning(batch_id" not in plan_of(state_jobs._not_in(rows, state_jobs.read_loaded_rows(spark, scratch())))
+    assert "hashpartitioning(coalesce(batch_id" not in plan_of(state_jobs._not_in(rows, state_jobs.read_loaded_rows(spark, scratch())))
