@@ -11,8 +11,8 @@ merge. Hence
   applying one twice changes nothing;
 * a late row (captured weeks before it landed) replaces the stored record
   only when it is newer;
-* the aggregate is combined map-side, so a customer id that repeats in a
-  third of all rows never lands whole in one task.
+* rows can be reduced before they are brought together, so a customer id that
+  repeats in a third of all rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.sources.partitions import GATHERED_BY, gather_customers
 from churnscope.sources.subscribers import CLEAN_COLUMNS
 
 # Recency keys, most significant first.
@@ -48,9 +49,14 @@ STATE_COLUMNS = [
 STORED_COLUMNS = [*STATE_COLUMNS, *[c for c in CLEAN_COLUMNS if c not in STATE_COLUMNS]]
 
 
-def latest_per_customer(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+def latest_per_customer(
+    rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS, gathered_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per non-null customer_id: ``columns`` of its newest record.
 
+    ``gathered_by`` names columns that follow from the customer_id and by which the
+    rows are dealt to tasks already; they are kept, and the rows stay where they are.
+
     Only these columns are read and carried, so the scan is pruned to
     them and the aggregated struct stays narrow.
     """
@@ -58,16 +64,25 @@ def latest_per_customer(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS)
     record = F.struct(*[F.col(c) for c in RECENCY_KEYS + others])
     latest = (
         rows.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy(*gathered_by, "customer_id")
         .agg(F.max(record).alias("record"))
-        .select("customer_id", "record.*")
+        .select(*gathered_by, "customer_id", "record.*")
     )
-    return latest.select(*columns)
+    return latest.select(*columns, *gathered_by)
+
+
+def gathered_latest(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """:func:`latest_per_customer` for very many rows, with each customer's ``bucket``.
+
+    Rows move once and no task sorts them before.
+    """
+    gathered = gather_customers(rows.select(*columns), lambda some: latest_per_customer(some, columns))
+    return latest_per_customer(gathered, columns, GATHERED_BY).select(*columns, "bucket")
 
 
 def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The stored current-state rows after applying ``incoming`` rows."""
+    """The stored current-state rows after applying ``incoming`` rows, with each customer's ``bucket``."""
     rows = incoming.select(*STORED_COLUMNS)
     if current is not None:
         rows = current.select(*STORED_COLUMNS).unionByName(rows)
-    return latest_per_customer(rows, STORED_COLUMNS)
+    return gathered_latest(rows, STORED_COLUMNS)

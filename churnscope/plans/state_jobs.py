@@ -62,8 +62,7 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, table_root: str)
     # At most CUSTOMER_BUCKETS numbers.
     touched = [r.bucket for r in known.select(customer_bucket().alias("bucket")).distinct().collect()]
     stored = _stored_state(spark, table_root).where(F.col("bucket").isin(touched))
-    merged = merge_latest(stored, known).withColumn("bucket", customer_bucket())
-    replace_partitions(merged, table_root, "bucket")
+    replace_gathered_partitions(merge_latest(stored, known), table_root, "bucket")
     skipped = rows.where(F.col("customer_id").isNull()).count()
     log.info("rows without a customer_id left out of the current state: %d", skipped)
     return skipped

@@ -9,9 +9,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from churnscope.operators import marts
-from churnscope.operators.current_state import STATE_COLUMNS, latest_per_customer
+from churnscope.operators.current_state import STATE_COLUMNS, latest_per_customer, merge_latest
 from churnscope.operators.facts import segment_facts
 from churnscope.plans import state_jobs
+from churnscope.sources import partitions
 from churnscope.sources.subscribers import CLEAN_COLUMNS, clean
 from churnscope.sources.tables import read_subscriber_extract
 from compare import assert_rows_equal
@@ -122,6 +123,21 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_move_once_and_unsorted_into_the_current_state(spark):
+    rows = clean(extract_rows(spark, {}))
+    before, moved = plan_of(merge_latest(rows, rows)).split("Exchange")
+    assert "Aggregate" in before and "Aggregate" not in moved and "Sort" not in moved
+
+
+def test_customers_with_very_many_rows_are_reduced_before_they_move(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "CROWDED_ROWS", 5)
+    many = [{"customerID": "many", "tenure": t, "batch_id": t} for t in range(20)]
+    rows = clean(extract_rows(spark, *many, {"customerID": "one"}, {"customerID": None}))
+    gathered = partitions.gather_customers(rows, lambda some: latest_per_customer(some, rows.columns))
+    assert sorted((r.customer_id, r.tenure) for r in gathered.collect()) == [("many", 19), ("one", 10)]
+    assert sorted((r.customer_id, r.tenure) for r in merge_latest(None, rows).collect()) == [("many", 19), ("one", 10)]
+
+
 def test_new_batches_are_found_without_moving_rows(spark):
     rows = extract_rows(spark, {"batch_id": 1})
     assert "hashpartitioning(batch_id" not in plan_of(state_jobs._not_in(rows, state_jobs.read_loaded_rows(spark, scratch())))
