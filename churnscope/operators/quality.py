@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import parse_number_text, percent, round_half_away
-from churnscope.operators.current_state import latest_per_customer
+from churnscope.operators.current_state import gathered_latest
 from churnscope.sources.subscribers import (
     ACTIVE_VALUE,
     CHURNED_VALUE,
@@ -123,7 +123,7 @@ def current_state_quality_report(clean: DataFrame) -> DataFrame:
     distinct non-null customer id of the landed rows, and the duplicate check
     confirms that the state holds every id once.
     """
-    wide = latest_per_customer(clean).agg(*_check_counts())
+    wide = gathered_latest(clean).agg(*_check_counts())
     expected = clean.agg(F.count_distinct(F.col("customer_id")).alias("expected_rows"))
     wide = attach_one_row(wide, expected)
     report = _to_report_rows(wide, [], F.col("expected_rows"))

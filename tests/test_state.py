@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from churnscope.operators import marts
+from churnscope.operators import marts, quality
 from churnscope.operators.current_state import STATE_COLUMNS, latest_per_customer, merge_latest
 from churnscope.operators.facts import segment_facts
 from churnscope.plans import state_jobs
@@ -140,5 +140,10 @@ def test_customers_with_very_many_rows_are_reduced_before_they_move(spark, monke
 
 def test_new_batches_are_found_without_moving_rows(spark):
     rows = extract_rows(spark, {"batch_id": 1})
-    assert "hashpartitioning(batch_id" not in plan_of(state_jobs._not_in(rows, state_jobs.read_loaded_rows(spark, scratch())))
-    assert "hashpartitioning(coalesce(batch_id" not in plan_of(state_jobs._not_in(rows, state_jobs.read_loaded_rows(spark, scratch())))
+    plan = plan_of(state_jobs._not_in(rows, state_jobs.read_loaded_rows(spark, scratch())))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_current_quality_report_sorts_no_rows_before_they_move(spark):
+    report = plan_of(quality.current_state_quality_report(clean(extract_rows(spark, {}))))
+    assert "SortAggregate" in report and "SortAggregate" not in report.split("Exchange")[-1]
