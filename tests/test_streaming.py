@@ -12,11 +12,13 @@ import pytest
 from churnscope.operators import marts, quality
 from churnscope.operators.current_state import latest_per_customer
 from churnscope.operators.facts import segment_facts
+from churnscope.sources import partitions
 from churnscope.sources.subscribers import clean
 from churnscope.sources.tables import read_subscriber_extract, read_table
 from churnscope.streaming import jobs
 from compare import assert_rows_equal
 from conftest import tables_dir
+from rows import extract_rows
 
 FOLDER = tables_dir("odd")
 
@@ -100,3 +102,11 @@ def test_quality_report_counts_duplicates_across_micro_batches(spark, batch_file
     got = run_twice(spark, batch_files, lambda src, root: jobs.stream_quality_report_at(spark, src, batches, root))
     expected = quality.quality_report(clean(read_subscriber_extract(spark, FOLDER)), batches)
     assert rows_of(got) == rows_of(expected)
+
+
+def test_streamed_customers_with_very_many_rows_keep_their_newest_record(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitions, "CROWDED_ROWS", 5)
+    many = [{"customerID": "many", "tenure": t, "batch_id": t} for t in range(20)]
+    extract_rows(spark, *many, {"customerID": "one"}).write.parquet(f"{tmp_path}/landed")
+    state = jobs.stream_current_state_at(spark, f"{tmp_path}/landed", f"{tmp_path}/state")
+    assert sorted((r.customer_id, r.tenure) for r in state.collect()) == [("many", 19), ("one", 10)]
