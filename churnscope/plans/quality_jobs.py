@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import quality
+from churnscope.sources.csv_records import steady_blocks
 from churnscope.sources.subscribers import CLEAN_COLUMNS, RAW_TO_CLEAN, clean, read_subscriber_csv
 from churnscope.sources.subscribers import load_clean_subscribers as clean_table
 from churnscope.sources.tables import (
@@ -120,7 +121,8 @@ def load_subscriber_csv(spark: SparkSession, path: str, table: str = "customers"
     """
     require_path(spark, path)
     out = f"{new_run_dir(spark, table)}/rows"
-    clean(read_subscriber_csv(spark, path)).select(*RAW_TO_CLEAN.values()).write.parquet(out)
+    with steady_blocks(spark):
+        clean(read_subscriber_csv(spark, path)).select(*RAW_TO_CLEAN.values()).write.parquet(out)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{out}'")
         spark.catalog.refreshTable(table)

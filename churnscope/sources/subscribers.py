@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.numeric import parse_number_text
+from churnscope.sources.csv_records import csv_records
 
 # Raw header -> clean column name, in the extract's column order.
 RAW_TO_CLEAN: dict[str, str] = {
@@ -99,14 +100,14 @@ CSV_TEXT = {
 def read_subscriber_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headed subscriber CSV files with the declared schema; empty text is null.
 
-    The header must match the declared columns (``enforceSchema=False``) and
-    malformed lines fail the read instead of turning into nulls. As text may
-    hold line breaks, Spark reads each file in one task: deliver large extracts
-    in several files.
+    The header must match the declared columns, and malformed lines fail the
+    read instead of turning into nulls. Many tasks share a large file. See
+    :func:`csv_records` for how to use the result.
     """
-    rows = spark.read.schema(SUBSCRIBER_CSV_SCHEMA).options(**CSV_TEXT, multiLine=True).csv(
-        path, enforceSchema=False, mode="FAILFAST"
-    )
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SUBSCRIBER_CSV_SCHEMA)
+    options = {k: str(v) for k, v in CSV_TEXT.items() if k != "header"} | {"multiLine": "true", "mode": "FAILFAST"}
+    records = csv_records(spark, path, SUBSCRIBER_CSV_SCHEMA.names)
+    rows = records.select(F.from_csv("record", schema, options).alias("row")).select("row.*")
     texts = {f.name for f in SUBSCRIBER_CSV_SCHEMA if isinstance(f.dataType, T.StringType)}
     return rows.select(*[F.nullif(c, F.lit("")).alias(c) if c in texts else c for c in rows.columns])
 

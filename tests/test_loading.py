@@ -12,7 +12,8 @@ from churnscope.operators import model, quality
 from churnscope.plans import model_jobs, quality_jobs
 from churnscope.plans.pipeline import export_marts
 from churnscope.operators.facts import segment_facts
-from churnscope.sources.subscribers import CSV_TEXT, RAW_TO_CLEAN, clean
+from churnscope.sources.csv_records import steady_blocks
+from churnscope.sources.subscribers import CSV_TEXT, RAW_TO_CLEAN, clean, read_subscriber_csv
 from churnscope.sources.tables import new_run_dir, read_subscriber_extract
 from conftest import tables_dir
 from rows import extract_rows
@@ -48,6 +49,34 @@ def test_csv_text_survives_and_a_second_load_replaces_the_first(spark, table):
     assert as_rows(spark.sql(f"SELECT * FROM {table}")) == expected
 
 
+def test_many_tasks_share_a_csv_file_with_line_breaks_in_quotes(spark, table):
+    # Made-up text: line breaks, quotes and commas fall on all sides of the cuts, one text spans several.
+    texts = [f"{t}{i}" for i in range(12) for t in (*TEXTS, '5" wide', "\n", '"\n"",\n')] + ['long\n,"' * 300]
+    raw = extract_rows(spark, *[{"customerID": t, "PaymentMethod": t} for t in texts])
+    path = deliver(spark, raw)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
+    try:
+        with steady_blocks(spark):
+            rows = read_subscriber_csv(spark, path)
+            tasks = rows.select(F.spark_partition_id()).distinct().count()
+        loaded = as_rows(quality_jobs.load_subscriber_csv(spark, path, table))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 20
+    assert loaded == as_rows(clean(raw).select(*RAW_TO_CLEAN.values()))
+
+
+def test_a_csv_file_cut_in_two_ways_is_refused(spark):
+    path = deliver(spark, extract_rows(spark, *[{"customerID": f"{i},\n"} for i in range(9)]))
+    rows = read_subscriber_csv(spark, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        with pytest.raises(Exception, match="(?s)other blocks than before"):
+            rows.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_wrong_delivery_leaves_the_table_as_it_was(spark, table):
     quality_jobs.load_subscriber_csv(spark, deliver(spark, extract_rows(spark, {"customerID": "kept"})), table)
     with pytest.raises(FileNotFoundError, match="no-such-file"):
