@@ -47,7 +47,14 @@ PARITY_WORDS = 8
 def _parity(hashes: np.ndarray) -> np.ndarray:
     """Where two sets' parities differ, at least one shingle is in one set only."""
     odd = np.bincount(hashes & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _parity_words(shingle: str) -> list[Column]:
+    """The words of :func:`_parity` as aggregates over rows that hold one ``shingle`` each."""
+    place = F.col(shingle).bitwiseAND(F.lit(64 * PARITY_WORDS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    return [F.bit_xor(F.when(F.shiftright(place, 6) == k, bit)) for k in range(PARITY_WORDS)]
 
 
 def shingle_sets(documents: DataFrame, size: int, part: str) -> DataFrame:
@@ -123,8 +130,9 @@ def possible_partners(documents: DataFrame, classes: DataFrame, size: int) -> Da
 def search_keys(sets: DataFrame) -> DataFrame:
     """(``key``, ``node``, ``n``, ``parity``, ``place``, ``common``): the rarest of each set's lowest shingles.
 
-    ``place`` is the position among the lowest in order of rarity, and
-    ``common`` the number of the set's shingles that other sets hold too.
+    ``place`` is the position among the lowest in order of rarity, ``common``
+    the number of the set's shingles that other sets hold too, and ``parity``
+    the parity of these.
     """
     n = F.col("n")
     found = sets.select("node", F.explode("shingles").alias("key")).groupBy("key").agg(
@@ -136,15 +144,20 @@ def search_keys(sets: DataFrame) -> DataFrame:
         .groupBy("node", "n")
         .agg(F.sort_array(F.collect_list(F.struct("found", "key"))).alias("keys"))
     )
-    alone = found.where("found = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    alone = found.where("found = 1").groupBy("node").agg(
+        F.count("*").alias("alone"), F.array(*_parity_words("key")).alias("alone_parity")
+    )
     common = n - F.coalesce("alone", F.lit(0))
     known = ranked.join(alone, "node", "left").withColumn("common", common).where(n - common <= _may_differ(n))
-    places = known.select("node", "n", "common", (_lowest(n) - F.size("keys")).alias("first"), F.posexplode("keys"))
+    parity = F.array(
+        *[F.col("parity")[k].bitwiseXOR(F.coalesce(F.col("alone_parity")[k], F.lit(0))) for k in range(PARITY_WORDS)]
+    )
+    known = known.join(sets.select("node", "parity"), "node").withColumn("parity", parity)
+    places = known.select("node", "n", "common", "parity", (_lowest(n) - F.size("keys")).alias("first"), F.posexplode("keys"))
     place = F.col("first") + F.col("pos")
-    keys = places.where(place <= _lowest(n) - _shared_at_least(n)).select(
-        "col.key", "node", "n", place.alias("place"), "common"
+    return places.where(place <= _lowest(n) - _shared_at_least(n)).select(
+        "col.key", "node", "n", place.alias("place"), "common", "parity"
     )
-    return keys.join(sets.select("node", "parity"), "node")
 
 
 def _can_be_similar(a: str, b: str) -> Column:
@@ -157,12 +170,16 @@ def _can_be_similar(a: str, b: str) -> Column:
 
 
 def _differ_little(a: str, b: str) -> Column:
-    """Whether the parities leave room for two similar sets."""
+    """Whether two sets can be similar, by the shingles that are certainly in one of them only.
+
+    Those are the ones found nowhere else, and one more wherever the parities of the others differ.
+    """
     differences = [
         F.bit_count(F.col(f"{a}.parity")[k].bitwiseXOR(F.col(f"{b}.parity")[k])) for k in range(PARITY_WORDS)
     ]
-    most = (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - SIMILARITY) / (100 + SIMILARITY)
-    return reduce(operator.add, differences) <= F.floor(most)
+    n = F.col(f"{a}.n") + F.col(f"{b}.n")
+    alone = n - F.col(f"{a}.common") - F.col(f"{b}.common")
+    return reduce(operator.add, differences, alone) <= F.floor(n * (100 - SIMILARITY) / (100 + SIMILARITY))
 
 
 def _pairs(rows: DataFrame) -> DataFrame:

@@ -291,6 +291,30 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert jaccard.near_duplicate_groups(texts(spark, [])).collect() == []
 
 
+def test_copies_just_too_different_are_not_paired_with_the_whole_group(spark):
+    rng = random.Random(3)
+    source = words(rng, 400).split()
+
+    def copy(edits: dict[int, str]) -> str:
+        return " ".join(edits.get(10 * (i // 10), w) if i % 10 == 5 else w for i, w in enumerate(source))
+
+    close = [copy({})] + [copy({10 * rng.randrange(40): f"close{i}"}) for i in range(20)]
+    far = []
+    for i in range(10):
+        places = [10 * p for p in rng.sample(range(40), 20)]
+        shared = {p: f"both{i}" for p in places[:6]}
+        far += [copy(shared | {p: f"far{i}-{p}" for p in own}) for own in (places[6:13], places[13:])]
+    rows = [(i, t, "s") for i, t in enumerate(close + far)]
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicate_groups(texts(spark, rows)).collect()}
+    assert got == {i: 0 if i < len(close) else i for i in range(len(rows))}
+
+    sets = jaccard.shingle_sets(texts(spark, rows), 5, "all").withColumnsRenamed({"set_key": "node", "n_shingles": "n"})
+    first = sets.where("doc_id = 0").first().node
+    roots = sets.select("node", F.when(F.col("doc_id") < len(close), first).otherwise(F.col("node")).alias("root"))
+    pairs = jaccard.remaining_pairs(jaccard.search_keys(sets).join(roots, "node"))
+    assert pairs.count() < len(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     got = {r.node: r.root for r in components.component_roots(spark.createDataFrame(links, "a long, b long")).collect()}
