@@ -1,12 +1,15 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-Counts come from three passes over the texts: words first, then pairs and triples
-of frequent words, then phrases in which all of these are frequent, as every part
-of a frequent phrase is frequent too. The counts are then sorted twice, once by
-the first word, the second and so on, and once from the last word backwards. In
-the first order a phrase follows its beginnings, in the second its endings. So
-one walk along each order gives every phrase the counts of its parts on that
-side, and its most frequent extension on the other, without any lookup table.
+Words are counted first. Then every place in the texts gives one window of up to
+five frequent words, as every part of a frequent phrase is frequent too. Sorted
+windows that begin with the same phrase are neighbours, so one walk counts all
+phrases, and work grows with the texts, not with how many phrases are frequent.
+
+The phrases are then sorted twice, once by the first word, the second and so on,
+and once from the last word backwards. In the first order a phrase follows its
+beginnings, in the second its endings. So one walk along each order gives every
+phrase the counts of its parts on that side, and its most frequent extension on
+the other, without any lookup table.
 """
 
 from __future__ import annotations
@@ -30,10 +33,9 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 GAP = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 GAPS = bytes.maketrans(PIECE_ENDS, GAP * len(PIECE_ENDS))
 BYTES_AT_ONCE = 3_000_000  # of text, which bounds the memory of a task; a longer text is read alone
-# Frequent words, pairs and triples are remembered as so many bits, whatever their number: 16 MB.
-# When most bits are set, more rare phrases are counted in vain, and results stay the same.
+# So many bits (16 MB) tell most rare words apart before frequent ones are looked up in their list.
+# When most bits are set, more rare words are looked up in vain, and results stay the same.
 SIEVE_BITS = 2**27
-SHORT_KEY = 2**40 - 1
 
 Words = list[bytes]
 
@@ -106,50 +108,102 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "phrase", "key").agg(F.sum("count").alias("count"))
 
 
+def _places(known: int) -> list[list[tuple[int, int]]]:
+    """For each long of a window its words and their shifts, for numbers up to ``known``.
+
+    Few and full longs shuffle best. They sort like the windows.
+    """
+    bits = max(known.bit_length(), 1)
+    longs = -(-LONGEST // (63 // bits))
+    size = -(-LONGEST // longs)
+    ends = range(LONGEST - size * (longs - 1), LONGEST + 1, size)
+    return [[(at, bits * (end - 1 - at)) for at in range(max(end - size, 0), end)] for end in ends]
+
+
+def _packed(window: list[np.ndarray], known: int) -> list[np.ndarray]:
+    return [sum(window[at] << shift for at, shift in places) for places in _places(known)]
+
+
+def _unpacked(longs: list[np.ndarray], known: int) -> list[np.ndarray]:
+    mask = 2 ** max(known.bit_length(), 1) - 1
+    return [long >> shift & mask for long, places in zip(longs, _places(known)) for _, shift in places]
+
+
+def _prefix_counts(batches: Iterator[pa.RecordBatch], known: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the beginnings of sorted windows, as far as they can matter.
+
+    Equal beginnings are neighbours. So one found fewer than ``least`` times is
+    rare, unless it reaches an end of the batch and may go on in the next one.
+    """
+    for batch in batches:
+        *longs, count = (column.to_numpy() for column in batch.columns)
+        ids = np.stack(_unpacked(longs, len(known)), axis=1)
+        differs = np.ones(len(ids), dtype=bool)
+        differs[1:] = False
+        keys, sizes, counts = [], [], []
+        for size in range(1, LONGEST + 1) if len(ids) else ():
+            differs[1:] |= ids[1:, size - 1] != ids[:-1, size - 1]
+            starts = np.flatnonzero(differs)
+            found = np.add.reduceat(count, starts)
+            matters = found >= least
+            matters[[0, -1]] = True
+            matters &= ids[starts, size - 1] > 0
+            if size > 1:
+                keys.append(known[ids[starts[matters], :size] - 1].ravel())
+                sizes.append(np.full(np.count_nonzero(matters), size))
+                counts.append(found[matters])
+        if keys:
+            offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))
+            yield pa.RecordBatch.from_pydict({"keys": lists, "count": pa.array(np.concatenate(counts))})
+
+
 def frequent_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     """(``lang``, ``phrase``, ``count``) of all runs of 2 to LONGEST words found ``least`` times or more.
 
-    ``words`` has the ``key`` of every word that is so frequent.
+    ``words`` has the ``lang``, ``phrase`` and ``key`` of every word that is so frequent.
     """
     context = texts.sparkSession.sparkContext
     frequent_words = context.broadcast(_sieve(words))
-
-    def count_short(lang: str, words: Words) -> dict[str, pa.Array]:
-        frequent = _passes(frequent_words.value, _keys(lang, words, 1)) & (np.array(words, dtype=object) != GAP)
-        pairs = frequent[:-1] & frequent[1:]
-        triples = pairs[:-1] & frequent[2:]
-        found = np.concatenate([_keys(lang, words, 2)[pairs], _keys(lang, words, 3)[triples]])
-        # Fewer bits shuffle better. Should two runs share a key, they are only counted once more in the last pass.
-        keys, counts = np.unique(found & SHORT_KEY, return_counts=True)
-        return {"key": pa.array(keys), "count": pa.array(counts, pa.int64())}
-
-    # Most of these are rare, so counting them before the shuffle would fill the memory and save little.
-    short = _counted(texts, count_short, "key long, count long").repartition("key")
-    short = short.groupBy("key").agg(F.sum("count").alias("count"))
-    frequent_short = context.broadcast(_sieve(stored(short.where(F.col("count") >= least), "short-phrases")))
-
-    def count_phrases(lang: str, words: Words) -> dict[str, pa.Array]:
-        inside = np.array(words, dtype=object) != GAP
-        phrases, counts, whole = [], [], inside
-        for size in range(2, LONGEST + 1):
-            # A longer run can be frequent if it begins and ends with one that can, by its first word.
-            whole = whole[:-1] & whole[1:]
-            if size <= 3 and len(whole):
-                whole = whole & _passes(frequent_short.value, _keys(lang, words, size))
-            starts = np.flatnonzero(whole)
-            if not len(starts):
-                break
-            _, first, found = np.unique(_keys(lang, words, size)[starts], return_index=True, return_counts=True)
-            phrases += [b" ".join(words[at : at + size]) for at in starts[first].tolist()]
-            counts.append(found)
-        return {
-            "lang": pa.array([lang] * len(phrases), pa.string()),
-            "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-            "count": pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *counts])),
-        }
-
-    phrases = _counted(texts, count_phrases, "lang string, phrase string, count long")
-    return phrases.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    # 8 bytes for each frequent word; a number is a word's place in this list, from 1.
+    known_words = context.broadcast(np.sort(words.select("key").toArrow()["key"].to_numpy()))
+    order = [f"words{i}" for i in range(len(_places(len(known_words.value))))]
+
+    def windows(lang: str, words: Words) -> dict[str, pa.Array]:
+        # A rare word or a gap is 0 and ends the window.
+        keys, known = _keys(lang, words, 1), known_words.value
+        ids = np.zeros(len(words) + LONGEST - 1, dtype=np.int64)
+        maybe = np.flatnonzero(_passes(frequent_words.value, keys)) if len(known) else np.zeros(0, dtype=np.int64)
+        at = np.searchsorted(known, keys[maybe])
+        found = known[np.minimum(at, len(known) - 1)] == keys[maybe]
+        ids[maybe[found]] = at[found] + 1
+        starts = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        window = [ids[starts], ids[starts + 1]]
+        for ahead in range(2, LONGEST):
+            window.append(np.where(window[-1] > 0, ids[np.minimum(starts + ahead, len(ids) - 1)], 0))
+        longs = _packed(window, len(known))
+        by_window = np.lexsort(longs[::-1])
+        longs = [long[by_window] for long in longs]
+        differs = np.ones(len(starts), dtype=bool)
+        differs[1:] = np.logical_or.reduce([long[1:] != long[:-1] for long in longs])
+        distinct = np.flatnonzero(differs)
+        columns = [long[distinct] for long in longs] + [np.diff(distinct, append=len(starts))]
+        return dict(zip([*order, "count"], map(pa.array, columns)))
+
+    def count_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _prefix_counts(batches, known_words.value, least)
+
+    found = _counted(texts, windows, ", ".join(f"{c} long" for c in [*order, "count"]))
+    found = found.repartitionByRange(*order).sortWithinPartitions(*order)
+    phrases = found.mapInArrow(count_prefixes, "keys array<long>, count long")
+    phrases = phrases.groupBy("keys").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    spelled = phrases.select("keys", "count", F.posexplode("keys").alias("at", "key")).join(
+        words.select("lang", "key", F.col("phrase").alias("word")), "key"
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("at", "word")))["word"]
+    return spelled.groupBy("keys").agg(
+        F.first("lang").alias("lang"), F.array_join(in_order, " ").alias("phrase"), F.first("count").alias("count")
+    ).drop("keys")
 
 
 def _along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

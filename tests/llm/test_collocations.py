@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnscope.llm import collocations
@@ -70,3 +72,25 @@ def test_a_full_sieve_changes_no_result(spark, monkeypatch):
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations.collocations(spark.createDataFrame([("en", "one word", "p", 1, 2, "k", 3)], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("known", [0, 1, 4000, 40_000, 2**21 - 1, 2**21, 2**31 - 1])
+def test_packed_windows_sort_like_their_words(known):
+    rng = np.random.default_rng(known)
+    window = [rng.integers(0, known, 500, endpoint=True) for _ in range(5)]
+    window[0][:400] = window[1][:300] = window[2][:200] = known
+    longs = collocations._packed(window, known)
+    assert all(map(np.array_equal, collocations._unpacked(longs, known), window))
+    assert sorted(zip(*window)) == [w for _, w in sorted(zip(zip(*longs), zip(*window)))]
+
+
+def test_rare_phrases_are_dropped_and_frequent_ones_are_reported_once():
+    """However many texts hold a phrase, its count leaves a sorted batch as one row."""
+    known = np.array([10, 20, 30])
+    windows = [(1, 1, 0, 0, 0)] + [(1, 2, 3, i % 3 + 1, 0) for i in range(300)] + [(2, 1, 0, 0, 0), (3, 3, 0, 0, 0)]
+    longs = collocations._packed(list(np.array(sorted(windows)).T), len(known))
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, longs), pa.array([1] * len(windows))], [*"abcdef"][: len(longs) + 1])
+    found = [row for out in collocations._prefix_counts(iter([batch]), known, 100) for row in out.to_pylist()]
+    at_ends = [([10, 10], 1), ([30, 30], 1)]  # these may go on in a neighbouring batch
+    frequent = [([10, 20], 300), ([10, 20, 30], 300), *[([10, 20, 30, k], 100) for k in (10, 20, 30)]]
+    assert sorted((r["keys"], r["count"]) for r in found) == sorted(at_ends + frequent)
