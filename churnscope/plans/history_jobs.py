@@ -12,11 +12,14 @@ from churnscope.operators import accounts, campaigns, cohorts, history
 from churnscope.plans import reports, state_jobs
 from churnscope.sources.partitions import (
     GATHERED_BY,
+    Spread,
     customer_bucket,
     empty_partitions,
     gather_customers,
+    path_exists,
     read_partitions,
     replace_gathered_partitions,
+    spread,
 )
 from churnscope.sources.subscribers import EXTRACT_SCHEMA, SEGMENT_DIMS, clean
 from churnscope.sources.tables import BATCHES_TABLE, SCENARIOS_TABLE, new_run_dir, read_subscriber_extract, read_table
@@ -34,9 +37,13 @@ def _stored_records(spark: SparkSession, table_root: str) -> DataFrame:
     return read_partitions(spark, f"{table_root}/records", schema, filled="customer_id")
 
 
-def _buckets(records: DataFrame) -> set[int]:
-    # At most CUSTOMER_BUCKETS numbers.
-    return {r.bucket for r in records.select(customer_bucket().alias("bucket")).distinct().collect()}
+def _without(stored: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """The customers of all ``stored`` records, and whether each record goes with the batches."""
+    going = batch_ids.select(F.col("batch_id").alias("_id"), F.lit(True).alias("_goes")).distinct()
+    goes = F.coalesce("_goes", F.lit(False))
+    return stored.join(going, F.col("batch_id").eqNullSafe(F.col("_id")), "left").select(
+        "customer_id", goes.alias("changes"), (~goes).alias("stays")
+    )
 
 
 def _versions_schema(spark: SparkSession) -> T.StructType:
@@ -48,13 +55,13 @@ def read_history(spark: SparkSession, table_root: str) -> DataFrame:
     return read_partitions(spark, f"{table_root}/versions", _versions_schema(spark), filled="customer_id").drop("bucket")
 
 
-def _renew_versions(spark: SparkSession, records: DataFrame, buckets: set[int], table_root: str) -> None:
-    """Work out the versions of the customers in ``buckets`` again, from all ``records``."""
-    found = records.where(customer_bucket().isin(list(buckets))).select(*RECORD_COLUMNS)
-    gathered = gather_customers(found, history.customer_records)
+def _renew_versions(spark: SparkSession, records: DataFrame, change: Spread, table_root: str) -> None:
+    """Work out the versions of the customers in changed buckets again, from all ``records``."""
+    found = records.where(customer_bucket().isin(list(change.changed))).select(*RECORD_COLUMNS)
+    gathered = gather_customers(found, history.customer_records, change.crowded)
     changed = history.versions(history.customer_records(gathered, gathered_by=GATHERED_BY), GATHERED_BY)
     replace_gathered_partitions(changed.drop("_task"), f"{table_root}/versions", "bucket")
-    emptied = [(b,) for b in buckets - _buckets(found)]
+    emptied = [(b,) for b in change.changed - change.filled]
     if emptied:
         schema = _versions_schema(spark)
         empty_partitions(spark.createDataFrame(emptied, "bucket int"), f"{table_root}/versions", schema)
@@ -69,11 +76,14 @@ def merge_history(spark: SparkSession, rows: DataFrame, table_root: str) -> Data
     comes again replaces itself.
     """
     known = rows.where(F.col("customer_id").isNotNull())
-    batches = F.broadcast(known.select("batch_id").distinct())
-    touched = _buckets(known) | _buckets(_stored_records(spark, table_root).join(batches, "batch_id", "left_semi"))
+    customers = known.select("customer_id", F.lit(True).alias("changes"), F.lit(True).alias("stays"))
+    if path_exists(spark, f"{table_root}/records"):
+        batches = F.broadcast(known.select("batch_id").distinct())
+        customers = customers.unionByName(_without(_stored_records(spark, table_root), batches))
+    change = spread(customers, F.col("changes"), F.col("stays"))
     # A batch lands in files of its own, so its rows lie together.
     replace_gathered_partitions(known.select(*RECORD_COLUMNS, "batch_id"), f"{table_root}/records", "batch_id")
-    _renew_versions(spark, _stored_records(spark, table_root), touched, table_root)
+    _renew_versions(spark, _stored_records(spark, table_root), change, table_root)
     return read_history(spark, table_root)
 
 
@@ -84,10 +94,12 @@ def withdraw_from_history(spark: SparkSession, batch_ids: DataFrame, table_root:
     batches' records. The withdrawn records go last, so a run that stopped
     half-way is simply started again.
     """
+    batch_ids = batch_ids.select("batch_id").dropna()
     stored = _stored_records(spark, table_root)
     withdrawn = stored.join(batch_ids, "batch_id", "left_semi")
     left = stored.join(batch_ids, "batch_id", "left_anti")
-    _renew_versions(spark, left, _buckets(withdrawn), table_root)
+    change = spread(_without(stored, batch_ids), F.col("changes"), F.col("stays"))
+    _renew_versions(spark, left, change, table_root)
     empty_partitions(withdrawn.select("batch_id"), f"{table_root}/records", stored.schema)
     return read_history(spark, table_root)
 

@@ -7,7 +7,8 @@ a run that stops half-way is simply started again.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +33,58 @@ def customer_bucket(customer_id: str = "customer_id") -> Column:
     return F.pmod(F.xxhash64(customer_id), F.lit(CUSTOMER_BUCKETS)).cast("int")
 
 
-def gather_customers(rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _hash_slot() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(HASH_SLOTS))
+
+
+class Spread(NamedTuple):
+    """How a change to stored rows is spread over their customers."""
+
+    changed: set[int]  # buckets with rows that come or go
+    filled: set[int]  # buckets that hold rows afterwards
+    crowded: list[int]  # hash slots of changed buckets that hold more than CROWDED_ROWS rows afterwards
+
+
+def spread(rows: DataFrame, changes: Column, stays: Column) -> Spread:
+    """The :class:`Spread` of ``rows``, from one pass over their customer ids.
+
+    ``changes`` says whether a row comes or goes, ``stays`` whether it is there afterwards.
+    """
+    slots = (
+        rows.where(F.col("customer_id").isNotNull())
+        .groupBy(_hash_slot().alias("slot"))
+        .agg(F.bool_or(changes).alias("changes"), F.count_if(stays).alias("rows"))
+    )
+    # HASH_SLOTS is a multiple of CUSTOMER_BUCKETS, so a slot lies in one bucket.
+    bucket = F.pmod("slot", F.lit(CUSTOMER_BUCKETS)).cast("int")
+    # At most CUSTOMER_BUCKETS numbers twice, and one for every CROWDED_ROWS rows.
+    found = slots.agg(
+        F.collect_set(F.when(F.col("changes"), bucket)).alias("changed"),
+        F.collect_set(F.when(F.col("rows") > 0, bucket)).alias("filled"),
+        F.collect_list(F.when(F.col("rows") > CROWDED_ROWS, F.col("slot"))).alias("crowded"),
+    ).first()
+    changed = set(found.changed)
+    return Spread(changed, set(found.filled), [s for s in found.crowded if s % CUSTOMER_BUCKETS in changed])
+
+
+def gather_customers(
+    rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], crowded: Sequence[int] | None = None
+) -> DataFrame:
     """Bring all rows of a customer into one task, which holds customers of one bucket only.
 
     So rows move once, for grouping and for writing by bucket. They move as they
     are, since reducing text columns first would sort the rows of every input task.
     Only ids with very many rows go through ``reduce`` before, so that no task gets
-    them whole; it must keep the columns and be safe to apply again. Rows without
-    a customer_id are left out.
+    them whole; it must keep the columns and be safe to apply again. ``crowded`` names
+    their hash slots if a :class:`Spread` told them already; otherwise ids are counted
+    here. Rows without a customer_id are left out.
     """
     rows = rows.where(F.col("customer_id").isNotNull())
-    hashed = F.xxhash64("customer_id")
-    slot = F.pmod(hashed, F.lit(HASH_SLOTS))
-    counts = rows.groupBy(slot.alias("slot")).count()
-    # At most one number for every CROWDED_ROWS rows.
-    crowded = [r.slot for r in counts.where(F.col("count") > CROWDED_ROWS).collect()]
+    hashed, slot = F.xxhash64("customer_id"), _hash_slot()
+    if crowded is None:
+        counts = rows.groupBy(slot.alias("slot")).count()
+        # At most one number for every CROWDED_ROWS rows.
+        crowded = [r.slot for r in counts.where(F.col("count") > CROWDED_ROWS).collect()]
     if crowded:
         rows = rows.where(~slot.isin(crowded)).unionByName(reduce(rows.where(slot.isin(crowded))))
     slices = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // CUSTOMER_BUCKETS)

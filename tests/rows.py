@@ -47,3 +47,15 @@ def segment_rows(n: int, prefix: str, churned: int, **values) -> list[dict]:
         {"customerID": f"{prefix}-{i:05d}", "Churn": "Yes" if i < churned else "No", **values}
         for i in range(n)
     ]
+
+
+def counted(rows):
+    """``rows``, and a counter of how many of them were read so far."""
+    spark = rows.sparkSession
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        seen.add(1)
+        return row
+
+    return spark.createDataFrame(rows.rdd.map(count), rows.schema), seen

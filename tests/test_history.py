@@ -9,13 +9,15 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnscope.operators import history
 from churnscope.plans import history_jobs, reports
+from churnscope.sources import partitions
 from churnscope.sources.subscribers import clean
 from churnscope.sources.tables import new_run_dir
 from conftest import tables_dir
-from rows import extract_rows, segment_rows
+from rows import counted, extract_rows, segment_rows
 
 UTC = dt.timezone.utc
 
@@ -83,6 +85,34 @@ def test_a_batch_that_comes_again_replaces_all_its_records(spark):
         assert sorted(r.customer_id for r in merged.collect()) == ids
 
 
+def test_records_without_a_batch_id_are_replaced_like_any_batch(spark):
+    root = new_run_dir(spark, "history-test")
+    for ids in (["a", "b", None], ["b", None]):
+        rows = clean(extract_rows(spark, *[{"customerID": i, "batch_id": None} for i in ids]))
+        merged = history_jobs.merge_history(spark, rows, root)
+        assert sorted(r.customer_id for r in merged.collect()) == [i for i in ids if i]
+
+
+def test_a_first_load_reads_its_rows_twice(spark):
+    rows, read = counted(extract_rows(spark, *[{"customerID": i} for i in ("a", "a", "b", None)]))
+    history_jobs.merge_history(spark, clean(rows), new_run_dir(spark, "history-test"))
+    assert read.value == 2 * 4  # to find their customers' buckets, and to store them
+
+
+def test_one_pass_tells_which_buckets_change_and_which_are_left_empty(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "CROWDED_ROWS", 2)
+    rows = [("goes", True, False), ("rests", False, True), (None, True, True)]
+    rows += [("many", False, True)] * 3 + [("comes", True, True)] * 3
+    given = spark.createDataFrame(rows, "customer_id string, changes boolean, stays boolean")
+    found = partitions.spread(given, F.col("changes"), F.col("stays"))
+    named = given.where("customer_id is not null").select("customer_id", partitions.customer_bucket().alias("b"))
+    bucket = {r.customer_id: r.b for r in named.collect()}
+    assert len(set(bucket.values())) == 4
+    assert found.changed == {bucket["goes"], bucket["comes"]}
+    assert found.changed - found.filled == {bucket["goes"]}
+    assert [slot % partitions.CUSTOMER_BUCKETS for slot in found.crowded] == [bucket["comes"]]
+
+
 def expected_movement(versions: list) -> list:
     """Every customer's state at every month end, looked up one by one."""
     by_customer = defaultdict(list)
