stream_current_state: read each micro-batch twice instead of four times

Symptom: Every merge into the current-state table read its new rows four times: for their buckets, for ids with very many rows, for the merge, and to count rows without an id.
Evidence: On 3.5 million extract rows the job read 17,407,043 rows, result included, and took 97 CPU seconds.
Fix: One count by hash of the customer id now gives the buckets, the ids with very many rows and the rows without an id. The stored table is read only for the merge, as it has one row for each customer anyway. subscriber_current_state uses the same merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1395 -> 1545 s, shuffle 5.03 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 3.40 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 9290 -> 7387 s, shuffle 30.20 -> 30.20 GB, spill 0.00 -> 0.00 GB, read 32.03 -> 20.07 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1803 -> 1632 s, shuffle 5.01 -> 5.01 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 3.36 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -71,18 +71,26 @@ def latest_per_customer(
     return latest.select(*columns, *gathered_by)
 
 
-def gathered_latest(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+def gathered_latest(
+    rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS, crowded: Sequence[int] | None = None
+) -> DataFrame:
     """:func:`latest_per_customer` for very many rows, with each customer's ``bucket``.
 
-    Rows move once and no task sorts them before.
+    Rows move once and no task sorts them before. ``crowded`` is that of :func:`gather_customers`.
     """
-    gathered = gather_customers(rows.select(*columns), lambda some: latest_per_customer(some, columns))
+    gathered = gather_customers(rows.select(*columns), lambda some: latest_per_customer(some, columns), crowded)
     return latest_per_customer(gathered, columns, GATHERED_BY).select(*columns, "bucket")
 
 
-def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The stored current-state rows after applying ``incoming`` rows, with each customer's ``bucket``."""
+def merge_latest(
+    current: DataFrame | None, incoming: DataFrame, crowded: Sequence[int] | None = None
+) -> DataFrame:
+    """The stored current-state rows after applying ``incoming`` rows, with each customer's ``bucket``.
+
+    ``crowded`` is that of :func:`gather_customers`; the ``incoming`` rows tell it, as each
+    customer has one stored row at most.
+    """
     rows = incoming.select(*STORED_COLUMNS)
     if current is not None:
         rows = current.select(*STORED_COLUMNS).unionByName(rows)
-    return gathered_latest(rows, STORED_COLUMNS)
+    return gathered_latest(rows, STORED_COLUMNS, crowded)

@@ -25,11 +25,11 @@ from churnscope.operators import facts as facts_ops
 from churnscope.operators import marts
 from churnscope.operators.current_state import STATE_COLUMNS, STORED_COLUMNS, latest_per_customer, merge_latest
 from churnscope.sources.partitions import (
-    customer_bucket,
     empty_partitions,
     read_partitions,
     replace_gathered_partitions,
     replace_partitions,
+    spread,
 )
 from churnscope.sources.subscribers import (
     CLEAN_COLUMNS,
@@ -58,14 +58,12 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, table_root: str)
     Only customer buckets that the rows fall into are written again. Returns the
     number of rows left out for want of a customer_id.
     """
+    arrived = spread(rows, changes=F.lit(True), stays=F.lit(True))
+    stored = _stored_state(spark, table_root).where(F.col("bucket").isin(list(arrived.changed)))
     known = rows.where(F.col("customer_id").isNotNull())
-    # At most CUSTOMER_BUCKETS numbers.
-    touched = [r.bucket for r in known.select(customer_bucket().alias("bucket")).distinct().collect()]
-    stored = _stored_state(spark, table_root).where(F.col("bucket").isin(touched))
-    replace_gathered_partitions(merge_latest(stored, known), table_root, "bucket")
-    skipped = rows.where(F.col("customer_id").isNull()).count()
-    log.info("rows without a customer_id left out of the current state: %d", skipped)
-    return skipped
+    replace_gathered_partitions(merge_latest(stored, known, arrived.crowded), table_root, "bucket")
+    log.info("rows without a customer_id left out of the current state: %d", arrived.nameless)
+    return arrived.nameless
 
 
 def _stored_state(spark: SparkSession, table_root: str) -> DataFrame:

@@ -43,6 +43,7 @@ class Spread(NamedTuple):
     changed: set[int]  # buckets with rows that come or go
     filled: set[int]  # buckets that hold rows afterwards
     crowded: list[int]  # hash slots of changed buckets that hold more than CROWDED_ROWS rows afterwards
+    nameless: int  # rows without a customer_id, which are left out of all others
 
 
 def spread(rows: DataFrame, changes: Column, stays: Column) -> Spread:
@@ -50,10 +51,9 @@ def spread(rows: DataFrame, changes: Column, stays: Column) -> Spread:
 
     ``changes`` says whether a row comes or goes, ``stays`` whether it is there afterwards.
     """
-    slots = (
-        rows.where(F.col("customer_id").isNotNull())
-        .groupBy(_hash_slot().alias("slot"))
-        .agg(F.bool_or(changes).alias("changes"), F.count_if(stays).alias("rows"))
+    slot = F.when(F.col("customer_id").isNotNull(), _hash_slot())
+    slots = rows.groupBy(slot.alias("slot")).agg(
+        F.bool_or(changes).alias("changes"), F.count_if(stays).alias("rows"), F.count("*").alias("all")
     )
     # HASH_SLOTS is a multiple of CUSTOMER_BUCKETS, so a slot lies in one bucket.
     bucket = F.pmod("slot", F.lit(CUSTOMER_BUCKETS)).cast("int")
@@ -62,9 +62,11 @@ def spread(rows: DataFrame, changes: Column, stays: Column) -> Spread:
         F.collect_set(F.when(F.col("changes"), bucket)).alias("changed"),
         F.collect_set(F.when(F.col("rows") > 0, bucket)).alias("filled"),
         F.collect_list(F.when(F.col("rows") > CROWDED_ROWS, F.col("slot"))).alias("crowded"),
+        F.coalesce(F.sum(F.when(F.col("slot").isNull(), F.col("all"))), F.lit(0)).alias("nameless"),
     ).first()
     changed = set(found.changed)
-    return Spread(changed, set(found.filled), [s for s in found.crowded if s % CUSTOMER_BUCKETS in changed])
+    crowded = [s for s in found.crowded if s % CUSTOMER_BUCKETS in changed]
+    return Spread(changed, set(found.filled), crowded, found.nameless)
 
 
 def gather_customers(

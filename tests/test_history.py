@@ -108,6 +108,7 @@ def test_one_pass_tells_which_buckets_change_and_which_are_left_empty(spark, mon
     named = given.where("customer_id is not null").select("customer_id", partitions.customer_bucket().alias("b"))
     bucket = {r.customer_id: r.b for r in named.collect()}
     assert len(set(bucket.values())) == 4
+    assert found.nameless == 1
     assert found.changed == {bucket["goes"], bucket["comes"]}
     assert found.changed - found.filled == {bucket["goes"]}
     assert [slot % partitions.CUSTOMER_BUCKETS for slot in found.crowded] == [bucket["comes"]]

@@ -17,7 +17,7 @@ from churnscope.sources.subscribers import CLEAN_COLUMNS, clean
 from churnscope.sources.tables import read_subscriber_extract
 from compare import assert_rows_equal
 from conftest import tables_dir
-from rows import extract_rows
+from rows import counted, extract_rows
 
 FOLDER = tables_dir("odd")
 
@@ -119,6 +119,25 @@ def test_stored_state_keeps_all_clean_columns(spark):
     assert state_jobs.read_current_state(spark, root).columns == STATE_COLUMNS
 
 
+def test_an_upsert_reads_its_rows_twice(spark):
+    root = scratch()
+    for tenure in (1, 2):
+        given = [{"customerID": i, "tenure": tenure, "batch_id": tenure} for i in ("a", "b", None, None)]
+        rows, read = counted(extract_rows(spark, *given))
+        assert state_jobs.upsert_current_state(spark, clean(rows), root) == 2
+        assert read.value == 2 * 4  # to find their customers' buckets, and to merge them
+    state = state_jobs.read_current_state(spark, root).collect()
+    assert sorted((r.customer_id, r.tenure) for r in state) == [("a", 2), ("b", 2)]
+
+
+def test_nothing_to_upsert_changes_nothing(spark):
+    root = scratch()
+    state_jobs.upsert_current_state(spark, clean(extract_rows(spark, {})), root)
+    assert state_jobs.upsert_current_state(spark, clean(extract_rows(spark, {}).limit(0)), root) == 0
+    assert state_jobs.upsert_current_state(spark, clean(extract_rows(spark, {"customerID": None})), root) == 1
+    assert state_jobs.read_current_state(spark, root).count() == 1
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
