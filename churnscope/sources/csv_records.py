@@ -52,7 +52,9 @@ def _ends_open(line: bytes, is_open: bool) -> bool:
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, bytes]]:
-    return zip(*(batch.column(c).to_pylist() for c in ("file", "block", "length", "line")))
+    # None of these is ever null. By way of NumPy they become Python values far faster than with to_pylist.
+    columns = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("file", "block", "length", "line"))
+    return zip(*(values.tolist() for values in columns))
 
 
 def _block_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

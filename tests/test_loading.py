@@ -12,7 +12,7 @@ from churnscope.operators import model, quality
 from churnscope.plans import model_jobs, quality_jobs
 from churnscope.plans.pipeline import export_marts
 from churnscope.operators.facts import segment_facts
-from churnscope.sources.csv_records import steady_blocks
+from churnscope.sources.csv_records import csv_records, steady_blocks
 from churnscope.sources.subscribers import CSV_TEXT, RAW_TO_CLEAN, clean, read_subscriber_csv
 from churnscope.sources.tables import new_run_dir, read_subscriber_extract
 from conftest import tables_dir
@@ -66,6 +66,13 @@ def test_many_tasks_share_a_csv_file_with_line_breaks_in_quotes(spark, table):
     assert loaded == as_rows(clean(raw).select(*RAW_TO_CLEAN.values()))
 
 
+def test_csv_records_keep_odd_bytes(spark, tmp_path):
+    # Made-up text with zero bytes, a byte that is not UTF-8, and empty lines.
+    (tmp_path / "odd.csv").write_bytes(b'a,b\r\n\n1\x00,2\x00\n\r\n"\xc3\x89\n\x00",\xff\r\n,')
+    records = csv_records(spark, str(tmp_path), ["a", "b"])
+    assert sorted(r.record for r in records.collect()) == ['"É\n\x00",\ufffd', ",", "1\x00,2\x00"]
+
+
 def test_a_csv_file_cut_in_two_ways_is_refused(spark):
     path = deliver(spark, extract_rows(spark, *[{"customerID": f"{i},\n"} for i in range(9)]))
     rows = read_subscriber_csv(spark, path)
